@@ -11,19 +11,19 @@ def _col(c) -> Column:
 
 def parse_report_date(c) -> Column:
     """Report dates carry a time part; the first 10 characters are read as yyyy-MM-dd."""
-    return F.try_to_date(F.substring(_col(c), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(_col(c), 1, 10), "yyyy-MM-dd")
 
 
 def parse_mixed_date(c) -> Column:
     """Trimmed text read as yyyy-MM-dd or MM-dd-yyyy; anything else is NULL."""
     t = F.trim(_col(c))
     return F.coalesce(
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))),
-        F.when(t.rlike(r"^\d{2}-\d{2}-\d{4}$"), F.try_to_date(t, F.lit("MM-dd-yyyy"))),
+        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd")),
+        F.when(t.rlike(r"^\d{2}-\d{2}-\d{4}$"), F.try_to_date(t, "MM-dd-yyyy")),
     )
 
 
 def parse_us_date(c) -> Column:
     """Text read strictly as MM-dd-yyyy; impossible dates are NULL."""
     t = _col(c)
-    return F.when(t.rlike(r"^\d{2}-\d{2}-\d{4}$"), F.try_to_date(t, F.lit("MM-dd-yyyy")))
+    return F.when(t.rlike(r"^\d{2}-\d{2}-\d{4}$"), F.try_to_date(t, "MM-dd-yyyy"))
