@@ -23,7 +23,7 @@ def request_key(kind: str, *parts) -> Column:
 
 
 def to_outbox(df: DataFrame, kind: str, key_parts: list, method, resource, body: Column,
-              step=F.lit(1)) -> DataFrame:
+              step=1) -> DataFrame:
     """Shape any request rows into outbox rows."""
     m = F.lit(method) if isinstance(method, str) else method
     r = F.lit(resource) if isinstance(resource, str) else resource

@@ -64,12 +64,12 @@ def _typed_select(rows: DataFrame, mapping: list[tuple[str, str, str]], extra: d
     return rows.select(*[(extra[n] if n in extra else _typed(src, typ)).alias(n) for n, src, typ in mapping])
 
 
-def value_costs(raw: DataFrame) -> DataFrame:
+def value_costs(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rates rounded to cents; each amount is the unrounded rate × quantity, rounded to cents.
 
     ``total_amount`` values the external bill rate (NULL as 0). ``person_name``
     is first and last name joined by a space, a missing part read as empty.
-    Rounding is half away from zero.
+    Rounding is half away from zero. Columns named in ``carry`` are kept as they are.
     """
     qty = R.text("QUANTITY").try_cast(_RAW)
     out: dict[str, Column] = {}
@@ -84,7 +84,7 @@ def value_costs(raw: DataFrame) -> DataFrame:
                                   F.coalesce(R.text("LAST_NAME"), F.lit("")))
     out["session_id"] = F.col("session_id")
     return raw.select(*[(out[n] if n in out else _typed(src, typ)).alias(n)
-                        for n, src, typ in _mapping(COSTS_DDL, COST_RENAMES, set())])
+                        for n, src, typ in _mapping(COSTS_DDL, COST_RENAMES, set())], *carry)
 
 
 COST_FIELDS = sorted({src for _, src, _ in _mapping(COSTS_DDL, COST_RENAMES, COST_DERIVED)}

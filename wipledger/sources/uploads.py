@@ -13,16 +13,17 @@ INTEGER = r"^[+-]?[0-9]+$"
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
-def validate_narratives(uploads: DataFrame) -> DataFrame:
+def validate_narratives(uploads: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per upload_id with status 'ok' or 'rejected' and the first failing reason.
 
     Values are trimmed and empty text is NULL. Reasons, in order: 'bad item id'
     (missing or not an integer), 'bad date' (not a valid MM-dd-yyyy date),
     'bad quantity' (not a plain decimal with '.'), 'narrative too long' (over
     255 characters). Accepted rows carry typed item id, date, quantity and
-    narrative. Re-uploaded copies of a row count once.
+    narrative. Re-uploaded copies of a row count once (``dedupe``; a stream
+    de-duplicates before calling this).
     """
-    u = uploads.dropDuplicates(["upload_id"])
+    u = uploads.dropDuplicates(["upload_id"]) if dedupe else uploads
     item, dt, qty, nar = (clean_text(c) for c in ("expenditure_item_id", "expenditure_item_date", "quantity",
                                                    "invoice_narrative"))
     item_id = F.when(item.rlike(INTEGER), item.try_cast("bigint"))
