@@ -19,15 +19,22 @@ WIP_CATEGORIES = {"Labor Fees": "labor_wip", "Fees": "fees_wip", "Hard Costs": "
 
 
 def latest_item_rows(costs: DataFrame, fields: list[str]) -> DataFrame:
-    """One row per non-NULL item id: its most recently updated row across sessions."""
-    order = F.struct(F.col("last_update_date").isNotNull().alias("_u0"), F.col("last_update_date").alias("_u"),
-                     (-F.col("session_id")).alias("_s"),
-                     F.col("realized_bill_rate_amt").isNotNull().alias("_rn"),
-                     (-F.col("realized_bill_rate_amt")).alias("_r"))
+    """One row per non-NULL item id: its most recently updated row across sessions.
+
+    Ties after (latest update, lowest session, lowest realized amount with
+    NULLs last) go to the lowest ``fields`` values in order, NULLs first, so
+    the choice never depends on row order.
+    """
     keep = list(dict.fromkeys([*fields, "session_id", "realized_bill_rate_amt"]))
+    order = F.struct(F.col("last_update_date").isNull().alias("_u0"),
+                     (-F.unix_micros(F.col("last_update_date").cast("timestamp"))).alias("_u"),
+                     F.col("session_id").alias("_s"),
+                     F.col("realized_bill_rate_amt").isNull().alias("_rn"),
+                     F.col("realized_bill_rate_amt").alias("_r"),
+                     *[F.col(f).alias(f"_t{i}") for i, f in enumerate(fields)])
     return (costs.filter(F.col("expenditure_item_id").isNotNull())
             .groupBy("expenditure_item_id")
-            .agg(F.max_by(F.struct(*keep), order).alias("_w"))
+            .agg(F.min_by(F.struct(*keep), order).alias("_w"))
             .select("expenditure_item_id", *[F.col(f"_w.{f}").alias(f) for f in keep]))
 
 

@@ -28,21 +28,28 @@ SELECT *, CAST(CASE WHEN agreed_total <> 0 THEN ROUND(realized_total * 100 / agr
                AS DECIMAL(18,2)) AS realization_pct FROM a
 """
 
-_LATEST_SQL = """
+def _latest_sql(fields: list[str]) -> str:
+    """Reference SQL for one row per item: latest update, then lowest session and realized amount, then fields."""
+    ties = "".join(f", {f} NULLS FIRST" for f in fields)
+    return f"""
   SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY expenditure_item_id
-         ORDER BY last_update_date DESC NULLS LAST, session_id, realized_bill_rate_amt NULLS LAST) AS rn
+         ORDER BY last_update_date DESC NULLS LAST, session_id, realized_bill_rate_amt NULLS LAST{ties}) AS rn
   FROM costs WHERE expenditure_item_id IS NOT NULL) WHERE rn = 1
 """
 
 
+AGING_FIELDS = ["project_number", "invoiced_flag", "expenditure_item_date"]
+TIMEKEEPER_FIELDS = ["project_number", "unit_of_measure", "incurred_by_person_id", "quantity", "standard_bill_rate_amt"]
+CATEGORY_FIELDS = ["project_number", "invoiced_flag", "wip_category"]
+
+
 def unbilled_wip_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matter and age bucket: unbilled items, each counted once across sessions, and their amount."""
-    return AN.unbilled_aging(read_table(spark, data_dir, "costs", [
-        *LATEST_ROW, "project_number", "invoiced_flag", "expenditure_item_date"]))
+    return AN.unbilled_aging(read_table(spark, data_dir, "costs", [*LATEST_ROW, *AGING_FIELDS]))
 
 
 UNBILLED_WIP_AGING_SQL = f"""
-WITH l AS ({_LATEST_SQL}), a AS (
+WITH l AS ({_latest_sql(AGING_FIELDS)}), a AS (
   SELECT *, DATE '2026-01-01' - expenditure_item_date AS age FROM l
   WHERE invoiced_flag IS DISTINCT FROM 'Y' AND expenditure_item_date IS NOT NULL)
 SELECT project_number, CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90'
@@ -86,13 +93,11 @@ FROM i LEFT JOIN m USING (session_id, expenditure_item_id) GROUP BY ALL
 
 def timekeeper_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matter and timekeeper: items, hours and their standard and realized value, each item once."""
-    return AN.timekeeper_hours(read_table(spark, data_dir, "costs", [
-        *LATEST_ROW, "project_number", "unit_of_measure", "incurred_by_person_id", "quantity",
-        "standard_bill_rate_amt"]))
+    return AN.timekeeper_hours(read_table(spark, data_dir, "costs", [*LATEST_ROW, *TIMEKEEPER_FIELDS]))
 
 
 TIMEKEEPER_HOURS_SUMMARY_SQL = f"""
-WITH l AS ({_LATEST_SQL})
+WITH l AS ({_latest_sql(TIMEKEEPER_FIELDS)})
 SELECT project_number, incurred_by_person_id, COUNT(*) AS items, CAST(SUM(quantity) AS DECIMAL(18,6)) AS hours,
        CAST(SUM(standard_bill_rate_amt) AS DECIMAL(18,6)) AS standard_amount,
        CAST(SUM(realized_bill_rate_amt) AS DECIMAL(18,6)) AS realized_amount
@@ -132,12 +137,11 @@ GROUP BY r.request_id, r.session_id
 
 def matter_wip_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matter: unbilled realized amount by category, each item once."""
-    return AN.matter_wip_by_category(read_table(spark, data_dir, "costs", [
-        *LATEST_ROW, "project_number", "invoiced_flag", "wip_category"]))
+    return AN.matter_wip_by_category(read_table(spark, data_dir, "costs", [*LATEST_ROW, *CATEGORY_FIELDS]))
 
 
 MATTER_WIP_BY_CATEGORY_SQL = f"""
-WITH l AS ({_LATEST_SQL})
+WITH l AS ({_latest_sql(CATEGORY_FIELDS)})
 SELECT project_number,
   CAST(COALESCE(SUM(realized_bill_rate_amt) FILTER (WHERE wip_category = 'Labor Fees'), 0) AS DECIMAL(18,6)) AS labor_wip,
   CAST(COALESCE(SUM(realized_bill_rate_amt) FILTER (WHERE wip_category = 'Fees'), 0) AS DECIMAL(18,6)) AS fees_wip,
