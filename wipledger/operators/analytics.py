@@ -47,7 +47,7 @@ def realization_by_contract(costs: DataFrame) -> DataFrame:
                 F.sum("project_bill_rate_amt").cast(MONEY).alias("agreed_total"),
                 F.sum("realized_bill_rate_amt").cast(MONEY).alias("realized_total")))
     pct = F.when(F.col("agreed_total") != 0,
-                 F.round(F.col("realized_total") * 100 / F.col("agreed_total"), 2)).cast("decimal(18,2)")
+                 F.round(F.try_divide(F.col("realized_total") * 100, F.col("agreed_total")), 2)).cast("decimal(18,2)")
     return agg.withColumn("realization_pct", pct)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from wipledger.config import shared_dir
 from wipledger.functions.money import money, round_money
 from wipledger.functions.selection import selection_tokens
 from wipledger.functions.text import strip_leading_colons
@@ -48,6 +49,21 @@ def conflicting_requests(tokens: DataFrame) -> DataFrame:
     return tokens.join(shared, ["session_id", "expenditure_item_id"], "left_semi").select("request_id").distinct()
 
 
+def _flag_conflicts(tokens: DataFrame) -> DataFrame:
+    """Selected items with ``conflict`` set on every token of a request that shares an item with another request.
+
+    The result is checkpointed to the shared folder: every later branch of the
+    plan reads it back instead of re-parsing the selections.
+    """
+    shared = (tokens.groupBy("session_id", "expenditure_item_id")
+              .agg(F.count_distinct("request_id").alias("n")).filter("n > 1"))
+    hit = tokens.join(shared, ["session_id", "expenditure_item_id"], "left_semi").select("request_id").distinct()
+    shared_dir(tokens.sparkSession)
+    return (tokens.join(hit.withColumn("conflict", F.lit(True)), "request_id", "left")
+            .withColumn("conflict", F.coalesce(F.col("conflict"), F.lit(False)))
+            .checkpoint())
+
+
 def _match(costs: DataFrame, tokens: DataFrame, how: str) -> DataFrame:
     t = tokens.select(F.col("session_id").alias("_s"), F.col("expenditure_item_id").alias("_i"),
                       "request_id", "req_project")
@@ -78,13 +94,12 @@ def _plan(costs: DataFrame, requests: DataFrame, kind, divides: tuple[str, ...],
     NULL selection amount.
     """
     reqs = _requests(requests, kind)
-    tokens = explode_selections(reqs, ["req_project"])
-    conflicts = conflicting_requests(tokens)
-    clean_tokens = tokens.join(conflicts, "request_id", "left_anti")
+    tokens = _flag_conflicts(explode_selections(reqs, ["req_project"]))
+    clean_tokens = tokens.filter(~F.col("conflict"))
     matched = _match(costs, clean_tokens, "left")
     totals = _request_totals(matched)
-    verdict = (reqs.join(conflicts.withColumn("conflict", F.lit(True)), "request_id", "left")
-               .join(totals, "request_id", "left"))
+    conflicts = tokens.filter("conflict").select("request_id", "conflict").distinct()
+    verdict = reqs.join(conflicts, "request_id", "left").join(totals, "request_id", "left")
     rejected = (F.coalesce(F.col("conflict"), F.lit(False))
                 | (F.col("kind").isin(*divides) & (F.coalesce(F.col("zero_qty_rows"), F.lit(0)) > 0))
                 | (F.col("kind").isin(*prorated) & F.coalesce(_effective_sel_amt() == 0, F.lit(True))))
@@ -114,8 +129,8 @@ def reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
     q, prate, pamt = F.col("quantity"), F.col("project_bill_rate_attr"), F.col("project_bill_rate_amt")
     sel = F.coalesce(F.col("_sel"), F.col("selection_amt"))
     pct_rate = prate * (F.lit(100) - F.col("adj_pct")) / F.lit(100)
-    tgt_amt = pamt * F.col("adj_amt") / sel
-    tgt_rate = pamt * F.col("adj_amt") / (sel * q)
+    tgt_amt = F.try_divide(pamt * F.col("adj_amt"), sel)
+    tgt_rate = F.try_divide(pamt * F.col("adj_amt"), sel * q)
     changed = k.isin("percent", "amount")
     zero = F.lit(0).cast(MONEY)
     out = rows.withColumns({
@@ -170,8 +185,8 @@ def legacy_reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
     q, prate, pamt = F.col("quantity"), F.col("project_bill_rate_attr"), F.col("project_bill_rate_amt")
     sel = F.coalesce(F.col("_sel"), F.col("selection_amt"))
     pct_rate = prate * (F.lit(100) - F.col("adj_pct")) / F.lit(100)
-    red_amt = pamt * (sel - F.col("adj_amt")) / sel
-    red_rate = pamt * (sel - F.col("adj_amt")) / (sel * q)
+    red_amt = F.try_divide(pamt * (sel - F.col("adj_amt")), sel)
+    red_rate = F.try_divide(pamt * (sel - F.col("adj_amt")), sel * q)
     return rows.withColumns({
         "realized_bill_rate_attr": money(F.when(k == "percent", pct_rate).when(k == "reduction", red_rate)
                                          .otherwise(F.col("realized_bill_rate_attr"))),

@@ -36,7 +36,7 @@ def committee_approval(requests: DataFrame, costs: DataFrame, events: DataFrame)
     B = F.coalesce(F.col("agreed_total"), zero).cast(MONEY)
     E = F.coalesce(F.col("event_total"), zero).cast(MONEY)
     both = (B > 0) & (E > 0)
-    gap = (B - E) * 100 / B
+    gap = F.try_divide((B - E) * 100, B)
     return j.select("request_id", "session_id", B.alias("agreed_total"), E.alias("event_total"),
                     F.when(both, B - E).otherwise(zero).cast(MONEY).alias("adjustment"),
                     F.when(both & ((gap < -COMMITTEE_THRESHOLD_PCT) | (gap > COMMITTEE_THRESHOLD_PCT)), F.lit("Y"))
