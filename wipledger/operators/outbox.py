@@ -68,27 +68,38 @@ def billing_override_outbox(reqs: DataFrame) -> DataFrame:
                      F.col("step"))
 
 
+EVENT_FIELDS = ["contract_line_number", "exp_bu_id", "exp_org_id", "dept_name", "event_desc", "evnt_completion_date",
+                "bill_trns_currency_code", "event_type_name", "business_unit_name", "organization_name"]
+
+
 def event_requests(events: DataFrame) -> DataFrame:
-    """Create-or-update request per open event: POST the whole event when local ('N'), else PATCH the amount."""
-    return events.select(
+    """Create-or-update request per open event: POST the whole event when local ('N'), else PATCH the amount.
+
+    ``request_key`` is derived from the request and the event's billing-group
+    key, so responses can be tied back to local events that have no id yet.
+    """
+    reqs = events.select(
         "request_id", "session_id", "project_number", "contract_number", "event_id", "event_num",
         F.when(F.col("fusion_flag") == "N", F.lit("POST")).otherwise(F.lit("PATCH")).alias("method"),
-        F.col("bill_trns_amount").alias("amount"), "wip_category", "task_number", *[
-            c for c in events.columns if c in ("event_desc", "evnt_completion_date", "bill_trns_currency_code",
-                                               "contract_line_number", "event_type_name", "business_unit_name",
-                                               "organization_name")])
+        F.col("bill_trns_amount").alias("amount"), "wip_category", "task_number",
+        *[c for c in EVENT_FIELDS if c in events.columns])
+    return reqs.withColumn("request_key", request_key(
+        "event", "request_id", "project_number", "contract_number", "event_id", "task_number", "wip_category",
+        *[c for c in ("contract_line_number", "exp_bu_id", "exp_org_id", "dept_name") if c in reqs.columns],
+        "amount"))
 
 
 def event_outbox(reqs: DataFrame) -> DataFrame:
     """Outbox rows for :func:`event_requests`."""
     full = F.to_json(F.struct(*[F.col(c) for c in reqs.columns if c not in ("request_id", "session_id", "method",
-                                                                           "event_id", "event_num")]))
+                                                                           "event_id", "event_num",
+                                                                           "request_key")]))
     amount_only = F.to_json(F.struct(F.col("amount").alias("BillTrnsAmount")))
     body = F.when(F.col("method") == "POST", full).otherwise(amount_only)
     resource = F.when(F.col("method") == "POST", F.lit("billingEvents")) \
         .otherwise(F.concat(F.lit("billingEvents/"), F.col("event_id").cast("string")))
-    return to_outbox(reqs, "event", ["request_id", "project_number", "contract_number", "event_id", "task_number",
-                                     "wip_category", "amount"], F.col("method"), resource, body)
+    return reqs.select("request_key", "session_id", F.lit(1).alias("step"), "method", resource.alias("resource"),
+                       body.alias("body"))
 
 
 def event_override_requests(events: DataFrame) -> DataFrame:

@@ -265,3 +265,32 @@ def backfill_rates(costs: DataFrame, rates: DataFrame) -> DataFrame:
         "realized_bill_rate_attr": money(agr),
         "standard_bill_rate_amt": round_money(std * q), "project_bill_rate_amt": round_money(agr * q),
         "realized_bill_rate_amt": round_money(agr * q)}).drop("_r"))
+
+
+def tag_to_event(costs: DataFrame, events: DataFrame, tag_requests: DataFrame) -> DataFrame:
+    """Prorate selected items to a posted event's amount and tag them with the event.
+
+    ``tag_requests`` holds request_id, session_id, project_number, item_list,
+    event_num and sel_amt. The event must be the only one of the session
+    with that number; otherwise the request changes nothing. The selection
+    is then repriced as a target-amount request (billable 'Y', comment and
+    hold cleared) with the event's amount as target, and each selected row's
+    event_attr becomes 'contract-line-number' of the event.
+    """
+    unique = (events.filter(F.col("event_num").isNotNull())
+              .groupBy("session_id", "event_num")
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.max(F.struct("contract_number", "contract_line_number", "bill_trns_amount")).alias("_e"))
+              .filter("_n = 1").drop("_n"))
+    matched = tag_requests.join(unique, ["session_id", "event_num"], "inner")
+    as_repricing = matched.select(
+        "request_id", "session_id", "project_number", "item_list", F.lit(None).cast(MONEY).alias("adj_pct"),
+        F.col("_e.bill_trns_amount").cast(MONEY).alias("adj_amt"), F.col("sel_amt").cast(MONEY).alias("sel_amt"),
+        F.lit("Y").alias("billable_flag"), F.lit(None).cast("string").alias("justification"),
+        F.lit(None).cast("string").alias("bill_hold_flag"))
+    repriced = reprice(costs, as_repricing)
+    tags = matched.select("request_id", F.concat_ws("-", F.col("_e.contract_number"),
+                                                     F.col("_e.contract_line_number"),
+                                                     F.col("event_num").cast("string")).alias("_tag"))
+    tagged = repriced.join(tags, "request_id", "left")
+    return tagged.withColumn("event_attr", F.coalesce(F.col("_tag"), F.col("event_attr"))).drop("_tag")

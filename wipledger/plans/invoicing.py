@@ -147,3 +147,40 @@ SELECT request_id, session_id, bt AS agreed_total, et AS event_total,
             ELSE 'N' END AS approval_required
 FROM t
 """
+
+
+def draft_invoice(spark: SparkSession, data_dir: str, responses: DataFrame | None = None) -> DataFrame:
+    """The next outbox of a draft invoice run, given the responses received so far.
+
+    Round 1 (no responses): create or update every open event of each invoice
+    request's scope. Round 2: for requests whose events all posted, the
+    invoice generation request, plus attribute patches of newly created
+    events. Round 3: once a run's response names its job id, a header update
+    and a submit action for each draft invoice the job produced. Requests
+    already answered are not sent again.
+    """
+    from wipledger.operators import reconcile as RC
+    requests = read_table(spark, data_dir, "invoice_requests")
+    event_reqs = O.event_requests(E.scoped_open_events(read_table(spark, data_dir, "billing_events"), requests))
+    posts = O.event_outbox(event_reqs)
+    if responses is None:
+        return posts
+    batches = event_reqs.select("request_key", "request_id", F.lit(1).alias("step"))
+    status = RC.posting_status(batches, responses, batch="request_id")
+    clean = requests.join(status.filter(F.col("posted") == "Y").select("request_id"), "request_id", "left_semi")
+    clean = clean.unionByName(requests.join(batches.select("request_id"), "request_id", "left_anti"))
+    runs = C.invoice_run_contracts(clean, read_table(spark, data_dir, "contracts"))
+    run_out = O.invoice_run_outbox(runs)
+    attrs = RC.event_attribute_requests(event_reqs, responses).select(*O.OUTBOX_COLUMNS)
+    run_resp = responses.join(run_out.select("request_key", "session_id"), "request_key", "inner")
+    linked = I.link_invoice_runs(run_resp, read_table(spark, data_dir, "invoices")).filter(
+        F.col("invoice_id").isNotNull())
+    invoices = read_table(spark, data_dir, "invoices").join(
+        linked.select("session_id", "invoice_id").distinct(), ["session_id", "invoice_id"], "left_semi")
+    levels = C.approval_level(read_table(spark, data_dir, "costs", ["session_id", "project_number",
+                                                                     "job_approval_id"]),
+                              read_table(spark, data_dir, "contracts"))
+    headers = O.header_outbox(I.invoice_headers(invoices, levels))
+    submits = O.submit_outbox(I.submit_invoices(invoices)).withColumn("step", F.lit(2))
+    nxt = run_out.unionByName(attrs).unionByName(headers).unionByName(submits)
+    return nxt.join(responses.select("request_key"), "request_key", "left_anti")

@@ -108,10 +108,14 @@ def shred(responses: DataFrame, report: str, group: str, fields: list[str], *, l
           keep: tuple[str, ...] = ("session_id",)) -> DataFrame:
     """Decode one report kind and return one row of text fields per group element.
 
+    ``responses`` may already carry the decoded ``xml`` (see
+    :func:`decode_reports`); then nothing is decoded twice.
+
     ``latest`` keeps only each session's latest decodable response; otherwise
     every successful response counts, re-deliveries included.
     """
-    decoded = decode_reports(responses_of(responses, report))
+    kind = responses_of(responses, report)
+    decoded = kind if "xml" in responses.columns else decode_reports(kind)
     parsed = parse_group(decoded, group, fields)
     cols = list(dict.fromkeys([*keep, "session_id", "received_ts", "response_id"]))
     if latest:
