@@ -148,6 +148,7 @@ def reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
         "bill_hold_flag": F.when(changed, F.when(F.col("req_hold") != "BO", F.col("req_hold")))
                            .otherwise(F.col("bill_hold_flag")),
     })
+    out = out.withColumn("request_id", F.when(k.isNotNull(), F.col("request_id")))
     return hold_unselected(out, accepted).drop("kind", "adj_pct", "adj_amt", "_sel", "selection_amt",
                                                "req_billable", "justification", "req_hold", "req_project")
 
