@@ -37,7 +37,8 @@ def decision_conflicts(decisions: DataFrame) -> DataFrame:
 def bulk_decision_groups(decisions: DataFrame) -> DataFrame:
     """Bulk approve and reject requests: approvals form one group, rejections one per trimmed justification.
 
-    Task numbers are the group's distinct tasks sorted as text and joined with ','.
+    Task numbers are the group's distinct tasks sorted as text and joined with ','. The whole list of a group
+    is one value here; :func:`bulk_decision_requests` splits large groups into bounded requests.
     """
     cur = current_decisions(decisions)
     g = cur.select(F.when(F.col("approve"), F.lit("APPROVE")).otherwise(F.lit("REJECT")).alias("action"),
@@ -60,3 +61,23 @@ def fill_approval_template(groups: DataFrame, endpoints: DataFrame) -> DataFrame
     body = F.replace(F.replace(F.col("envelope"), F.lit("#TASK_NUMBERS#"), F.col("task_numbers")),
                      F.lit("#COMMENTS#"), F.coalesce(F.col("justification"), F.lit("")))
     return j.select("action", "justification", "task_numbers", "url", body.alias("body"))
+
+
+def bulk_decision_requests(decisions: DataFrame, max_tasks: int = 500) -> DataFrame:
+    """Bulk approve and reject requests of at most about ``max_tasks`` tasks each.
+
+    A group's tasks are spread over ceil(task_count / max_tasks) chunks by a
+    hash of the task number, so no request (and no task building it) has to
+    hold an unbounded list; chunks are sorted and joined like whole groups.
+    """
+    cur = current_decisions(decisions)
+    g = cur.select(F.when(F.col("approve"), F.lit("APPROVE")).otherwise(F.lit("REJECT")).alias("action"),
+                   F.when(~F.col("approve"), F.trim("justification")).alias("justification"), "tasknumber")
+    keys = ["action", "justification"]
+    sizes = g.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(max_tasks)).alias("_chunks"))
+    chunked = g.join(sizes, [g[k].eqNullSafe(sizes[k]) for k in keys]).select(
+        *[g[k] for k in keys], "tasknumber",
+        F.pmod(F.xxhash64("tasknumber"), F.col("_chunks")).alias("chunk"))
+    return (chunked.groupBy(*keys, "chunk")
+            .agg(F.count(F.lit(1)).alias("task_count"),
+                 F.array_join(F.array_sort(F.collect_list("tasknumber")), ",").alias("task_numbers")))

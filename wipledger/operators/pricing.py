@@ -43,9 +43,13 @@ def _requests(requests: DataFrame, kind) -> DataFrame:
 
 
 def conflicting_requests(tokens: DataFrame) -> DataFrame:
-    """Requests naming an item that another request of the same session also names."""
+    """Requests naming an item that another request of the same session also names.
+
+    Tokens are distinct per (request, item), so a plain row count per item
+    counts its requests; no distinct-count shuffle is needed.
+    """
     shared = (tokens.groupBy("session_id", "expenditure_item_id")
-              .agg(F.count_distinct("request_id").alias("n")).filter("n > 1"))
+              .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     return tokens.join(shared, ["session_id", "expenditure_item_id"], "left_semi").select("request_id").distinct()
 
 
@@ -56,7 +60,7 @@ def _flag_conflicts(tokens: DataFrame) -> DataFrame:
     plan reads it back instead of re-parsing the selections.
     """
     shared = (tokens.groupBy("session_id", "expenditure_item_id")
-              .agg(F.count_distinct("request_id").alias("n")).filter("n > 1"))
+              .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     hit = tokens.join(shared, ["session_id", "expenditure_item_id"], "left_semi").select("request_id").distinct()
     shared_dir(tokens.sparkSession)
     return (tokens.join(hit.withColumn("conflict", F.lit(True)), "request_id", "left")
