@@ -209,7 +209,9 @@ def validate_requests(costs: DataFrame, requests: DataFrame) -> DataFrame:
     'zero selection amount' (amount request whose sel_amt, or the matched
     agreed total when NULL, is zero or NULL).
     """
-    reqs = _requests(requests, repricing_kind).withColumn("selected_items", F.size(selection_tokens()))
+    toks = selection_tokens()
+    reqs = _requests(requests, repricing_kind).withColumn(
+        "selected_items", F.when(toks.isNull(), F.lit(0)).otherwise(F.size(toks)))
     tokens = explode_selections(reqs, ["req_project"])
     matched = _match(costs.select("session_id", "expenditure_item_id", "project_number", "quantity",
                                   "project_bill_rate_amt"), tokens, "inner")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.operators import contracts as C, events as E, pricing as P, selection as S
 from wipledger.sources.sinks import write_snapshot
+from wipledger.plans.selection_sql import SELECTION_TOKENS_SQL
 from wipledger.sources.tables import read_table
 
 DELTA_COSTS = ["session_id", "project_number", "contract_number", "contract_line_num", "wip_category",
@@ -97,6 +98,60 @@ def reprice_selected_costs(spark: SparkSession, data_dir: str, out_dir: str | No
     return repriced.select(*REPRICE_COLUMNS)
 
 
+REPRICE_SELECTED_COSTS_SQL = f"""
+WITH req AS (
+  SELECT *, CASE WHEN adj_pct IS NOT NULL AND adj_pct <> 0 THEN 'percent'
+                 WHEN billable_flag = 'N' THEN 'nonbillable' ELSE 'amount' END AS kind
+  FROM adjustment_requests),
+tok AS ({SELECTION_TOKENS_SQL}),
+conf AS (SELECT DISTINCT t.request_id FROM tok t
+         JOIN (SELECT session_id, item FROM tok GROUP BY 1, 2 HAVING COUNT(*) > 1) s USING (session_id, item)),
+ok_tok AS (SELECT t.* FROM tok t WHERE t.request_id NOT IN (SELECT request_id FROM conf)),
+m AS (SELECT r.request_id, c.quantity, c.project_bill_rate_amt FROM costs c
+      JOIN ok_tok t ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
+      JOIN req r ON r.request_id = t.request_id AND (r.project_number IS NULL OR c.project_number = r.project_number)),
+tot AS (SELECT request_id, SUM(CASE WHEN COALESCE(quantity, 0) = 0 THEN 1 ELSE 0 END) AS zq,
+               SUM(project_bill_rate_amt) AS sa FROM m GROUP BY 1),
+acc AS (SELECT r.*, COALESCE(r.sel_amt, tot.sa) AS eff FROM req r LEFT JOIN tot USING (request_id)
+        WHERE r.request_id NOT IN (SELECT request_id FROM conf)
+          AND NOT (r.kind IN ('percent', 'amount') AND COALESCE(tot.zq, 0) > 0)
+          AND NOT (r.kind = 'amount' AND COALESCE(COALESCE(r.sel_amt, tot.sa) = 0, TRUE))),
+x AS (
+  SELECT c.* REPLACE (CAST(c.quantity AS DECIMAL(38,12)) AS quantity,
+                      CAST(c.project_bill_rate_attr AS DECIMAL(38,12)) AS project_bill_rate_attr,
+                      CAST(c.project_bill_rate_amt AS DECIMAL(38,12)) AS project_bill_rate_amt), a.kind, a.adj_pct, a.adj_amt, a.eff, a.billable_flag AS req_billable, a.justification,
+         a.bill_hold_flag AS req_hold
+  FROM costs c LEFT JOIN (SELECT t.session_id, t.item, a.* EXCLUDE (session_id)
+                          FROM ok_tok t JOIN acc a USING (request_id)) a
+    ON a.session_id = c.session_id AND a.item = c.expenditure_item_id
+   AND (a.project_number IS NULL OR c.project_number = a.project_number))
+SELECT session_id, expenditure_item_id, project_number, CAST(quantity AS DECIMAL(18,6)) AS quantity,
+  CASE WHEN kind IN ('percent', 'amount') THEN COALESCE(req_billable, billable_flag) ELSE billable_flag END
+    AS billable_flag,
+  CASE WHEN expenditure_item_id IS NOT NULL AND EXISTS (
+         SELECT 1 FROM acc b WHERE b.bill_hold_flag = 'BO' AND b.project_number IS NOT NULL
+            AND b.session_id = x.session_id AND b.project_number = x.project_number
+            AND NOT EXISTS (SELECT 1 FROM tok t WHERE t.request_id = b.request_id
+                               AND t.item = x.expenditure_item_id)) THEN 'O'
+       WHEN kind IN ('percent', 'amount') THEN CASE WHEN req_hold <> 'BO' THEN req_hold END
+       ELSE bill_hold_flag END AS bill_hold_flag,
+  CASE WHEN kind IN ('percent', 'amount') THEN regexp_replace(justification, '^:+', '') ELSE internal_comment END
+    AS internal_comment,
+  CASE WHEN kind = 'nonbillable' THEN 0 ELSE standard_bill_rate_attr END AS standard_bill_rate_attr,
+  CAST(CASE WHEN kind = 'nonbillable' THEN 0 ELSE project_bill_rate_attr END AS DECIMAL(18,6)) AS project_bill_rate_attr,
+  CAST(CASE WHEN kind = 'percent' THEN project_bill_rate_attr * (100 - adj_pct) * 0.01
+            WHEN kind = 'amount' THEN project_bill_rate_amt * adj_amt / (eff * quantity)
+            WHEN kind = 'nonbillable' THEN 0 ELSE realized_bill_rate_attr END AS DECIMAL(18,6))
+    AS realized_bill_rate_attr,
+  CAST(CASE WHEN kind IN ('percent', 'amount') THEN quantity * project_bill_rate_attr
+            ELSE project_bill_rate_amt END AS DECIMAL(18,6)) AS project_bill_rate_amt,
+  CAST(CASE WHEN kind = 'percent' THEN quantity * project_bill_rate_attr * (100 - adj_pct) * 0.01
+            WHEN kind = 'amount' THEN project_bill_rate_amt * adj_amt / eff
+            ELSE realized_bill_rate_amt END AS DECIMAL(18,6)) AS realized_bill_rate_amt
+FROM x
+"""
+
+
 def legacy_wip_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Costs after the older reduction-based repricing rule."""
     costs = read_table(spark, data_dir, "costs", ["session_id", "expenditure_item_id", "project_number",
@@ -107,6 +162,43 @@ def legacy_wip_tag(spark: SparkSession, data_dir: str) -> DataFrame:
                       "realized_bill_rate_amt")
 
 
+LEGACY_WIP_TAG_SQL = f"""
+WITH req AS (
+  SELECT *, CASE WHEN adj_pct IS NOT NULL AND adj_pct <> 0 THEN 'percent'
+                 WHEN adj_amt IS NOT NULL THEN 'reduction' END AS kind
+  FROM adjustment_requests),
+tok AS ({SELECTION_TOKENS_SQL}),
+conf AS (SELECT DISTINCT t.request_id FROM tok t
+         JOIN (SELECT session_id, item FROM tok GROUP BY 1, 2 HAVING COUNT(*) > 1) s USING (session_id, item)),
+ok_tok AS (SELECT t.* FROM tok t WHERE t.request_id NOT IN (SELECT request_id FROM conf)),
+m AS (SELECT r.request_id, c.quantity, c.project_bill_rate_amt FROM costs c
+      JOIN ok_tok t ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
+      JOIN req r ON r.request_id = t.request_id AND (r.project_number IS NULL OR c.project_number = r.project_number)),
+tot AS (SELECT request_id, SUM(CASE WHEN COALESCE(quantity, 0) = 0 THEN 1 ELSE 0 END) AS zq,
+               SUM(project_bill_rate_amt) AS sa FROM m GROUP BY 1),
+acc AS (SELECT r.*, COALESCE(r.sel_amt, tot.sa) AS eff FROM req r LEFT JOIN tot USING (request_id)
+        WHERE r.kind IS NOT NULL AND r.request_id NOT IN (SELECT request_id FROM conf)
+          AND NOT (COALESCE(tot.zq, 0) > 0)
+          AND NOT (r.kind = 'reduction' AND COALESCE(COALESCE(r.sel_amt, tot.sa) = 0, TRUE))),
+x AS (
+  SELECT c.* REPLACE (CAST(c.quantity AS DECIMAL(38,12)) AS quantity,
+                      CAST(c.project_bill_rate_attr AS DECIMAL(38,12)) AS project_bill_rate_attr,
+                      CAST(c.project_bill_rate_amt AS DECIMAL(38,12)) AS project_bill_rate_amt), a.kind, a.adj_pct, a.adj_amt, a.eff
+  FROM costs c LEFT JOIN (SELECT t.session_id, t.item, a.* EXCLUDE (session_id)
+                          FROM ok_tok t JOIN acc a USING (request_id)) a
+    ON a.session_id = c.session_id AND a.item = c.expenditure_item_id
+   AND (a.project_number IS NULL OR c.project_number = a.project_number))
+SELECT session_id, expenditure_item_id, CAST(project_bill_rate_amt AS DECIMAL(18,6)) AS project_bill_rate_amt,
+  CAST(CASE WHEN kind = 'percent' THEN project_bill_rate_attr * (100 - adj_pct) * 0.01
+            WHEN kind = 'reduction' THEN project_bill_rate_amt * (eff - adj_amt) / (eff * quantity)
+            ELSE realized_bill_rate_attr END AS DECIMAL(18,6)) AS realized_bill_rate_attr,
+  CAST(CASE WHEN kind = 'percent' THEN quantity * project_bill_rate_attr * (100 - adj_pct) * 0.01
+            WHEN kind = 'reduction' THEN project_bill_rate_amt * (eff - adj_amt) / eff
+            ELSE realized_bill_rate_amt END AS DECIMAL(18,6)) AS realized_bill_rate_amt
+FROM x
+"""
+
+
 def adjustment_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repricing request's first rejection reason, or 'ok'."""
     costs = read_table(spark, data_dir, "costs", ["session_id", "expenditure_item_id", "project_number",
@@ -114,12 +206,52 @@ def adjustment_request_validation(spark: SparkSession, data_dir: str) -> DataFra
     return P.validate_requests(costs, read_table(spark, data_dir, "adjustment_requests"))
 
 
+ADJUSTMENT_REQUEST_VALIDATION_SQL = f"""
+WITH req AS (
+  SELECT *, CASE WHEN adj_pct IS NOT NULL AND adj_pct <> 0 THEN 'percent'
+                 WHEN billable_flag = 'N' THEN 'nonbillable' ELSE 'amount' END AS kind
+  FROM adjustment_requests),
+tok AS ({SELECTION_TOKENS_SQL}),
+n AS (SELECT request_id, COUNT(*) AS selected FROM tok GROUP BY 1),
+conf AS (SELECT DISTINCT t.request_id FROM tok t
+         JOIN (SELECT session_id, item FROM tok GROUP BY 1, 2 HAVING COUNT(*) > 1) s USING (session_id, item)),
+m AS (SELECT t.request_id, c.expenditure_item_id, c.quantity, c.project_bill_rate_amt FROM tok t
+      JOIN req r ON r.request_id = t.request_id
+      JOIN costs c ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
+       AND (r.project_number IS NULL OR c.project_number = r.project_number)),
+tot AS (SELECT request_id, COUNT(*) AS rows_, COUNT(DISTINCT expenditure_item_id) AS items,
+               SUM(CASE WHEN COALESCE(quantity, 0) = 0 THEN 1 ELSE 0 END) AS zq,
+               SUM(project_bill_rate_amt) AS sa FROM m GROUP BY 1)
+SELECT r.request_id, r.session_id, COALESCE(n.selected, 0) AS selected_items, COALESCE(tot.rows_, 0) AS matched_rows,
+  CASE WHEN COALESCE(n.selected, 0) = 0 THEN 'no selection'
+       WHEN COALESCE(tot.items, 0) < n.selected THEN 'unknown item'
+       WHEN r.request_id IN (SELECT request_id FROM conf) THEN 'conflict'
+       WHEN r.kind IN ('percent', 'amount') AND tot.zq > 0 THEN 'zero quantity'
+       WHEN r.kind = 'amount' AND COALESCE(COALESCE(r.sel_amt, tot.sa) = 0, TRUE) THEN 'zero selection amount'
+       ELSE 'ok' END AS status
+FROM req r LEFT JOIN n USING (request_id) LEFT JOIN tot USING (request_id)
+"""
+
+
 def explode_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request and selected item."""
     req = read_table(spark, data_dir, "adjustment_requests", ["request_id", "session_id", "item_list"])
     return S.explode_selections(req).select("request_id", "session_id", "expenditure_item_id", "form")
 
 
+EXPLODE_SELECTIONS_SQL = """
+SELECT DISTINCT request_id, session_id, TRY_CAST(TRIM(tok) AS BIGINT) AS expenditure_item_id, form
+FROM (SELECT request_id, session_id,
+             CASE WHEN item_list LIKE '{%' THEN 'json' WHEN item_list IS NOT NULL THEN 'dash' END AS form,
+             UNNEST(CASE WHEN item_list LIKE '{%'
+                         THEN CASE WHEN json_valid(item_list)
+                                   THEN json_extract_string(item_list, '$.expids[*].EXP_ID') END
+                         ELSE string_split(item_list, '-') END) AS tok
+      FROM adjustment_requests)
+WHERE regexp_full_match(TRIM(tok), '[+-]?[0-9]+') AND TRY_CAST(TRIM(tok) AS BIGINT) IS NOT NULL
+"""
+
+
 def populate_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unrated cost rows with rates and amounts filled from the session's rate lookups."""
     cols = ["session_id", "expenditure_item_id", "quantity", "standard_bill_rate_attr", "project_bill_rate_attr"]
@@ -246,6 +378,19 @@ def invoice_run_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return runs
 
 
+INVOICE_RUN_REQUESTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT r.request_id, r.session_id, k.business_unit_id, k.bu_name, k.contract_id, r.contract_number,
+         COALESCE(r.bill_from, DATE '1997-01-01') AS bill_from, r.bill_thru, r.bill_thru AS invoice_date,
+         CASE WHEN r.project_number IS NOT NULL THEN k.project_id END AS project_id,
+         CASE WHEN r.project_number IS NOT NULL THEN k.project_name END AS project_name,
+         ROW_NUMBER() OVER (PARTITION BY r.request_id ORDER BY k.contract_id NULLS LAST, k.project_id NULLS FIRST,
+                            k.business_unit_id NULLS FIRST, k.bu_name NULLS FIRST, k.project_name NULLS FIRST) AS rn
+  FROM invoice_requests r JOIN contracts k ON k.session_id = r.session_id AND k.contract_number = r.contract_number
+   AND (r.project_number IS NULL OR k.project_number = r.project_number)) WHERE rn = 1
+"""
+
+
 def open_events(spark: SparkSession, data_dir: str, unposted_only: bool = False) -> DataFrame:
     """Billing events still open for invoicing."""
     ev = read_table(spark, data_dir, "billing_events", ["session_id", "project_number", "contract_number",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wipledger.operators import contracts as C, events as E, invoices as I, outbox as O, rules as RU
 from wipledger.operators.ledger import selected_costs
 from wipledger.sources.sinks import write_snapshot
+from wipledger.plans.selection_sql import SELECTION_TOKENS_SQL
 from wipledger.sources.tables import read_table
 
 
@@ -43,6 +44,24 @@ def save_billing_overrides(spark: SparkSession, data_dir: str, out_dir: str | No
     return reqs
 
 
+SAVE_BILLING_OVERRIDES_SQL = f"""
+WITH tok AS ({SELECTION_TOKENS_SQL}),
+m AS (SELECT t.request_id, c.* FROM tok t JOIN adjustment_requests r ON r.request_id = t.request_id
+      JOIN costs c ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
+       AND (r.project_number IS NULL OR c.project_number = r.project_number))
+SELECT request_id, session_id, expenditure_item_id, step,
+       CASE WHEN billable_flag = 'Y' THEN 'billable' ELSE 'non-billable' END AS billable_action,
+       CASE bill_hold_flag WHEN 'Y' THEN 'BILL_HOLD' WHEN 'O' THEN 'ONE_TIME_HOLD' WHEN 'N' THEN 'REMOVE_BILL_HOLD' END
+         AS hold_action,
+       COALESCE(internal_comment, '') AS internal_comment, COALESCE(narrative_billing_overflow, '') AS narrative,
+       COALESCE(event_attr, '') AS event_attr,
+       COALESCE(CAST(standard_bill_rate_attr AS VARCHAR), '') AS standard_rate,
+       COALESCE(CAST(project_bill_rate_attr AS VARCHAR), '') AS project_rate,
+       COALESCE(CAST(realized_bill_rate_attr AS VARCHAR), '') AS realized_rate
+FROM m, (VALUES (1), (2)) v(step)
+"""
+
+
 def event_override_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Two updates per posted event: description, amount and hold; then the comment."""
     reqs = O.event_override_requests(read_table(spark, data_dir, "billing_events"))
@@ -91,11 +110,41 @@ def update_invoice_headers(spark: SparkSession, data_dir: str, out_dir: str | No
     return headers
 
 
+UPDATE_INVOICE_HEADERS_SQL = """
+WITH f AS (SELECT session_id, invoice_id, contract_id, COALESCE(write_off_amount, 0) AS write_off,
+                  ROW_NUMBER() OVER (PARTITION BY session_id, invoice_id ORDER BY invoice_line_id NULLS LAST,
+                                     contract_id NULLS FIRST, write_off_amount NULLS FIRST) AS rn
+           FROM invoices WHERE invoice_id IS NOT NULL),
+o AS (SELECT DISTINCT session_id, contract_id, project_number FROM contracts WHERE contract_id IS NOT NULL),
+l AS (SELECT DISTINCT session_id, project_number, job_approval_id FROM costs WHERE job_approval_id IS NOT NULL),
+a AS (SELECT o.session_id, o.contract_id,
+             CASE WHEN COUNT(DISTINCT l.job_approval_id) = 1 THEN MAX(l.job_approval_id) END AS approval_level
+      FROM o LEFT JOIN l ON l.session_id = o.session_id AND l.project_number = o.project_number GROUP BY 1, 2)
+SELECT f.session_id, f.invoice_id, f.contract_id, CAST(f.write_off AS DECIMAL(18,6)) AS write_off, a.approval_level,
+       CAST(0 AS DECIMAL(18,6)) AS labor_fees, CAST(0 AS DECIMAL(18,6)) AS hard_costs,
+       CAST(0 AS DECIMAL(18,6)) AS soft_costs, CAST(0 AS DECIMAL(18,6)) AS fees
+FROM f LEFT JOIN a ON a.session_id = f.session_id AND a.contract_id = f.contract_id WHERE f.rn = 1
+"""
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per draft invoice: lines, totals, lowest contract and earliest readable date."""
     return I.invoice_totals(read_table(spark, data_dir, "invoices"))
 
 
+INVOICE_TOTALS_SQL = """
+SELECT session_id, invoice_id, MIN(contract_id) AS contract_id, COUNT(*) AS lines,
+       CAST(SUM(invoice_curr_billed_amt) AS DECIMAL(18,6)) AS billed_total,
+       CAST(SUM(write_off_amount) AS DECIMAL(18,6)) AS write_off_total,
+       MIN(COALESCE(
+         CASE WHEN regexp_full_match(TRIM(invoice_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(TRIM(invoice_date), '%Y-%m-%d') AS DATE) END,
+         CASE WHEN regexp_full_match(TRIM(invoice_date), '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+              THEN CAST(try_strptime(TRIM(invoice_date), '%m-%d-%Y') AS DATE) END)) AS invoice_date
+FROM invoices WHERE invoice_id IS NOT NULL GROUP BY session_id, invoice_id
+"""
+
+
 def invoice_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoiced contract: negated billed total and the session's four category event totals."""
     return I.invoice_category_totals(read_table(spark, data_dir, "invoices"),

@@ -38,6 +38,18 @@ def adjust_item_hours(spark: SparkSession, data_dir: str, out_dir: str | None =
                        "project_rate", "realized_rate", "justification")
 
 
+ADJUST_ITEM_HOURS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM hours_requests WHERE adjusted_hours IS NOT NULL)
+SELECT r.request_id, c.session_id, c.expenditure_item_id, k.kind, CAST(k.qty AS DECIMAL(18,6)) AS quantity,
+       c.standard_bill_rate_attr AS standard_rate, c.project_bill_rate_attr AS project_rate,
+       CAST(k.rr AS DECIMAL(18,6)) AS realized_rate,
+       regexp_replace(r.justification, '^:+|:+$', '', 'g') AS justification
+FROM r JOIN costs c ON c.session_id = r.session_id AND c.expenditure_item_id = r.expenditure_item_id,
+LATERAL (VALUES ('reversal', -c.quantity, c.realized_bill_rate_attr), ('hours', r.adjusted_hours, c.realized_bill_rate_attr),
+                ('remainder', c.quantity - r.adjusted_hours, 0)) k(kind, qty, rr)
+"""
+
+
 def split_transfer_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One adjust action per selected item and single split or transfer destination."""
     plans = G.plan_splits(read_table(spark, data_dir, "costs"), read_table(spark, data_dir, "adjustment_requests"),
