@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from wipledger.functions.text import strip_space
+
 
 def _by_task(decisions: DataFrame) -> DataFrame:
-    return decisions.withColumn("tasknumber", F.trim("tasknumber"))
+    return decisions.withColumn("tasknumber", strip_space("tasknumber"))
 
 
 def current_decisions(decisions: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def bulk_decision_groups(decisions: DataFrame) -> DataFrame:
     """
     cur = current_decisions(decisions)
     g = cur.select(F.when(F.col("approve"), F.lit("APPROVE")).otherwise(F.lit("REJECT")).alias("action"),
-                   F.when(~F.col("approve"), F.trim("justification")).alias("justification"), "tasknumber")
+                   F.when(~F.col("approve"), strip_space("justification")).alias("justification"), "tasknumber")
     return (g.groupBy("action", "justification")
             .agg(F.count_distinct("tasknumber").alias("task_count"),
                  F.array_join(F.array_sort(F.collect_set("tasknumber")), ",").alias("task_numbers")))
@@ -72,7 +74,7 @@ def bulk_decision_requests(decisions: DataFrame, max_tasks: int = 500) -> DataFr
     """
     cur = current_decisions(decisions)
     g = cur.select(F.when(F.col("approve"), F.lit("APPROVE")).otherwise(F.lit("REJECT")).alias("action"),
-                   F.when(~F.col("approve"), F.trim("justification")).alias("justification"), "tasknumber")
+                   F.when(~F.col("approve"), strip_space("justification")).alias("justification"), "tasknumber")
     keys = ["action", "justification"]
     sizes = g.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(max_tasks)).alias("_chunks"))
     chunked = g.join(sizes, [g[k].eqNullSafe(sizes[k]) for k in keys]).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wipledger.functions.text import EDGE_WHITESPACE
 from wipledger.operators import approvals as A
 from wipledger.sources.tables import read_table
 
@@ -14,13 +15,13 @@ def mass_approve_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
         "action", "justification", "task_count", "task_numbers")
 
 
-MASS_APPROVE_INVOICES_SQL = """
-WITH d AS (SELECT TRIM(tasknumber) AS t, request_id, approve, justification FROM approval_decisions
+MASS_APPROVE_INVOICES_SQL = f"""
+WITH d AS (SELECT regexp_replace(tasknumber, '{EDGE_WHITESPACE}', '', 'g') AS t, request_id, approve, justification FROM approval_decisions
            WHERE approve IS NOT NULL),
 c AS (SELECT t, approve, justification FROM (
         SELECT *, ROW_NUMBER() OVER (PARTITION BY t ORDER BY request_id DESC) AS rn FROM d) WHERE rn = 1)
 SELECT CASE WHEN approve THEN 'APPROVE' ELSE 'REJECT' END AS action,
-       CASE WHEN NOT approve THEN TRIM(justification) END AS justification,
+       CASE WHEN NOT approve THEN regexp_replace(justification, '{EDGE_WHITESPACE}', '', 'g') END AS justification,
        COUNT(DISTINCT t) AS task_count, string_agg(DISTINCT t, ',' ORDER BY t) AS task_numbers
 FROM c GROUP BY 1, 2
 """
@@ -31,8 +32,8 @@ def approval_decision_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return A.decision_conflicts(read_table(spark, data_dir, "approval_decisions"))
 
 
-APPROVAL_DECISION_CONFLICTS_SQL = """
-SELECT TRIM(tasknumber) AS tasknumber, COUNT(*) AS decisions, COUNT(*) FILTER (WHERE approve) AS approvals,
+APPROVAL_DECISION_CONFLICTS_SQL = f"""
+SELECT regexp_replace(tasknumber, '{EDGE_WHITESPACE}', '', 'g') AS tasknumber, COUNT(*) AS decisions, COUNT(*) FILTER (WHERE approve) AS approvals,
        COUNT(*) FILTER (WHERE NOT approve) AS rejections,
        arg_max(approve, request_id) FILTER (WHERE approve IS NOT NULL) AS final_approve
 FROM approval_decisions GROUP BY 1

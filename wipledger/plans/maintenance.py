@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.functions.currency import CURRENCY_SYMBOLS, currency_symbol
+from wipledger.functions.text import EDGE_WHITESPACE
 from wipledger.operators import maintenance as M
 from wipledger.operators.ledger import MULTI_SPLIT
 from wipledger.operators.outbox import narrative_outbox
@@ -27,13 +28,15 @@ def upload_narratives(spark: SparkSession, data_dir: str, out_dir: str | None =
     return checked
 
 
-UPLOAD_NARRATIVES_SQL = """
-WITH u AS (SELECT DISTINCT ON (upload_id) upload_id, NULLIF(TRIM(expenditure_item_id), '') AS item,
-                  NULLIF(TRIM(expenditure_item_date), '') AS dt, NULLIF(TRIM(quantity), '') AS qty,
-                  NULLIF(TRIM(invoice_narrative), '') AS nar
+UPLOAD_NARRATIVES_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (upload_id) upload_id,
+                  NULLIF(regexp_replace(expenditure_item_id, '{EDGE_WHITESPACE}', '', 'g'), '') AS item,
+                  NULLIF(regexp_replace(expenditure_item_date, '{EDGE_WHITESPACE}', '', 'g'), '') AS dt,
+                  NULLIF(regexp_replace(quantity, '{EDGE_WHITESPACE}', '', 'g'), '') AS qty,
+                  NULLIF(regexp_replace(invoice_narrative, '{EDGE_WHITESPACE}', '', 'g'), '') AS nar
            FROM narrative_uploads),
 v AS (SELECT *, CASE WHEN regexp_full_match(item, '[+-]?[0-9]+') THEN TRY_CAST(item AS BIGINT) END AS item_id,
-             CASE WHEN regexp_full_match(dt, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+             CASE WHEN regexp_full_match(dt, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
                   THEN CAST(try_strptime(dt, '%m-%d-%Y') AS DATE) END AS d,
              CASE WHEN regexp_full_match(qty, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(qty AS DECIMAL(18,6)) END AS q
       FROM u),

@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.config import run_dir
+from wipledger.functions.text import strip_space
 from wipledger.streaming.common import batch_writer, read_batches, read_stream, run_to_end
 
 
 def decision_state(decisions: DataFrame) -> DataFrame:
     """Per trimmed task: the non-NULL decision with the highest request id, and all decisions counted."""
     last = F.max_by(F.struct("request_id", "approve"), F.when(F.col("approve").isNotNull(), F.col("request_id")))
-    return (decisions.groupBy(F.trim("tasknumber").alias("tasknumber"))
+    return (decisions.groupBy(strip_space("tasknumber").alias("tasknumber"))
             .agg(last.alias("_l"), F.count(F.lit(1)).alias("decisions")))
 
 
