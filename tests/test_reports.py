@@ -148,3 +148,21 @@ def test_bad_documents_give_no_rows(spark):
     resp = spark.createDataFrame(made_up, "response_id bigint, session_id bigint, contract_id bigint, report string, "
                                           "status int, body string").withColumn("received_ts", F.current_timestamp())
     assert L.load_expenditure_types(resp).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_response_health_matches_plain_decoder(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = pq.read_table(f"{data_dir}/report_responses.parquet").to_pylist()
+    stats = {}
+    for r in rows:
+        s = stats.setdefault((r["report"], r["status"]), [0, set(), 0, 0])
+        s[0] += 1
+        s[1].add(r["response_id"])
+    for report in {r["report"] for r in rows}:
+        for r, root in documents(data_dir, report):
+            s = stats[(r["report"], r["status"])]
+            s[2] += 1
+            s[3] += sum(1 for child in root if child.tag.startswith("G_"))
+    want = [(k[0], k[1], v[0], len(v[1]), v[2], v[3]) for k, v in stats.items()]
+    assert rows_of(J.report_response_health(spark, data_dir)) == sorted_rows(want)
