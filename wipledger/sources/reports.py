@@ -100,8 +100,8 @@ def as_timestamp(field: str) -> Column:
 
 
 def responses_of(responses: DataFrame, report: str) -> DataFrame:
-    """Responses of one report kind; the filter reaches the Parquet scan."""
-    return responses.filter(F.col("report") == report)
+    """Successful responses of one report kind; both filters reach the Parquet scan."""
+    return responses.filter((F.col("report") == report) & F.col("status").isin(*SUCCESS_STATUSES))
 
 
 def shred(responses: DataFrame, report: str, group: str, fields: list[str], *, latest: bool,
