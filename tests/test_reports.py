@@ -166,3 +166,75 @@ def test_response_health_matches_plain_decoder(spark, request, folder):
             s[3] += sum(1 for child in root if child.tag.startswith("G_"))
     want = [(k[0], k[1], v[0], len(v[1]), v[2], v[3]) for k, v in stats.items()]
     assert rows_of(J.report_response_health(spark, data_dir)) == sorted_rows(want)
+
+
+def date10(v):
+    import datetime
+    try:
+        return None if v is None else datetime.date.fromisoformat(v[:10])
+    except ValueError:
+        return None
+
+
+def integer(v):
+    try:
+        return None if v is None else int(v)
+    except ValueError:
+        return None
+
+
+LATEST = {
+    "load_invoice_history": ("invoice_history", "G_INVOICE_HISTORY", lambda r, g: (
+        r["session_id"], r["contract_id"], integer(txt(g, "PROJECT_INVOICE_ID")), txt(g, "TRX_NUMBER"),
+        date10(txt(g, "TRX_DATE")), num(txt(g, "ADJUSTED_AMOUNT")) or Decimal(0), num(txt(g, "INVOICE_AMOUNT")),
+        num(txt(g, "TAX_AMOUNT")), num(txt(g, "TOTAL_INVOICE_AMOUNT")), num(txt(g, "AMOUNT_DUE_REMAINING")),
+        date10(txt(g, "LAST_RCPT_DATE")))),
+    "load_matter_credits": ("matter_credits", "G_MATTER_CREDITS", lambda r, g: (
+        r["session_id"], txt(g, "PROJECT_NUMBER"), txt(g, "EXPENDITURE_TYPE_NAME"), num(txt(g, "BILLED_AMOUNT")),
+        num(txt(g, "PAID_AMOUNT")), num(txt(g, "APPLIED_AMOUNT")), num(txt(g, "AVAILABLE_AMOUNT")),
+        txt(g, "INVOICE_CURRENCY_CODE"))),
+    "load_interprojects": ("interprojects", "G_INTERPROJECT", lambda r, g: (
+        r["session_id"], txt(g, "PROJECT_NUMBER"), *[num(txt(g, f)) for f in
+                                                     ("LABOR_WIP", "FEES_WIP", "HARD_WIP", "SOFT_WIP")])),
+    "load_invoice_headers": ("invoice_headers", "G_INVOICE_HEADERS", lambda r, g: (
+        r["session_id"], integer(txt(g, "INVOICE_ID")), integer(txt(g, "CONTRACT_ID")),
+        txt(g, "INVOICE_CURRENCY_CODE"), integer(txt(g, "REQUEST_ID")), txt(g, "PC"), txt(g, "CREATION_DATE"),
+        integer(txt(g, "INVOICE_LINE_ID")), num(txt(g, "INVOICE_CURR_BILLED_AMT")), txt(g, "INVOICE_DATE"),
+        integer(txt(g, "ORG_ID")), num(txt(g, "WRITE_OFF_AMOUNT")))),
+    "load_contract_report": ("project_contracts", "G_PROJECT_CONTRACTS", lambda r, g: (
+        r["session_id"], integer(txt(g, "PROJECT_ID")), txt(g, "PROJECT_NUMBER"), txt(g, "CONTRACT_NUMBER"),
+        integer(txt(g, "CONTRACT_ID")), txt(g, "BU_NAME"), txt(g, "CURRENCY_CODE"), txt(g, "CONTRACT_TYPE_NAME"),
+        txt(g, "CUSTOMER_NAME"), num(txt(g, "RETAINER_BALANCE")), integer(txt(g, "BUSINESS_UNIT_ID")),
+        txt(g, "ATTRIBUTE4"), txt(g, "ATTRIBUTE16"), txt(g, "PARTY_NUMBER"))),
+    "load_event_report": ("project_events", "G_PROJECT_EVENTS", lambda r, g: (
+        r["session_id"], integer(txt(g, "PROJECT_ID")), txt(g, "SEGMENT1"), integer(txt(g, "EVENT_ID")),
+        integer(txt(g, "EVENT_NUM")), num(txt(g, "BILL_TRNS_AMOUNT")), txt(g, "INVOICEDSTATUS"),
+        txt(g, "CONTRACT_NUMBER"), txt(g, "CONTRACT_LINE_NUMBER"), txt(g, "ATTRIBUTE2"), txt(g, "ATTRIBUTE3"),
+        txt(g, "TASK_NUMBER"), txt(g, "EVENT_TYPE_NAME"), date10(txt(g, "EVNT_COMPLETION_DATE")),
+        integer(txt(g, "INVOICE_NUM")), "Y")),
+}
+
+APPENDED = {
+    "load_users": ("users", "G_USERS", lambda r, g: tuple(
+        integer(txt(g, f)) if f in L.USER_INTEGERS else txt(g, f) for f in L.USER_FIELDS)),
+    "load_user_roles": ("user_roles", "G_USER_ROLES", lambda r, g: tuple(
+        integer(txt(g, f)) if f == "USER_ID" else txt(g, f) for f in L.ROLE_FIELDS)),
+}
+
+
+@pytest.mark.parametrize("job", sorted(LATEST))
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_latest_report_loaders(spark, request, folder, job):
+    data_dir = request.getfixturevalue(folder)
+    report, group, row = LATEST[job]
+    want = [row(r, g) for r, root in latest(documents(data_dir, report)) for g in root.findall(group)]
+    assert rows_of(getattr(J, job)(spark, data_dir)) == sorted_rows(want)
+
+
+@pytest.mark.parametrize("job", sorted(APPENDED))
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_appended_report_loaders(spark, request, folder, job):
+    data_dir = request.getfixturevalue(folder)
+    report, group, row = APPENDED[job]
+    want = [row(r, g) for r, root in documents(data_dir, report) for g in root.findall(group)]
+    assert rows_of(getattr(J, job)(spark, data_dir)) == sorted_rows(want)
