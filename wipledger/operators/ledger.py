@@ -31,26 +31,38 @@ def split_quantity(item_qty, split_qty, pct):
     return money(F.coalesce(split_qty, item_qty * pct / F.lit(100)))
 
 
+def _ledger_row(df: DataFrame, kind: str, project, task, quantity, orig) -> DataFrame:
+    return df.select("request_id", "session_id", "expenditure_item_id", F.lit(kind).alias("kind"),
+                     project.alias("project_number"), task.alias("task_number"), quantity.alias("quantity"),
+                     orig.alias("orig_transaction_reference"), *[F.col(c) for c in COPIED], "justification",
+                     "bu_name", "document_id", "transaction_source_id")
+
+
+def reverse_costs(costs: DataFrame, requests: DataFrame) -> DataFrame:
+    """One reversal per selected costs row: −quantity on the item's own project and task."""
+    sel = selected_costs(costs, requests)
+    return _ledger_row(sel, "reversal", F.col("project_number"), F.col("task_number"),
+                       money(-F.col("quantity")), F.col("orig_transaction_reference")) \
+        .withColumns({"status": F.lit("Pending"), "batch_name": F.col("session_id").cast("string")})
+
+
 def split_transfer(costs: DataFrame, requests: DataFrame, splits: DataFrame) -> DataFrame:
     """A reversal per selected costs row, plus one row per multi-split destination of its session.
 
     Shares are not checked to total 100%. ``kind`` is 'reversal' or 'split'.
+    The split destinations of a session are few; adaptive execution
+    broadcasts them when small and splits a skewed session otherwise.
     """
     sel = selected_costs(costs, requests)
-    base = [F.col(c) for c in ["request_id", "session_id", "expenditure_item_id"]]
-    copied = [F.col(c) for c in COPIED]
-    rev = sel.select(*base, F.lit("reversal").alias("kind"), "project_number", "task_number",
-                     money(-F.col("quantity")).alias("quantity"), "orig_transaction_reference",
-                     *copied, F.col("justification"), "bu_name", "document_id", "transaction_source_id")
+    rev = _ledger_row(sel, "reversal", F.col("project_number"), F.col("task_number"), money(-F.col("quantity")),
+                      F.col("orig_transaction_reference"))
     dest = splits.filter(F.col("action") == MULTI_SPLIT).select(
         F.col("session_id").alias("_s"), F.col("project_number").alias("_p"), F.col("task_number").alias("_t"),
         F.col("quantity").alias("_q"), F.col("percentage").alias("_pct"))
     fan = sel.join(dest, sel.session_id == dest._s, "inner")
-    spl = fan.select(*base, F.lit("split").alias("kind"), F.col("_p").alias("project_number"),
-                     F.col("_t").alias("task_number"),
-                     split_quantity(F.col("quantity"), F.col("_q"), F.col("_pct")).alias("quantity"),
-                     F.lit(None).cast("string").alias("orig_transaction_reference"),
-                     *copied, F.col("justification"), "bu_name", "document_id", "transaction_source_id")
+    spl = _ledger_row(fan, "split", F.col("_p"), F.col("_t"),
+                      split_quantity(F.col("quantity"), F.col("_q"), F.col("_pct")),
+                      F.lit(None).cast("string"))
     return rev.unionByName(spl).withColumns({"status": F.lit("Pending"),
                                              "batch_name": F.col("session_id").cast("string")})
 
@@ -81,12 +93,13 @@ def adjust_hours(costs: DataFrame, hours_requests: DataFrame) -> DataFrame:
                     strip_colons("justification").alias("justification"), F.inline(three))
 
 
-def plan_splits(costs: DataFrame, requests: DataFrame, splits: DataFrame) -> DataFrame:
+def plan_splits(costs: DataFrame, requests: DataFrame, splits: DataFrame, defaults: bool = True) -> DataFrame:
     """One adjustment action per selected costs row and single 'SPLIT' or 'TRANSFER' destination of its session.
 
     A 'SPLIT' without a task keeps the item's task. The billable label follows
     the item's flag ('Y' or 'N', else NULL). The justification loses colons
-    at both ends.
+    at both ends. ``defaults=False`` is the newer form: no task default and no
+    billable label.
     """
     sel = selected_costs(costs, requests)
     dest = splits.filter(F.col("action").isin("SPLIT", "TRANSFER")).select(
@@ -96,6 +109,8 @@ def plan_splits(costs: DataFrame, requests: DataFrame, splits: DataFrame) -> Dat
     task = F.when((F.col("action") == "SPLIT") & F.col("_t").isNull(), F.col("task_number")).otherwise(F.col("_t"))
     label = (F.when(F.col("billable_flag") == "Y", F.lit("Set to Billable"))
              .when(F.col("billable_flag") == "N", F.lit("Set to nonbillable")))
+    if not defaults:
+        task, label = F.col("_t"), F.lit(None).cast("string")
     return j.select("request_id", "session_id", "expenditure_item_id", "action",
                     F.col("_p").alias("project_number"), task.alias("task_number"),
                     split_quantity(F.col("quantity"), F.col("_q"), F.col("_pct")).alias("quantity"),

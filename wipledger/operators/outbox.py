@@ -53,6 +53,21 @@ def billing_override_requests(selected: DataFrame) -> DataFrame:
         blank("project_bill_rate_attr").alias("project_rate"), blank("realized_bill_rate_attr").alias("realized_rate"))
 
 
+def justification_requests(rows: DataFrame) -> DataFrame:
+    """Attribute patch that writes only the justification as the comment; the other five fields go blank.
+
+    Used after transfers and split plans, whose rows carry the item and the
+    request's justification.
+    """
+    body = F.to_json(F.struct(blank("justification").alias("InternalComment"),
+                              F.lit("").alias("NarrativeBillingOverflow"), F.lit("").alias("Event"),
+                              F.lit("").alias("StandardBillRate"), F.lit("").alias("ProjectBillRate"),
+                              F.lit("").alias("RealizedBillRate")))
+    return to_outbox(rows.dropDuplicates(["request_id", "expenditure_item_id"]), "justification",
+                     ["request_id", "expenditure_item_id"], "PATCH",
+                     F.concat(F.lit("projectCosts/"), F.col("expenditure_item_id").cast("string")), body)
+
+
 def billing_override_outbox(reqs: DataFrame) -> DataFrame:
     """Outbox rows for :func:`billing_override_requests`: an action POST, then an attribute PATCH."""
     action = F.when(F.col("billable_action") == "billable", F.lit("Set to Billable")).otherwise(F.lit("Set to nonbillable"))

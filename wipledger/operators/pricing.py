@@ -301,3 +301,27 @@ def tag_to_event(costs: DataFrame, events: DataFrame, tag_requests: DataFrame) -
                                                      F.col("event_num").cast("string")).alias("_tag"))
     tagged = repriced.join(tags, "request_id", "left")
     return tagged.withColumn("event_attr", F.coalesce(F.col("_tag"), F.col("event_attr"))).drop("_tag")
+
+
+def accepted_backfill(costs: DataFrame, filled: DataFrame, outbox: DataFrame, responses: DataFrame) -> DataFrame:
+    """Costs with backfilled rates applied only to items whose rates update was accepted (status 200 or 201).
+
+    ``filled`` is :func:`backfill_rates` output and ``outbox`` its rates-only
+    requests (:func:`wipledger.operators.outbox.rates_only_requests`), keyed
+    by session and item.
+    """
+    from wipledger.schema import SUCCESS_STATUSES
+    ok = (outbox.join(responses.filter(F.col("status").isin(*SUCCESS_STATUSES)).select("request_key"),
+                      "request_key", "left_semi")
+          .select("session_id", F.regexp_extract("resource", r"projectCosts/(\d+)", 1).cast("bigint")
+                  .alias("expenditure_item_id")).distinct())
+    rate_cols = ["standard_bill_rate_attr", "project_bill_rate_attr", "realized_bill_rate_attr",
+                 "standard_bill_rate_amt", "project_bill_rate_amt", "realized_bill_rate_amt"]
+    new = (filled.join(ok, ["session_id", "expenditure_item_id"], "left_semi")
+           .groupBy("session_id", "expenditure_item_id")
+           .agg(*[F.max(c).alias(f"_new_{c}") for c in rate_cols]))
+    j = costs.join(new, ["session_id", "expenditure_item_id"], "left")
+    hit = F.col("_new_standard_bill_rate_attr").isNotNull()
+    unrated = _unrated()
+    return j.withColumns({c: F.when(hit & unrated, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in rate_cols}) \
+        .drop(*[f"_new_{c}" for c in rate_cols])

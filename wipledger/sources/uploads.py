@@ -45,3 +45,37 @@ def quarantine_rows(uploads: DataFrame, checked: DataFrame) -> DataFrame:
     """Rejected rows as uploaded (all text) with their error, for the reject table."""
     bad = checked.filter(F.col("status") == "rejected").select("upload_id", "error")
     return uploads.dropDuplicates(["upload_id"]).join(bad, "upload_id", "inner")
+
+
+def load_with_rejects(raw: DataFrame, ddl: str, formats: dict[str, str] | None = None,
+                      max_lengths: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Cast an all-text table to ``ddl``; rows that do not fit go to a reject table with a reason.
+
+    Each value is stripped and empty text is NULL. A non-NULL value that does
+    not cast (dates use ``formats[column]``, default yyyy-MM-dd) or is longer
+    than ``max_lengths[column]`` rejects the row with 'bad <column>' or
+    '<column> too long', the first failing column in ``ddl`` order. Returns
+    (typed good rows, rejected rows as text plus ``error``).
+    """
+    from wipledger.schema import ddl_fields
+    formats, max_lengths = formats or {}, max_lengths or {}
+    typed, checks = {}, []
+    for name, typ in ddl_fields(ddl):
+        v = clean_text(name)
+        if typ == "date":
+            t = F.try_to_date(v, formats.get(name, "yyyy-MM-dd"))
+        elif typ.startswith("timestamp"):
+            t = F.try_to_timestamp(v).cast(typ)
+        elif typ == "string":
+            t = v
+        else:
+            t = v.try_cast(typ)
+        typed[name] = t
+        checks.append(F.when(v.isNotNull() & t.isNull(), F.lit(f"bad {name}")))
+        if name in max_lengths:
+            checks.append(F.when(F.length(v) > max_lengths[name], F.lit(f"{name} too long")))
+    checked = raw.withColumn("error", F.coalesce(*checks))
+    good = checked.filter(F.col("error").isNull()).select(*[typed[n].alias(n) for n, _ in ddl_fields(ddl)])
+    rejects = checked.filter(F.col("error").isNotNull()).select(*[F.col(c).cast("string") for c in raw.columns],
+                                                                "error")
+    return good, rejects
