@@ -153,3 +153,19 @@ def distinct_items_per_project(costs: DataFrame, rsd: float = 0.01) -> DataFrame
     return (costs.groupBy("project_number")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("expenditure_item_id", rsd).alias("items")))
+
+
+def write_down_by_matter(costs: DataFrame) -> DataFrame:
+    """Per matter, each item once: agreed and realized totals, and how much was written down or up.
+
+    A row's write-down is agreed − realized where that is positive, its
+    write-up the opposite; NULL amounts count as 0 in the difference.
+    """
+    rows = latest_item_rows(costs, ["project_number", "project_bill_rate_amt"])
+    gap = F.coalesce(F.col("project_bill_rate_amt"), F.lit(0)) - F.coalesce(F.col("realized_bill_rate_amt"), F.lit(0))
+    return (rows.groupBy("project_number")
+            .agg(F.count(F.lit(1)).alias("items"),
+                 F.sum("project_bill_rate_amt").cast(MONEY).alias("agreed_amount"),
+                 F.sum("realized_bill_rate_amt").cast(MONEY).alias("realized_amount"),
+                 F.sum(F.greatest(gap, F.lit(0))).cast(MONEY).alias("write_down"),
+                 F.sum(F.greatest(-gap, F.lit(0))).cast(MONEY).alias("write_up")))

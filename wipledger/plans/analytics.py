@@ -163,3 +163,22 @@ def approx_distinct_items_per_project(spark: SparkSession, data_dir: str) -> Dat
     """Per matter: exact rows and approximate distinct items."""
     return AN.distinct_items_per_project(read_table(spark, data_dir, "costs", ["project_number",
                                                                                "expenditure_item_id"]))
+
+
+WRITE_DOWN_FIELDS = ["project_number", "project_bill_rate_amt"]
+
+
+def write_down_by_matter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matter: agreed and realized totals with write-downs and write-ups, each item once."""
+    return AN.write_down_by_matter(read_table(spark, data_dir, "costs", [*LATEST_ROW, *WRITE_DOWN_FIELDS]))
+
+
+WRITE_DOWN_BY_MATTER_SQL = f"""
+WITH l AS ({_latest_sql(WRITE_DOWN_FIELDS)}),
+g AS (SELECT *, COALESCE(project_bill_rate_amt, 0) - COALESCE(realized_bill_rate_amt, 0) AS gap FROM l)
+SELECT project_number, COUNT(*) AS items, CAST(SUM(project_bill_rate_amt) AS DECIMAL(18,6)) AS agreed_amount,
+       CAST(SUM(realized_bill_rate_amt) AS DECIMAL(18,6)) AS realized_amount,
+       CAST(SUM(GREATEST(gap, 0)) AS DECIMAL(18,6)) AS write_down,
+       CAST(SUM(GREATEST(-gap, 0)) AS DECIMAL(18,6)) AS write_up
+FROM g GROUP BY project_number
+"""

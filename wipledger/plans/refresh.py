@@ -78,3 +78,26 @@ def refresh_working_set(spark: SparkSession, data_dir: str, out_dir: str | None
         for name, df in tables.items():
             write_snapshot(df, out_dir, name)
     return summary
+
+
+def session_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: which report kinds a refresh needs arrived decodable, the latest arrival, and what is missing.
+
+    ``complete`` is 'Y' when every kind of :data:`REFRESHED_REPORTS` has a
+    decodable response; sessions with a cost report but a missing kind would
+    be refreshed with empty tables for that kind.
+    """
+    responses = read_table(spark, data_dir, "report_responses")
+    decoded = R.decode_reports(responses.filter(F.col("report").isin(*REFRESHED_REPORTS)))
+    doc = F.from_xml(F.col("xml"), f"`{R.CORRUPT}` STRING", {"mode": "PERMISSIVE"})
+    ok = decoded.filter(F.col("xml").isNotNull() & doc.getField(R.CORRUPT).isNull())
+    per = ok.groupBy("session_id").agg(F.collect_set("report").alias("_kinds"),
+                                        F.max("received_ts").alias("latest_received"))
+    sessions = responses.select("session_id").distinct()
+    wanted = F.array(*[F.lit(k) for k in REFRESHED_REPORTS])
+    j = sessions.join(per, "session_id", "left")
+    kinds = F.coalesce(F.col("_kinds"), F.array().cast("array<string>"))
+    missing = F.array_sort(F.array_except(wanted, kinds))
+    return j.select("session_id", F.size(F.array_intersect(wanted, kinds)).alias("kinds_loaded"),
+                    F.array_join(missing, ",").alias("missing_kinds"), "latest_received",
+                    F.when(F.size(missing) == 0, F.lit("Y")).otherwise(F.lit("N")).alias("complete"))
