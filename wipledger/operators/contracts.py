@@ -122,3 +122,20 @@ def in_request_scope(requests_prefix: str = "req_") -> Column:
     """Row within a request's scope: project and contract equal to the request's, any non-NULL when not given."""
     return (scope_match(F.col("project_number"), F.col(f"{requests_prefix}project"))
             & scope_match(F.col("contract_number"), F.col(f"{requests_prefix}contract")))
+
+
+def join_request_scope(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Facts within each request's scope, beside the request's columns.
+
+    ``requests`` carries ``_rs`` (session), ``req_project`` and
+    ``req_contract``. Requests naming a contract join on (session, contract),
+    so one busy session is spread over its contracts; only requests without a
+    contract join on the session alone. The two request sets are disjoint, so
+    the union holds each match once.
+    """
+    named = requests.filter(F.col("req_contract").isNotNull())
+    open_ = requests.filter(F.col("req_contract").isNull())
+    by_contract = facts.join(named, (facts.session_id == named._rs) & (facts.contract_number == named.req_contract)
+                             & scope_match(facts.project_number, named.req_project), "inner")
+    by_session = facts.join(open_, (facts.session_id == open_._rs) & in_request_scope(), "inner")
+    return by_contract.unionByName(by_session)

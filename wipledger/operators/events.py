@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from wipledger.functions.money import money, round_money
-from wipledger.operators.contracts import in_request_scope
+from wipledger.operators.contracts import in_request_scope, join_request_scope
 from wipledger.schema import BILLING_GROUP, CENTS, MONEY
 
 ADJUSTMENT_EVENT_TYPE = "WIP Adjustment"
@@ -48,7 +48,7 @@ def generate_events(deltas: DataFrame, contracts: DataFrame, requests: DataFrame
     """
     r = requests.select("request_id", F.col("session_id").alias("_rs"), F.col("project_number").alias("req_project"),
                         F.col("contract_number").alias("req_contract"), "bill_thru")
-    scoped = deltas.join(r, (deltas.session_id == r._rs) & in_request_scope(), "inner").drop("_rs")
+    scoped = join_request_scope(deltas, r).drop("_rs")
     terms = (contracts.filter(F.col("project_number").isNotNull() & F.col("contract_number").isNotNull())
              .groupBy("session_id", "project_number", "contract_number")
              .agg(F.min(F.struct(F.col("contract_id").isNull().alias("_n"), F.col("contract_id").alias("_c"),
@@ -109,8 +109,7 @@ def scoped_open_events(events: DataFrame, requests: DataFrame, unposted_only: bo
     r = requests.select("request_id", F.col("session_id").alias("_rs"), F.col("project_number").alias("req_project"),
                         F.col("contract_number").alias("req_contract"))
     ev = open_events(events, unposted_only)
-    return ev.join(r, (ev.session_id == r._rs) & in_request_scope(), "inner").drop("_rs", "req_project",
-                                                                                 "req_contract")
+    return join_request_scope(ev, r).drop("_rs", "req_project", "req_contract")
 
 
 def event_status_summary(events: DataFrame) -> DataFrame:

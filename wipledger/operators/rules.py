@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from wipledger.operators.contracts import in_request_scope
+from wipledger.operators.contracts import join_request_scope
 from wipledger.schema import MONEY
 
 COMMITTEE_THRESHOLD_PCT = 15
@@ -16,7 +16,7 @@ def _scope_sum(facts: DataFrame, requests: DataFrame, amount, alias: str) -> Dat
            .groupBy("session_id", "project_number", "contract_number").agg(F.sum(amount).alias("_v")))
     r = requests.select("request_id", F.col("session_id").alias("_rs"), F.col("project_number").alias("req_project"),
                         F.col("contract_number").alias("req_contract"))
-    j = pre.join(r, (pre.session_id == r._rs) & in_request_scope(), "inner")
+    j = join_request_scope(pre, r)
     return j.groupBy("request_id").agg(F.sum("_v").alias(alias))
 
 
