@@ -7,9 +7,9 @@ name. Each gets a unique reference number assigned by :func:`number_rows`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from wipledger.config import shared_dir
+from wipledger.config import checkpoint
 from wipledger.functions.money import money
 from wipledger.functions.text import strip_colons
 from wipledger.operators.selection import explode_selections, select_items
@@ -143,12 +143,9 @@ def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
     per-partition offset table (one row per partition) turns local
     positions into global numbers.
     """
-    spark: SparkSession = df.sparkSession
-    shared_dir(spark)
-    laid = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-            .withColumn("_pid", F.spark_partition_id())
-            .withColumn("_pos", F.monotonically_increasing_id())
-            .checkpoint())
+    laid = checkpoint(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                      .withColumn("_pid", F.spark_partition_id())
+                      .withColumn("_pos", F.monotonically_increasing_id()))
     counts = laid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from wipledger.config import shared_dir
+from wipledger.config import checkpoint
 from wipledger.functions.money import money, round_money
 from wipledger.functions.selection import selection_tokens
 from wipledger.functions.text import strip_leading_colons
@@ -62,10 +62,8 @@ def _flag_conflicts(tokens: DataFrame) -> DataFrame:
     shared = (tokens.groupBy("session_id", "expenditure_item_id")
               .agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     hit = tokens.join(shared, ["session_id", "expenditure_item_id"], "left_semi").select("request_id").distinct()
-    shared_dir(tokens.sparkSession)
-    return (tokens.join(hit.withColumn("conflict", F.lit(True)), "request_id", "left")
-            .withColumn("conflict", F.coalesce(F.col("conflict"), F.lit(False)))
-            .checkpoint())
+    return checkpoint(tokens.join(hit.withColumn("conflict", F.lit(True)), "request_id", "left")
+                      .withColumn("conflict", F.coalesce(F.col("conflict"), F.lit(False))))
 
 
 def _match(costs: DataFrame, tokens: DataFrame, how: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wipledger.operators import contracts as C, events as E, pricing as P, selection as S
 from wipledger.sources.sinks import write_snapshot
 from wipledger.plans.selection_sql import SELECTION_TOKENS_SQL
+from wipledger.config import checkpoint
 from wipledger.sources.tables import read_table
 
 DELTA_COSTS = ["session_id", "project_number", "contract_number", "contract_line_num", "wip_category",
@@ -45,7 +46,7 @@ def generate_wip_events(spark: SparkSession, data_dir: str, out_dir: str | None
     requests = read_table(spark, data_dir, "invoice_requests")
     new_events = E.generate_events(E.wip_deltas(costs.select(*DELTA_COSTS)), contracts, requests)
     if out_dir:
-        new_events = new_events.checkpoint()
+        new_events = checkpoint(new_events)
         events = read_table(spark, data_dir, "billing_events")
         write_snapshot(E.replace_adjustment_events(events, new_events, requests), out_dir, "billing_events")
         write_snapshot(E.tag_adjusted_costs(costs, new_events), out_dir, "costs")

@@ -11,6 +11,7 @@ from wipledger.operators.ledger import MULTI_SPLIT
 from wipledger.operators.outbox import narrative_outbox
 from wipledger.schema import MONEY
 from wipledger.sources.sinks import write_snapshot
+from wipledger.config import checkpoint
 from wipledger.sources.tables import read_table
 from wipledger.sources.uploads import quarantine_rows, validate_narratives
 
@@ -22,7 +23,7 @@ def upload_narratives(spark: SparkSession, data_dir: str, out_dir: str | None =
     uploads = read_table(spark, data_dir, "narrative_uploads")
     checked = validate_narratives(uploads)
     if out_dir:
-        checked = checked.checkpoint()
+        checked = checkpoint(checked)
         write_snapshot(quarantine_rows(uploads, checked), out_dir, "narrative_rejects")
         write_snapshot(narrative_outbox(checked.filter(F.col("status") == "ok")), out_dir, "outbox")
     return checked

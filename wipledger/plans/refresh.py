@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from wipledger.config import shared_dir
+from wipledger.config import checkpoint
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.operators.categories import wip_category_rows
@@ -45,11 +45,10 @@ def refresh(current: dict[str, DataFrame], responses: DataFrame) -> tuple[dict[s
     shared folder and read by every report kind's loader. A refreshed session's splits and rates are cleared, since they
     belong to the previous load. A table absent from ``current`` starts empty.
     """
-    shared_dir(responses.sparkSession)
-    decoded = (R.decode_reports(responses.filter(F.col("report").isin(*REFRESHED_REPORTS)))
-               .filter(F.col("xml").isNotNull())
-               .select("response_id", "session_id", "contract_id", "report", "status", "received_ts", "xml")
-               .checkpoint())
+    decoded = checkpoint(R.decode_reports(responses.filter(F.col("report").isin(*REFRESHED_REPORTS)))
+                         .filter(F.col("xml").isNotNull())
+                         .select("response_id", "session_id", "contract_id", "report", "status", "received_ts",
+                                 "xml"))
     sessions = refreshed_sessions(decoded)
     fresh = fresh_tables(decoded)
     out = {}
