@@ -7,7 +7,7 @@ import inspect
 
 import pytest
 
-MODULES = ["billing", "invoicing", "ledger", "approvals", "maintenance", "analytics", "reports", "rules"]
+MODULES = ["billing", "invoicing", "ledger", "approvals", "maintenance", "analytics", "reports", "rules", "refresh"]
 SKIP = {"load_all_matters"}
 
 
@@ -46,3 +46,17 @@ def test_report_kind_filter_reaches_the_scan(spark, small_dir, capsys):
     from wipledger.plans.reports import load_matter_credits
     text = plan_text(load_matter_credits(spark, small_dir), capsys)
     assert "EqualTo(report,matter_credits)" in text
+
+
+# Jobs whose single-partition step receives at most one row per input partition: global counts, the one
+# latest approval document, and the per-partition offset table that numbers transactions.
+GATHERS_ONE_ROW_PER_PARTITION = {"transfer_split_costs", "purge_sessions", "fetch_approval_queue",
+                                 "refresh_working_set"}
+
+
+@pytest.mark.parametrize("job", list(_jobs()))
+def test_nothing_else_is_gathered_into_one_partition(spark, small_dir, capsys, job):
+    text = plan_text(job(spark, small_dir), capsys)
+    if job.__name__ not in GATHERS_ONE_ROW_PER_PARTITION:
+        assert "SinglePartition" not in text
+        assert "Window" not in text
