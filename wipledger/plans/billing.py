@@ -259,7 +259,10 @@ def populate_rates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     costs = read_table(spark, data_dir, "costs", None if out_dir else cols)
     filled = P.backfill_rates(costs, read_table(spark, data_dir, "rates"))
     if out_dir:
+        from wipledger.operators.outbox import rates_only_requests
+        filled = checkpoint(filled)
         write_snapshot(filled, out_dir, "rated_costs")
+        write_snapshot(rates_only_requests(filled), out_dir, "outbox")
     return filled.select("session_id", "expenditure_item_id", "match_count", "standard_bill_rate_attr",
                          "project_bill_rate_attr", "realized_bill_rate_attr", "standard_bill_rate_amt",
                          "project_bill_rate_amt", "realized_bill_rate_amt")

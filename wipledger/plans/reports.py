@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wipledger.config import checkpoint
+from wipledger.operators.categories import wip_category_rows
 from wipledger.sources import loaders as L
 from wipledger.sources import reports as R
+from wipledger.sources.sinks import write_snapshot
 from wipledger.sources.tables import read_table
 from wipledger.schema import SUCCESS_STATUSES
 
@@ -17,9 +20,22 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_responses")
 
 
-def load_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's latest cost report as typed, valued cost rows."""
-    costs = L.load_costs(_responses(spark, data_dir))
+def load_cost_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each session's latest cost report as typed, valued cost rows.
+
+    With ``out_dir``, the responses are decoded once (checkpointed) and the
+    full cost rows and one category row per cost row are written there.
+    """
+    responses = _responses(spark, data_dir)
+    if out_dir:
+        decoded = checkpoint(R.decode_reports(responses.filter(F.col("report") == "project_costs"))
+                             .filter(F.col("xml").isNotNull()))
+        full = checkpoint(L.load_costs(decoded))
+        write_snapshot(full, out_dir, "costs")
+        write_snapshot(wip_category_rows(full), out_dir, "wip_categories")
+        costs = full
+    else:
+        costs = L.load_costs(responses)
     return costs.select("session_id", "expenditure_item_id", "project_number", "task_number", "contract_number",
                         "expenditure_item_date", "quantity", "person_name", "wip_category",
                         "standard_bill_rate_attr", "project_bill_rate_attr", "realized_bill_rate_attr",
