@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.operators import contracts as C, events as E, pricing as P, selection as S
+from wipledger.operators.categories import wip_category_rows as category_rows
+from wipledger.operators.outbox import invoice_run_outbox, rates_only_requests
 from wipledger.sources.sinks import write_snapshot
 from wipledger.plans.selection_sql import SELECTION_TOKENS_SQL
 from wipledger.config import checkpoint
@@ -259,7 +261,6 @@ def populate_rates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     costs = read_table(spark, data_dir, "costs", None if out_dir else cols)
     filled = P.backfill_rates(costs, read_table(spark, data_dir, "rates"))
     if out_dir:
-        from wipledger.operators.outbox import rates_only_requests
         filled = checkpoint(filled)
         write_snapshot(filled, out_dir, "rated_costs")
         write_snapshot(rates_only_requests(filled), out_dir, "outbox")
@@ -377,7 +378,6 @@ def invoice_run_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     runs = C.invoice_run_contracts(read_table(spark, data_dir, "invoice_requests"),
                                    read_table(spark, data_dir, "contracts"))
     if out_dir:
-        from wipledger.operators.outbox import invoice_run_outbox
         write_snapshot(invoice_run_outbox(runs), out_dir, "outbox")
     return runs
 
@@ -426,8 +426,7 @@ FROM billing_events GROUP BY ALL
 
 def wip_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category row the refresh stores for each cost row."""
-    from wipledger.operators.categories import wip_category_rows as rows
-    return rows(read_table(spark, data_dir, "costs", ["wip_category", "contract_number", "project_number",
+    return category_rows(read_table(spark, data_dir, "costs", ["wip_category", "contract_number", "project_number",
                                                       "session_id"]))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wipledger.operators import contracts as C, events as E, invoices as I, outbox as O, rules as RU
+from wipledger.operators import contracts as C, events as E, invoices as I, outbox as O, reconcile as RC, rules as RU
 from wipledger.operators.ledger import selected_costs
 from wipledger.sources.sinks import write_snapshot
 from wipledger.plans.selection_sql import SELECTION_TOKENS_SQL
@@ -208,7 +208,6 @@ def draft_invoice(spark: SparkSession, data_dir: str, responses: DataFrame | Non
     and a submit action for each draft invoice the job produced. Requests
     already answered are not sent again.
     """
-    from wipledger.operators import reconcile as RC
     requests = read_table(spark, data_dir, "invoice_requests")
     event_reqs = O.event_requests(E.scoped_open_events(read_table(spark, data_dir, "billing_events"), requests))
     posts = O.event_outbox(event_reqs)

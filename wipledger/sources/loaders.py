@@ -119,20 +119,27 @@ def load_rates(responses: DataFrame, user: str, as_of: str) -> DataFrame:
     For each (session, item) only the latest decodable response holding the
     item counts, and all its rows for the item are kept, so a later load
     replaces earlier rows of the same items instead of piling up beside them.
+    A re-delivered response repeats each row at the same position in its
+    document; rows are de-duplicated on (response, position) after shredding,
+    so report bodies themselves are never shuffled.
     """
     mapping = _mapping(RATES_DDL, {}, {"session_id", "user_email", "created_date"})
-    decoded = R.decode_reports(R.responses_of(responses, "rates")).dropDuplicates(["response_id"])
+    decoded = R.decode_reports(R.responses_of(responses, "rates"))
     parsed = R.parse_group(decoded, "G_RATES", sorted({m[1] for m in mapping})).filter("decodable")
-    rows = R.explode_rows(parsed, ["session_id", "received_ts", "response_id"])
-    typed = _typed_select(rows, _mapping(RATES_DDL, {}, set()) + [("received_ts", "", ""), ("response_id", "", "")],
+    keep = ["session_id", "received_ts", "response_id"]
+    rows = parsed.select(*keep, F.posexplode("rows").alias("_pos", "r")).select(*keep, "_pos", "r.*")
+    typed = _typed_select(rows, _mapping(RATES_DDL, {}, set()) + [(c, "", "") for c in ("received_ts", "response_id",
+                                                                                          "_pos")],
                           {"session_id": F.col("session_id"), "user_email": F.lit(user),
                            "created_date": F.lit(as_of).cast("timestamp_ntz"),
-                           "received_ts": F.col("received_ts"), "response_id": F.col("response_id")})
+                           "received_ts": F.col("received_ts"), "response_id": F.col("response_id"),
+                           "_pos": F.col("_pos")})
     latest = (typed.groupBy("session_id", "expenditure_item_id")
               .agg(F.max(F.struct("received_ts", "response_id")).alias("_w")))
-    return (typed.join(latest, ["session_id", "expenditure_item_id"])
-            .filter((F.col("_w.received_ts") == F.col("received_ts")) & (F.col("_w.response_id") == F.col("response_id")))
-            .drop("_w", "received_ts", "response_id"))
+    chosen = (typed.join(latest, ["session_id", "expenditure_item_id"])
+              .filter((F.col("_w.received_ts") == F.col("received_ts"))
+                      & (F.col("_w.response_id") == F.col("response_id"))))
+    return chosen.dropDuplicates(["response_id", "_pos"]).drop("_w", "received_ts", "response_id", "_pos")
 
 
 def load_invoices(responses: DataFrame) -> DataFrame:

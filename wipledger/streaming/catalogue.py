@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.config import run_dir
@@ -18,7 +19,7 @@ def load_mark(spark: SparkSession, log_dir: str):
     """The latest end time of a successful load, or None before the first one."""
     try:
         log = spark.read.parquet(log_dir)
-    except Exception:
+    except AnalysisException:
         return None
     row = log.filter((F.col("job_name") == JOB_NAME) & (F.col("status") == "SUCCESS")).agg(F.max("end_ts")).first()
     return row[0] if row else None
@@ -28,7 +29,7 @@ def catalogue(spark: SparkSession, pairs_dir: str) -> DataFrame:
     """One row per (project, task) over all merged batches, with the earliest arrival of the pair."""
     try:
         pairs = spark.read.parquet(pairs_dir)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], "project_number string, task_number string, first_loaded timestamp")
     return pairs.groupBy("project_number", "task_number").agg(F.min("first_loaded").alias("first_loaded"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.sources.tables import table_path
@@ -41,7 +42,7 @@ def read_batches(spark: SparkSession, out: str, schema_from: DataFrame | None =
     """All batches written by :func:`batch_writer`; empty (with ``schema_from``'s columns) if none were."""
     try:
         return spark.read.parquet(out)
-    except Exception:
+    except AnalysisException:
         if schema_from is None:
             raise
         return spark.createDataFrame([], schema_from.schema).withColumn("batch_id", F.lit(None).cast("bigint"))

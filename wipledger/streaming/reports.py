@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.config import run_dir
@@ -17,7 +18,7 @@ MARK = ["session_id", "received_ts", "response_id"]
 def _latest_marks(marks_dir: str, spark: SparkSession) -> DataFrame | None:
     try:
         m = spark.read.parquet(marks_dir)
-    except Exception:
+    except AnalysisException:
         return None
     return m.groupBy("session_id").agg(F.max(F.struct("received_ts", "response_id")).alias("_m"))
 
