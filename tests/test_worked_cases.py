@@ -183,3 +183,32 @@ def test_rounding_is_half_away_from_zero(spark):
     assert (r["project_bill_rate_attr"], r["project_bill_rate_amt"]) == (D("10.01"), D("30.02"))
     assert r["standard_bill_rate_attr"] == D("-10.01")
     assert r["person_name"] == " " and r["total_amount"] == D("0.00")
+
+
+def test_rate_schedule_rules(spark):
+    import datetime
+    from wipledger.operators.rules import resolve_rate_schedule
+    day = datetime.date(2024, 3, 1)
+    costs = spark.createDataFrame([
+        (1, 11, 7, 70, 501, 901, day, "Labor Fees"),   # person schedule active on the day
+        (1, 12, 7, 70, 502, 902, day, "Labor Fees"),   # no person period: job schedule
+        (1, 13, 7, 70, 503, 903, day, "Hard Costs"),   # other category: third schedule of the person
+        (1, 14, 7, 70, 504, 904, day, "Hard Costs"),   # two third-schedule rows: ambiguous
+    ], "session_id bigint, expenditure_item_id bigint, project_id bigint, task_id bigint, "
+       "incurred_by_person_id bigint, job_id bigint, expenditure_item_date date, wip_category string")
+    cols = ("session_id bigint, project_id string, task_id bigint, incurred_by_person_id bigint, "
+            "person_job_id bigint, job_id bigint, start_date_active date, end_date_active date, "
+            "attribute_number1 bigint, attribute_number2 bigint, attribute_number3 bigint, rate_schedule_id bigint, "
+            "rate decimal(18,6), markup_percentage decimal(18,6), raw_cost_rate decimal(18,6)")
+    lo, hi = datetime.date(2024, 1, 1), datetime.date(2024, 12, 31)
+    rates = spark.createDataFrame([
+        (1, "7", 70, 501, None, None, lo, hi, 100, None, None, None, None, None, None),
+        (1, "7", 70, 501, None, None, None, None, None, None, None, 100, D(250), None, None),
+        (1, "7", 70, None, 902, None, None, None, None, 200, None, 200, None, D(2), D(60)),
+        (1, "7", 70, 503, None, None, None, None, None, None, 300, 300, D(75), None, None),
+        (1, "7", 70, 504, None, None, None, None, None, None, 400, 400, D(10), None, None),
+        (1, "7", 70, 504, None, None, None, None, None, None, 400, 400, D(11), None, None),
+    ], cols)
+    got = {r["expenditure_item_id"]: (r["schedule_rule"], r["bill_rate"])
+           for r in resolve_rate_schedule(costs, rates).collect()}
+    assert got == {11: ("person", D(250)), 12: ("job", D(120)), 13: ("other", D(75)), 14: ("other", None)}

@@ -43,10 +43,9 @@ def committee_approval(requests: DataFrame, costs: DataFrame, events: DataFrame)
                     .otherwise(F.lit("N")).alias("approval_required"))
 
 
-def _unique(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    """``value`` per key when exactly one row matches; keys with none or several rows are left out."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(value).alias(alias))
-            .filter("_n = 1").drop("_n"))
+def _keyed(df: DataFrame, keys: list[str], value, alias: str) -> DataFrame:
+    """One row per key: how many rows carry it and their (largest) value, so joins on it never fan out."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(value).alias(alias))
 
 
 def resolve_rate_schedule(costs: DataFrame, rates: DataFrame, labor_category: str = "Labor Fees") -> DataFrame:
@@ -56,46 +55,48 @@ def resolve_rate_schedule(costs: DataFrame, rates: DataFrame, labor_category: st
     person's row active on the item date), else the job's
     (``attribute_number2`` of the job's row); other items use the schedule in
     ``attribute_number3``. The value is the schedule row's rate, else
-    markup × raw cost rate. No match or an ambiguous one gives NULL.
+    markup × raw cost rate. No match or an ambiguous one (several rows) gives
+    NULL. Each rate side is first reduced to one row per join key with its
+    row count, so no item is paired with more than one row per lookup.
     """
     r = rates.withColumn("project_id", F.col("project_id").try_cast("bigint"))
     c = costs.select("session_id", "expenditure_item_id", "project_id", "task_id", "incurred_by_person_id",
                      "job_id", "expenditure_item_date", "wip_category").distinct()
     key = ["session_id", "project_id", "task_id"]
-    value = F.coalesce(F.col("rate"), F.col("markup_percentage") * F.col("raw_cost_rate"))
     item = ["session_id", "expenditure_item_id"]
+    value = F.coalesce(F.col("rate"), F.col("markup_percentage") * F.col("raw_cost_rate"))
+    no_person = F.lit(-999).cast("bigint")
 
-    person_rows = c.join(r.select(*key, "incurred_by_person_id", "start_date_active", "end_date_active",
-                                  "attribute_number1"), [*key, "incurred_by_person_id"])
-    attr1 = _unique(person_rows.filter(F.col("expenditure_item_date").between(F.col("start_date_active"),
-                                                                             F.col("end_date_active"))),
-                    item, "attribute_number1", "attr1")
-    job_rows = c.join(r.select(*key, F.col("person_job_id").alias("job_id"), "attribute_number2"), [*key, "job_id"])
-    attr2 = _unique(job_rows, item, "attribute_number2", "attr2")
-    c2 = c.join(attr1, item, "left").join(attr2, item, "left")
+    periods = r.select(*key, "incurred_by_person_id", "start_date_active", "end_date_active", "attribute_number1")
+    active = (c.join(periods, [*key, "incurred_by_person_id"])
+              .filter(F.col("expenditure_item_date").between(F.col("start_date_active"), F.col("end_date_active")))
+              .groupBy(*item).agg(F.count(F.lit(1)).alias("_n1"), F.max("attribute_number1").alias("attr1")))
+    by_job_key = r.drop("job_id").withColumnRenamed("person_job_id", "job_id")
+    jobs = _keyed(by_job_key, [*key, "job_id"], "attribute_number2", "attr2")
+    c2 = (c.join(active, item, "left")
+          .join(jobs.withColumnRenamed("_n", "_n2"), [*key, "job_id"], "left")
+          .withColumn("attr1", F.when(F.col("_n1") == 1, F.col("attr1")))
+          .withColumn("attr2", F.when(F.col("_n2") == 1, F.col("attr2"))))
     labor = F.col("wip_category") == labor_category
-    c2 = c2.withColumn("_rule", F.when(labor & F.col("attr1").isNotNull(), F.lit("person"))
+    c2 = c2.withColumn("schedule_rule", F.when(labor & F.col("attr1").isNotNull(), F.lit("person"))
                        .when(labor & F.col("attr2").isNotNull(), F.lit("job"))
                        .when(~labor, F.lit("other")))
-    sched = r.select(*key, "rate_schedule_id", "incurred_by_person_id", "person_job_id", "attribute_number3",
-                     value.alias("_v"))
-    by_person = c2.filter(F.col("_rule") == "person").join(
-        sched.withColumnRenamed("rate_schedule_id", "attr1"), [*key, "attr1", "incurred_by_person_id"])
-    by_job = c2.filter(F.col("_rule") == "job").join(
-        sched.withColumnRenamed("rate_schedule_id", "attr2").withColumnRenamed("person_job_id", "job_id")
-        .drop("incurred_by_person_id"), [*key, "attr2", "job_id"])
-    no_person = F.lit(-999).cast("bigint")
-    s3 = sched.filter(F.col("rate_schedule_id") == F.col("attribute_number3")).select(
-        *key, F.coalesce(F.col("incurred_by_person_id"), no_person).alias("_pk"), "_v")
-    other = c2.filter(F.col("_rule") == "other").withColumn(
+    by_person = c2.filter(F.col("schedule_rule") == "person").join(
+        _keyed(r.withColumnRenamed("rate_schedule_id", "attr1"), [*key, "attr1", "incurred_by_person_id"],
+               value, "_v"), [*key, "attr1", "incurred_by_person_id"])
+    by_job = c2.filter(F.col("schedule_rule") == "job").join(
+        _keyed(by_job_key.withColumnRenamed("rate_schedule_id", "attr2"), [*key, "attr2", "job_id"], value, "_v"),
+        [*key, "attr2", "job_id"])
+    third = r.filter(F.col("rate_schedule_id") == F.col("attribute_number3")).withColumn(
         "_pk", F.coalesce(F.col("incurred_by_person_id"), no_person))
-    by_other = other.join(s3, [*key, "_pk"])
-    matches = (by_person.select(*item, "_v").unionByName(by_job.select(*item, "_v"))
-               .unionByName(by_other.select(*item, "_v")))
-    resolved = _unique(matches, item, "_v", "bill_rate")
+    by_other = c2.filter(F.col("schedule_rule") == "other").withColumn(
+        "_pk", F.coalesce(F.col("incurred_by_person_id"), no_person)).join(
+        _keyed(third, [*key, "_pk"], value, "_v"), [*key, "_pk"])
+    matches = (by_person.select(*item, "_n", "_v").unionByName(by_job.select(*item, "_n", "_v"))
+               .unionByName(by_other.select(*item, "_n", "_v")))
+    resolved = matches.filter(F.col("_n") == 1).select(*item, F.col("_v").alias("bill_rate"))
     return (c2.join(resolved, item, "left")
-            .select(*item, "wip_category", "_rule", F.col("bill_rate").cast(MONEY).alias("bill_rate"))
-            .withColumnRenamed("_rule", "schedule_rule"))
+            .select(*item, "wip_category", "schedule_rule", F.col("bill_rate").cast(MONEY).alias("bill_rate")))
 
 
 def net_event_deltas(deltas: DataFrame, events: DataFrame) -> DataFrame:
