@@ -198,7 +198,8 @@ FROM t
 """
 
 
-def draft_invoice(spark: SparkSession, data_dir: str, responses: DataFrame | None = None) -> DataFrame:
+def draft_invoice(spark: SparkSession, data_dir: str, responses: DataFrame | None = None,
+                  post_only: bool = False) -> DataFrame:
     """The next outbox of a draft invoice run, given the responses received so far.
 
     Round 1 (no responses): create or update every open event of each invoice
@@ -206,7 +207,8 @@ def draft_invoice(spark: SparkSession, data_dir: str, responses: DataFrame | Non
     invoice generation request, plus attribute patches of newly created
     events. Round 3: once a run's response names its job id, a header update
     and a submit action for each draft invoice the job produced. Requests
-    already answered are not sent again.
+    already answered are not sent again. ``post_only`` stops after posting:
+    round 2 then holds only the attribute patches of created events.
     """
     requests = read_table(spark, data_dir, "invoice_requests")
     event_reqs = O.event_requests(E.scoped_open_events(read_table(spark, data_dir, "billing_events"), requests))
@@ -220,6 +222,8 @@ def draft_invoice(spark: SparkSession, data_dir: str, responses: DataFrame | Non
     runs = C.invoice_run_contracts(clean, read_table(spark, data_dir, "contracts"))
     run_out = O.invoice_run_outbox(runs)
     attrs = RC.event_attribute_requests(event_reqs, responses).select(*O.OUTBOX_COLUMNS)
+    if post_only:
+        return attrs.join(responses.select("request_key"), "request_key", "left_anti")
     run_resp = responses.join(run_out.select("request_key", "session_id"), "request_key", "inner")
     linked = I.link_invoice_runs(run_resp, read_table(spark, data_dir, "invoices")).filter(
         F.col("invoice_id").isNotNull())
