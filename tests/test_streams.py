@@ -78,7 +78,7 @@ def test_stream_quarantine_counts_each_upload_once(spark, request, folder):
     release(later, table_dir)
     final = narratives.stream_narrative_quarantine(spark, data_dir, work)
     assert rows_of(final) == rows_of(JM.upload_narratives(spark, src))
-    q = spark.read.parquet(os.path.join(work, "quarantine"))
+    q = narratives.quarantined(spark, work)
     assert q.count() == q.select("upload_id").distinct().count()
 
 
@@ -106,3 +106,15 @@ def test_catalogue_stream_advances_mark_and_keeps_pairs(spark, odd_dir):
     pairs = L.load_project_tasks(read_table(spark, odd_dir, "report_responses")).filter("project_number is not null")
     want = pairs.groupBy("project_number", "task_number").agg({"received_ts": "min"})
     assert rows_of(final) == rows_of(want)
+
+
+def test_replayed_batch_counts_once(spark):
+    from wipledger.streaming.common import batch_path, read_batches
+    out = tempfile.mkdtemp(prefix="attempts-")
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "k bigint, v string")
+    rows.write.parquet(batch_path(out, 0, "a1"))
+    rows.write.parquet(batch_path(out, 0, "a2"))
+    rows.filter("k = 1").write.parquet(batch_path(out, 1, "a3"))
+    got = sorted((r["batch_id"], r["k"]) for r in read_batches(spark, out).collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]
+    assert read_batches(spark, os.path.join(out, "nothing-yet")) is None

@@ -25,7 +25,10 @@ def stream_approval_decisions(spark: SparkSession, data_dir: str, work: str | No
     state = decision_state(read_stream(spark, data_dir, "approval_decisions"))
     run_to_end(state.writeStream.outputMode("update").foreachBatch(batch_writer(out)),
                os.path.join(work, "checkpoint"))
-    latest = (read_batches(spark, out).groupBy("tasknumber")
+    updates = read_batches(spark, out)
+    if updates is None:
+        return spark.createDataFrame([], "tasknumber string, request_id bigint, approve boolean, decisions bigint")
+    latest = (updates.groupBy("tasknumber")
               .agg(F.max_by(F.struct("_l", "decisions"), "batch_id").alias("_v")))
     return (latest.filter(F.col("_v._l.request_id").isNotNull())
             .select("tasknumber", F.col("_v._l.request_id").alias("request_id"),

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.config import run_dir
 from wipledger.sources import loaders as L
-from wipledger.streaming.common import read_stream, run_to_end
+from wipledger.streaming.common import batch_path, new_attempt, read_batches, read_stream, run_to_end
 
 JOB_NAME = "all_projects"
 LOG_SCHEMA = "job_name string, start_ts timestamp, end_ts timestamp, status string, error string"
@@ -17,9 +16,8 @@ LOG_SCHEMA = "job_name string, start_ts timestamp, end_ts timestamp, status stri
 
 def load_mark(spark: SparkSession, log_dir: str):
     """The latest end time of a successful load, or None before the first one."""
-    try:
-        log = spark.read.parquet(log_dir)
-    except AnalysisException:
+    log = read_batches(spark, log_dir)
+    if log is None:
         return None
     row = log.filter((F.col("job_name") == JOB_NAME) & (F.col("status") == "SUCCESS")).agg(F.max("end_ts")).first()
     return row[0] if row else None
@@ -27,9 +25,8 @@ def load_mark(spark: SparkSession, log_dir: str):
 
 def catalogue(spark: SparkSession, pairs_dir: str) -> DataFrame:
     """One row per (project, task) over all merged batches, with the earliest arrival of the pair."""
-    try:
-        pairs = spark.read.parquet(pairs_dir)
-    except AnalysisException:
+    pairs = read_batches(spark, pairs_dir)
+    if pairs is None:
         return spark.createDataFrame([], "project_number string, task_number string, first_loaded timestamp")
     return pairs.groupBy("project_number", "task_number").agg(F.min("first_loaded").alias("first_loaded"))
 
@@ -55,11 +52,12 @@ def run_catalogue_stream(spark: SparkSession, data_dir: str, work: str | None =
         started = spark.sql("select current_timestamp()").first()[0]
         pairs = (L.load_project_tasks(df).filter(F.col("project_number").isNotNull())
                  .groupBy("project_number", "task_number").agg(F.min("received_ts").alias("first_loaded")))
-        pairs.write.mode("overwrite").parquet(os.path.join(pairs_dir, f"batch_id={batch_id}"))
+        attempt = new_attempt()
+        pairs.write.mode("error").parquet(batch_path(pairs_dir, batch_id, attempt))
         end = df.agg(F.max("received_ts")).first()[0]
         if end is not None:
             spark.createDataFrame([(JOB_NAME, started, end, "SUCCESS", None)], LOG_SCHEMA) \
-                .write.mode("overwrite").parquet(os.path.join(log_dir, f"batch_id={batch_id}"))
+                .write.mode("error").parquet(batch_path(log_dir, batch_id, attempt))
 
     run_to_end(stream.writeStream.foreachBatch(write), os.path.join(work, "checkpoint"))
     return catalogue(spark, pairs_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -23,12 +24,27 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(path)
 
 
+def new_attempt() -> str:
+    """A fresh attempt id for one execution of a micro-batch."""
+    return "a" + uuid.uuid4().hex
+
+
+def batch_path(out: str, batch_id: int, attempt: str) -> str:
+    """Where one attempt of one micro-batch writes: ``out/batch_id=N/attempt=...``."""
+    return os.path.join(out, f"batch_id={batch_id}", f"attempt={attempt}")
+
+
 def batch_writer(out: str, prepare=None):
-    """A foreachBatch function writing each batch under ``out/batch_id=N`` (overwriting only that folder)."""
+    """A foreachBatch function writing each batch attempt to its own new folder.
+
+    Nothing is overwritten: a batch replayed after a failure writes a second
+    attempt next to the first, and :func:`read_batches` keeps one attempt per
+    batch. A failed write leaves only uncommitted temporary files, which
+    readers skip.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
         frame = prepare(df, batch_id) if prepare else df
-        frame.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        frame.write.mode("error").parquet(batch_path(out, batch_id, new_attempt()))
     return write
 
 
@@ -38,11 +54,14 @@ def run_to_end(stream_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def read_batches(spark: SparkSession, out: str, schema_from: DataFrame | None = None) -> DataFrame:
-    """All batches written by :func:`batch_writer`; empty (with ``schema_from``'s columns) if none were."""
+def read_batches(spark: SparkSession, out: str) -> DataFrame | None:
+    """All batches written under ``out``, one attempt per batch (the lowest id); None before the first batch.
+
+    ``batch_id`` is kept as a column. The attempt table has one row per batch.
+    """
     try:
-        return spark.read.parquet(out)
+        df = spark.read.parquet(out)
     except AnalysisException:
-        if schema_from is None:
-            raise
-        return spark.createDataFrame([], schema_from.schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+        return None
+    chosen = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")

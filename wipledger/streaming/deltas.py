@@ -39,4 +39,7 @@ def stream_wip_deltas(spark: SparkSession, data_dir: str, work: str | None = Non
     agg = delta_aggregate(read_stream(spark, data_dir, "costs"))
     run_to_end(agg.writeStream.outputMode("update").foreachBatch(batch_writer(out)),
                os.path.join(work, "checkpoint"))
-    return current_deltas(read_batches(spark, out))
+    updates = read_batches(spark, out)
+    if updates is None:
+        return spark.createDataFrame([], agg.schema).select(*KEY, F.lit(None).cast(MONEY).alias("delta"))
+    return current_deltas(updates)

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.config import run_dir
 from wipledger.sources import loaders as L
 from wipledger.sources import reports as R
-from wipledger.streaming.common import read_stream, run_to_end
+from wipledger.streaming.common import batch_path, new_attempt, read_batches, read_stream, run_to_end
 
 MARK = ["session_id", "received_ts", "response_id"]
 
 
 def _latest_marks(marks_dir: str, spark: SparkSession) -> DataFrame | None:
-    try:
-        m = spark.read.parquet(marks_dir)
-    except AnalysisException:
+    m = read_batches(spark, marks_dir)
+    if m is None:
         return None
     return m.groupBy("session_id").agg(F.max(F.struct("received_ts", "response_id")).alias("_m"))
 
@@ -46,10 +44,9 @@ def stream_cost_reports(spark: SparkSession, data_dir: str, work: str | None = N
                 F.col("_m").isNull() | (F.struct("received_ts", "response_id") > F.col("_m"))).drop("_m")
         best = best.persist()
         rows = L.value_costs(R.explode_rows(best, MARK), ("response_id", "received_ts"))
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(os.path.join(rows_dir, f"batch_id={batch_id}"))
-        best.select(*MARK).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(os.path.join(marks_dir, f"batch_id={batch_id}"))
+        attempt = new_attempt()
+        rows.write.mode("error").parquet(batch_path(rows_dir, batch_id, attempt))
+        best.select(*MARK).write.mode("error").parquet(batch_path(marks_dir, batch_id, attempt))
         best.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(write), os.path.join(work, "checkpoint"))
@@ -62,5 +59,5 @@ def current_costs(spark: SparkSession, rows_dir: str, marks_dir: str) -> DataFra
     if marks is None:
         return spark.createDataFrame([], "session_id bigint, response_id bigint")
     winners = marks.select("session_id", F.col("_m.response_id").alias("response_id"))
-    rows = spark.read.parquet(rows_dir)
+    rows = read_batches(spark, rows_dir)
     return rows.join(winners, ["session_id", "response_id"], "left_semi").drop("batch_id", "received_ts")
