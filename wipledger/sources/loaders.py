@@ -60,8 +60,11 @@ def _mapping(ddl: str, renames: dict[str, str], skip: set[str]) -> list[tuple[st
     return [(name, renames.get(name, name.upper()), typ) for name, typ in ddl_fields(ddl) if name not in skip]
 
 
-def _typed_select(rows: DataFrame, mapping: list[tuple[str, str, str]], extra: dict[str, Column]) -> DataFrame:
-    return rows.select(*[(extra[n] if n in extra else _typed(src, typ)).alias(n) for n, src, typ in mapping])
+def _typed_select(rows: DataFrame, mapping: list[tuple[str, str, str]], extra: dict[str, Column],
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed columns in ``mapping`` order (``extra`` overrides a column's expression), then ``carry`` as is."""
+    return rows.select(*[(extra[n] if n in extra else _typed(src, typ)).alias(n) for n, src, typ in mapping],
+                       *carry)
 
 
 def value_costs(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -128,12 +131,10 @@ def load_rates(responses: DataFrame, user: str, as_of: str) -> DataFrame:
     parsed = R.parse_group(decoded, "G_RATES", sorted({m[1] for m in mapping})).filter("decodable")
     keep = ["session_id", "received_ts", "response_id"]
     rows = parsed.select(*keep, F.posexplode("rows").alias("_pos", "r")).select(*keep, "_pos", "r.*")
-    typed = _typed_select(rows, _mapping(RATES_DDL, {}, set()) + [(c, "", "") for c in ("received_ts", "response_id",
-                                                                                          "_pos")],
+    typed = _typed_select(rows, _mapping(RATES_DDL, {}, set()),
                           {"session_id": F.col("session_id"), "user_email": F.lit(user),
-                           "created_date": F.lit(as_of).cast("timestamp_ntz"),
-                           "received_ts": F.col("received_ts"), "response_id": F.col("response_id"),
-                           "_pos": F.col("_pos")})
+                           "created_date": F.lit(as_of).cast("timestamp_ntz")},
+                          carry=("received_ts", "response_id", "_pos"))
     latest = (typed.groupBy("session_id", "expenditure_item_id")
               .agg(F.max(F.struct("received_ts", "response_id")).alias("_w")))
     chosen = (typed.join(latest, ["session_id", "expenditure_item_id"])
