@@ -118,3 +118,17 @@ def test_replayed_batch_counts_once(spark):
     got = sorted((r["batch_id"], r["k"]) for r in read_batches(spark, out).collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
     assert read_batches(spark, os.path.join(out, "nothing-yet")) is None
+
+
+def test_compacted_cost_stream_keeps_its_result(spark, odd_dir):
+    data_dir, later, table_dir = staged(odd_dir, "report_responses")
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    cols = ["session_id", "expenditure_item_id", "quantity", "project_bill_rate_amt", "response_id"]
+    before = rows_of(reports.stream_cost_reports(spark, data_dir, work).select(*cols))
+    assert reports.compact_cost_stream(spark, work) is not None
+    assert rows_of(reports.current_costs(spark, work).select(*cols)) == before
+    release(later, table_dir)
+    final = reports.stream_cost_reports(spark, data_dir, work).select(*cols)
+    assert rows_of(final) == rows_of(JR.load_cost_report(spark, odd_dir).join(
+        reports.current_costs(spark, work).select("session_id", "response_id").distinct(),
+        "session_id").select(*cols))

@@ -14,11 +14,30 @@ from wipledger.streaming.common import batch_path, new_attempt, read_batches, re
 MARK = ["session_id", "received_ts", "response_id"]
 
 
-def _latest_marks(marks_dir: str, spark: SparkSession) -> DataFrame | None:
-    m = read_batches(spark, marks_dir)
-    if m is None:
+def _dirs(work: str) -> dict[str, str]:
+    return {k: os.path.join(work, k) for k in ("rows", "marks", "base_rows", "base_marks")}
+
+
+def stream_state(spark: SparkSession, work: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """(marks, rows) of a cost stream: the latest compacted base plus every batch written after it."""
+    d = _dirs(work)
+    marks, rows = read_batches(spark, d["marks"]), read_batches(spark, d["rows"])
+    base_marks = read_batches(spark, d["base_marks"])
+    if base_marks is None:
+        return marks, rows
+    version = base_marks.agg(F.max("batch_id")).first()[0]
+    base_rows = read_batches(spark, d["base_rows"]).filter(F.col("batch_id") == version)
+    marks_now = base_marks.filter(F.col("batch_id") == version)
+    if marks is not None:
+        marks_now = marks_now.unionByName(marks.filter(F.col("batch_id") > version))
+    rows_now = base_rows if rows is None else base_rows.unionByName(rows.filter(F.col("batch_id") > version))
+    return marks_now, rows_now
+
+
+def _latest_marks(marks: DataFrame | None) -> DataFrame | None:
+    if marks is None:
         return None
-    return m.groupBy("session_id").agg(F.max(F.struct("received_ts", "response_id")).alias("_m"))
+    return marks.groupBy("session_id").agg(F.max(F.struct("received_ts", "response_id")).alias("_m"))
 
 
 def stream_cost_reports(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -32,32 +51,58 @@ def stream_cost_reports(spark: SparkSession, data_dir: str, work: str | None = N
     mark. Re-delivered responses repeat the same key and change nothing.
     """
     work = work or run_dir(spark, "stream_cost_reports")
-    rows_dir, marks_dir = os.path.join(work, "rows"), os.path.join(work, "marks")
+    d = _dirs(work)
     stream = read_stream(spark, data_dir, "report_responses").filter(F.col("report") == "project_costs")
 
     def write(df: DataFrame, batch_id: int) -> None:
         decoded = R.parse_group(R.decode_reports(df), "G_PROJECT_COST", L.COST_FIELDS)
         best = R.latest_per_session(decoded, [*MARK, "rows"])
-        current = _latest_marks(marks_dir, spark)
+        current = _latest_marks(stream_state(spark, work)[0])
         if current is not None:
             best = best.join(current, "session_id", "left").filter(
                 F.col("_m").isNull() | (F.struct("received_ts", "response_id") > F.col("_m"))).drop("_m")
         best = best.persist()
         rows = L.value_costs(R.explode_rows(best, MARK), ("response_id", "received_ts"))
         attempt = new_attempt()
-        rows.write.mode("error").parquet(batch_path(rows_dir, batch_id, attempt))
-        best.select(*MARK).write.mode("error").parquet(batch_path(marks_dir, batch_id, attempt))
+        rows.write.mode("error").parquet(batch_path(d["rows"], batch_id, attempt))
+        best.select(*MARK).write.mode("error").parquet(batch_path(d["marks"], batch_id, attempt))
         best.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(write), os.path.join(work, "checkpoint"))
-    return current_costs(spark, rows_dir, marks_dir)
+    return current_costs(spark, work)
 
 
-def current_costs(spark: SparkSession, rows_dir: str, marks_dir: str) -> DataFrame:
+def current_costs(spark: SparkSession, work: str) -> DataFrame:
     """The streamed working set: rows of each session's latest mark."""
-    marks = _latest_marks(marks_dir, spark)
-    if marks is None:
+    marks, rows = stream_state(spark, work)
+    latest = _latest_marks(marks)
+    if latest is None:
         return spark.createDataFrame([], "session_id bigint, response_id bigint")
-    winners = marks.select("session_id", F.col("_m.response_id").alias("response_id"))
-    rows = read_batches(spark, rows_dir)
+    winners = latest.select("session_id", F.col("_m.response_id").alias("response_id"))
     return rows.join(winners, ["session_id", "response_id"], "left_semi").drop("batch_id", "received_ts")
+
+
+def compact_cost_stream(spark: SparkSession, work: str) -> int | None:
+    """Fold everything written so far into a new base: the current rows and each session's latest mark.
+
+    Later reads combine that base with only the batches after it, so the
+    cost of reading the working set stops growing with the stream's history.
+    The base is written under the latest batch id, rows before marks; a base
+    whose marks are missing (an interrupted compaction) is never used. Files
+    are only added, never removed. Returns the base's batch id.
+    """
+    d = _dirs(work)
+    marks, rows = stream_state(spark, work)
+    if marks is None:
+        return None
+    version = marks.agg(F.max("batch_id")).first()[0]
+    marks, rows = marks.filter(F.col("batch_id") <= version), rows.filter(F.col("batch_id") <= version)
+    latest = _latest_marks(marks)
+    winners = latest.select("session_id", F.col("_m.response_id").alias("response_id"))
+    current = rows.join(winners, ["session_id", "response_id"], "left_semi").drop("batch_id")
+    attempt = new_attempt()
+    current.write.mode("error").parquet(batch_path(d["base_rows"], version, attempt))
+    latest.select("session_id", F.col("_m.received_ts").alias("received_ts"),
+                  F.col("_m.response_id").alias("response_id")) \
+        .write.mode("error").parquet(batch_path(d["base_marks"], version, attempt))
+    return version
