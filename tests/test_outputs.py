@@ -36,3 +36,14 @@ def test_side_outputs(spark, small_dir):
     assert new.filter(F.col("fusion_flag") == "N").count() >= events.count()
     subs = invoicing.submit_invoices(spark, small_dir, d("submit"))
     assert written(spark, d("submit"), "outbox").select("request_key").distinct().count() == subs.count()
+
+
+def test_bulk_requests_cover_each_task_once(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="bulk-")
+    from wipledger.plans import approvals
+    groups = approvals.mass_approve_invoices(spark, small_dir, out, max_tasks=3)
+    box = written(spark, out, "outbox")
+    sent = box.select(F.explode(F.split(F.get_json_object("body", "$.TaskNumbers"), ",")).alias("t"))
+    assert sent.count() == sent.distinct().count() == groups.agg(F.sum("task_count")).first()[0]
+    sizes = box.select(F.size(F.split(F.get_json_object("body", "$.TaskNumbers"), ",")).alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] <= 12

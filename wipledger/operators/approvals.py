@@ -76,10 +76,10 @@ def bulk_decision_requests(decisions: DataFrame, max_tasks: int = 500) -> DataFr
     g = cur.select(F.when(F.col("approve"), F.lit("APPROVE")).otherwise(F.lit("REJECT")).alias("action"),
                    F.when(~F.col("approve"), strip_space("justification")).alias("justification"), "tasknumber")
     keys = ["action", "justification"]
-    sizes = g.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(max_tasks)).alias("_chunks"))
-    chunked = g.join(sizes, [g[k].eqNullSafe(sizes[k]) for k in keys]).select(
-        *[g[k] for k in keys], "tasknumber",
-        F.pmod(F.xxhash64("tasknumber"), F.col("_chunks")).alias("chunk"))
+    sizes = (g.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(max_tasks)).alias("_chunks"))
+             .select(*[F.col(k).alias(f"_{k}") for k in keys], "_chunks"))
+    chunked = g.join(sizes, [g[k].eqNullSafe(sizes[f"_{k}"]) for k in keys]).select(
+        *keys, "tasknumber", F.pmod(F.xxhash64("tasknumber"), F.col("_chunks")).alias("chunk"))
     return (chunked.groupBy(*keys, "chunk")
             .agg(F.count(F.lit(1)).alias("task_count"),
                  F.array_join(F.array_sort(F.collect_list("tasknumber")), ",").alias("task_numbers")))

@@ -205,3 +205,11 @@ def cost_action_outbox(plans: DataFrame, kind: str) -> DataFrame:
                                                                                    "task_number")]],
                      "POST", F.concat(F.lit("projectCosts/"), F.col("expenditure_item_id").cast("string"),
                                       F.lit("/action/adjustProjectCosts")), F.to_json(F.struct(*fields)))
+
+
+def bulk_decision_outbox(requests: DataFrame) -> DataFrame:
+    """One bulk approve or reject call per chunk of :func:`wipledger.operators.approvals.bulk_decision_requests`."""
+    body = F.to_json(F.struct(F.col("action").alias("Action"), F.col("task_numbers").alias("TaskNumbers"),
+                              blank("justification").alias("Comments")))
+    rows = requests.withColumn("session_id", F.lit(None).cast("bigint"))
+    return to_outbox(rows, "bulk_decision", ["action", "justification", "chunk"], "PUT", F.lit("tasks"), body)

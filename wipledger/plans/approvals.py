@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wipledger.functions.text import EDGE_WHITESPACE
 from wipledger.operators import approvals as A
+from wipledger.operators.outbox import bulk_decision_outbox
+from wipledger.sources.sinks import write_snapshot
 from wipledger.sources.tables import read_table
 
 
-def mass_approve_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk approve and bulk reject groups of approval tasks."""
-    return A.bulk_decision_groups(read_table(spark, data_dir, "approval_decisions")).select(
-        "action", "justification", "task_count", "task_numbers")
+def mass_approve_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          max_tasks: int = 500) -> DataFrame:
+    """Bulk approve and bulk reject groups of approval tasks.
+
+    With ``out_dir``, the requests to send are written there as an outbox,
+    each carrying at most about ``max_tasks`` tasks.
+    """
+    decisions = read_table(spark, data_dir, "approval_decisions")
+    if out_dir:
+        write_snapshot(bulk_decision_outbox(A.bulk_decision_requests(decisions, max_tasks)), out_dir, "outbox")
+    return A.bulk_decision_groups(decisions).select("action", "justification", "task_count", "task_numbers")
 
 
 MASS_APPROVE_INVOICES_SQL = f"""
