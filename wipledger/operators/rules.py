@@ -1,4 +1,4 @@
-"""Dormant billing rules kept for completeness: rate schedules, committee approval and event netting."""
+"""Optional billing rules outside the default flow: rate schedules, committee approval and event netting."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs for the dormant billing rules."""
+"""Jobs for the optional billing rules."""
 
 from __future__ import annotations
 
