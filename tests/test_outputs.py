@@ -47,3 +47,16 @@ def test_bulk_requests_cover_each_task_once(spark, small_dir):
     assert sent.count() == sent.distinct().count() == groups.agg(F.sum("task_count")).first()[0]
     sizes = box.select(F.size(F.split(F.get_json_object("body", "$.TaskNumbers"), ",")).alias("n"))
     assert sizes.agg(F.max("n")).first()[0] <= 12
+
+
+def test_loader_replaces_only_reported_sessions(spark, small_dir):
+    from wipledger.plans.reports import load_invoice_headers, sessions_with_report
+    out = tempfile.mkdtemp(prefix="replace-")
+    current = spark.read.parquet(os.path.join(small_dir, "invoices.parquet"))
+    fresh = load_invoice_headers(spark, small_dir, small_dir, out)
+    merged = written(spark, out, "invoices")
+    reported = sessions_with_report(spark.read.parquet(os.path.join(small_dir, "report_responses.parquet")),
+                                    "invoice_headers", "G_INVOICE_HEADERS")
+    kept = current.join(reported, "session_id", "left_anti")
+    assert merged.join(reported, "session_id", "left_anti").exceptAll(kept).count() == 0
+    assert merged.join(reported, "session_id", "left_semi").count() == fresh.count()

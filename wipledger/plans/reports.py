@@ -8,7 +8,7 @@ from wipledger.config import checkpoint
 from wipledger.operators.categories import wip_category_rows
 from wipledger.sources import loaders as L
 from wipledger.sources import reports as R
-from wipledger.sources.sinks import write_snapshot
+from wipledger.sources.sinks import replace_sessions, write_snapshot
 from wipledger.streaming.catalogue import run_catalogue_stream
 from wipledger.sources.tables import read_table
 from wipledger.schema import SUCCESS_STATUSES
@@ -67,24 +67,56 @@ def load_rate_report(spark: SparkSession, data_dir: str, user: str = RATES_LOADE
         "standard_rate", "agreement_rate", "user_email", "created_date")
 
 
-def load_invoice_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's draft invoice lines from its latest invoice header report."""
-    return L.load_invoices(_responses(spark, data_dir))
+def sessions_with_report(responses: DataFrame, report: str, group: str) -> DataFrame:
+    """Sessions that have a decodable response of a report kind (even one without rows)."""
+    parsed = R.parse_group(R.decode_reports(R.responses_of(responses, report)), group, [])
+    return parsed.filter("decodable").select("session_id").distinct()
 
 
-def load_invoice_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's past invoices for its contract."""
-    return L.load_invoice_history(_responses(spark, data_dir))
+def _replace_into(spark: SparkSession, fresh: DataFrame, responses: DataFrame, report: str, group: str,
+                  name: str, current_dir: str | None, out_dir: str | None) -> DataFrame:
+    """Write ``current_dir``'s table with the reported sessions replaced by ``fresh`` rows to ``out_dir``."""
+    if out_dir and current_dir:
+        current = read_table(spark, current_dir, name)
+        write_snapshot(replace_sessions(current, fresh, sessions_with_report(responses, report, group)),
+                       out_dir, name)
+    return fresh
 
 
-def load_matter_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's matter credit balances per credit type."""
-    return L.load_matter_credits(_responses(spark, data_dir))
+def load_invoice_headers(spark: SparkSession, data_dir: str, current_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Each session's draft invoice lines from its latest invoice header report.
 
+    Given the folder of the current ``invoices`` table and ``out_dir``, writes that table with only the
+    sessions that have a decodable report replaced.
+    """
+    responses = _responses(spark, data_dir)
+    return _replace_into(spark, L.load_invoices(responses), responses, "invoice_headers", "G_INVOICE_HEADERS",
+                         "invoices", current_dir, out_dir)
+
+
+def load_invoice_history(spark: SparkSession, data_dir: str, current_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Each session's past invoices for its contract; optionally merged into a current table as above."""
+    responses = _responses(spark, data_dir)
+    return _replace_into(spark, L.load_invoice_history(responses), responses, "invoice_history",
+                         "G_INVOICE_HISTORY", "invoice_history", current_dir, out_dir)
 
-def load_interprojects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's four work-in-progress totals per related project."""
-    return L.load_interprojects(_responses(spark, data_dir))
+
+def load_matter_credits(spark: SparkSession, data_dir: str, current_dir: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Each session's matter credit balances per credit type; optionally merged into a current table."""
+    responses = _responses(spark, data_dir)
+    return _replace_into(spark, L.load_matter_credits(responses), responses, "matter_credits",
+                         "G_MATTER_CREDITS", "matter_credits", current_dir, out_dir)
+
+
+def load_interprojects(spark: SparkSession, data_dir: str, current_dir: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Each session's four work-in-progress totals per related project; optionally merged into a current table."""
+    responses = _responses(spark, data_dir)
+    return _replace_into(spark, L.load_interprojects(responses), responses, "interprojects", "G_INTERPROJECT",
+                         "interprojects", current_dir, out_dir)
 
 
 def load_expenditure_types(spark: SparkSession, data_dir: str) -> DataFrame:
