@@ -60,3 +60,18 @@ def test_loader_replaces_only_reported_sessions(spark, small_dir):
     kept = current.join(reported, "session_id", "left_anti")
     assert merged.join(reported, "session_id", "left_anti").exceptAll(kept).count() == 0
     assert merged.join(reported, "session_id", "left_semi").count() == fresh.count()
+
+
+def test_approval_queue_kept_without_a_new_report(spark, small_dir):
+    from wipledger.plans.reports import fetch_approval_queue
+    base = tempfile.mkdtemp(prefix="queue-")
+    old = fetch_approval_queue(spark, small_dir).withColumn("title", F.lit("earlier queue"))
+    old.write.parquet(os.path.join(base, "approval_queue.parquet"))
+    without = os.path.join(base, "no-reports")
+    spark.read.parquet(os.path.join(small_dir, "report_responses.parquet")).filter("report <> 'inv_approval'") \
+        .write.parquet(os.path.join(without, "report_responses.parquet"))
+    kept, replaced = os.path.join(base, "kept"), os.path.join(base, "replaced")
+    fetch_approval_queue(spark, without, base, kept)
+    fetch_approval_queue(spark, small_dir, base, replaced)
+    assert written(spark, kept, "approval_queue").filter(F.col("title") == "earlier queue").count() == old.count()
+    assert written(spark, replaced, "approval_queue").filter(F.col("title") == "earlier queue").count() == 0

@@ -134,9 +134,18 @@ def load_user_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_user_roles(_responses(spark, data_dir))
 
 
-def fetch_approval_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice approval queue from the latest successful approval report."""
-    return L.load_approval_queue(_responses(spark, data_dir))
+def fetch_approval_queue(spark: SparkSession, data_dir: str, current_dir: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """The invoice approval queue from the latest successful approval report.
+
+    Given the folder of the current ``approval_queue`` table and ``out_dir``, writes the queue to keep:
+    the new one when a decodable approval report exists, else the current one unchanged.
+    """
+    responses = _responses(spark, data_dir)
+    if out_dir and current_dir:
+        current = read_table(spark, current_dir, "approval_queue")
+        write_snapshot(L.replace_approval_queue(current, responses), out_dir, "approval_queue")
+    return L.load_approval_queue(responses)
 
 
 def load_all_matters(spark: SparkSession, data_dir: str) -> DataFrame:
