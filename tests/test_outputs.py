@@ -75,3 +75,15 @@ def test_approval_queue_kept_without_a_new_report(spark, small_dir):
     fetch_approval_queue(spark, small_dir, base, replaced)
     assert written(spark, kept, "approval_queue").filter(F.col("title") == "earlier queue").count() == old.count()
     assert written(spark, replaced, "approval_queue").filter(F.col("title") == "earlier queue").count() == 0
+
+
+def test_rejected_list_matches_unchanged_requests(spark, odd_dir):
+    from wipledger.operators import pricing as P
+    out = tempfile.mkdtemp(prefix="rejects-")
+    billing.reprice_selected_costs(spark, odd_dir, out)
+    rejected = {r["request_id"] for r in written(spark, out, "rejected_requests").collect()}
+    costs = spark.read.parquet(os.path.join(odd_dir, "costs.parquet"))
+    requests = spark.read.parquet(os.path.join(odd_dir, "adjustment_requests.parquet"))
+    applied = {r["request_id"] for r in P.reprice(costs, requests).filter("request_id is not null")
+               .select("request_id").distinct().collect()}
+    assert rejected and applied and not rejected & applied

@@ -198,14 +198,15 @@ def legacy_reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
     }).drop("kind", "adj_pct", "adj_amt", "_sel", "selection_amt")
 
 
-def validate_requests(costs: DataFrame, requests: DataFrame) -> DataFrame:
+def validate_requests(costs: DataFrame, requests: DataFrame, selection_checks: bool = True) -> DataFrame:
     """The first reason each repricing request would be rejected, or 'ok'.
 
     In order: 'no selection', 'unknown item' (a selected id matches no row),
     'conflict' (an item also named by another request of the session), 'zero
     quantity' (percent or amount request matching a zero or NULL quantity),
     'zero selection amount' (amount request whose sel_amt, or the matched
-    agreed total when NULL, is zero or NULL).
+    agreed total when NULL, is zero or NULL). ``selection_checks=False`` skips
+    the first two, giving exactly the reasons :func:`reprice` rejects on.
     """
     toks = selection_tokens()
     reqs = _requests(requests, repricing_kind).withColumn(
@@ -221,8 +222,9 @@ def validate_requests(costs: DataFrame, requests: DataFrame) -> DataFrame:
     conflicts = conflicting_requests(tokens).withColumn("conflict", F.lit(True))
     v = reqs.join(per_req, "request_id", "left").join(conflicts, "request_id", "left")
     k = F.col("kind")
-    status = (F.when(F.col("selected_items") == 0, "no selection")
-              .when(F.coalesce(F.col("matched_items"), F.lit(0)) < F.col("selected_items"), "unknown item")
+    status = (F.when(F.lit(selection_checks) & (F.col("selected_items") == 0), "no selection")
+              .when(F.lit(selection_checks)
+                    & (F.coalesce(F.col("matched_items"), F.lit(0)) < F.col("selected_items")), "unknown item")
               .when(F.col("conflict"), "conflict")
               .when(k.isin("percent", "amount") & (F.col("zero_qty_rows") > 0), "zero quantity")
               .when((k == "amount") & F.coalesce(_effective_sel_amt() == 0, F.lit(True)), "zero selection amount")

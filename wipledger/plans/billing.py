@@ -95,8 +95,7 @@ def reprice_selected_costs(spark: SparkSession, data_dir: str, out_dir: str | No
     repriced = P.reprice(costs if out_dir else costs.select(*REPRICE_COLUMNS), requests)
     if out_dir:
         write_snapshot(repriced.drop("request_id"), out_dir, "costs")
-        rejected = P.validate_requests(costs, requests).filter(
-            F.col("status").isin("conflict", "zero quantity", "zero selection amount"))
+        rejected = P.validate_requests(costs, requests, selection_checks=False).filter(F.col("status") != "ok")
         write_snapshot(rejected, out_dir, "rejected_requests")
     return repriced.select(*REPRICE_COLUMNS)
 
