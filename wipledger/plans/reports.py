@@ -11,7 +11,6 @@ from wipledger.sources import reports as R
 from wipledger.sources.sinks import replace_sessions, write_snapshot
 from wipledger.streaming.catalogue import run_catalogue_stream
 from wipledger.sources.tables import read_table
-from wipledger.schema import SUCCESS_STATUSES
 
 RATES_LOADER = "rates.loader@firm.example"
 RATES_AS_OF = "2026-01-01 00:00:00"

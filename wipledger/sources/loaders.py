@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from wipledger.functions.money import money
 from wipledger.schema import (CENTS, CONTRACTS_DDL, COSTS_DDL, EVENTS_DDL, MONEY, RATES_DDL, ddl_fields)
 from wipledger.sources import reports as R
 
