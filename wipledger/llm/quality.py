@@ -84,7 +84,7 @@ def log_ratios(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     one number for each of the fixed number of buckets, whatever the size of the corpus.
     """
     trusted = (labels.where((F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0))
-               .select(F.col(key).alias("_trusted")).distinct())
+               .select(F.col(key).alias("_trusted")).distinct().hint("merge"))
     marked = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
               .join(trusted, F.col("_key") == F.col("_trusted"), "left"))
     # explode() would add a filter that computes the grams a second time.
