@@ -36,7 +36,7 @@ def remove_known_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
                                              names=[key, "n_words", "n_removed", "kept"])
 
     marked = with_repeats(docs.select(key, text), key, text, windows, first_stays=True)
-    return marked.select(key, text, "_repeats").mapInArrow(
+    return marked.mapInArrow(
         remove, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_words long, n_removed long, kept string")
 
 

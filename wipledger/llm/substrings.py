@@ -38,7 +38,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
                                              names=[key, "n_bytes", "n_removed", "n_spans", "kept"])
 
     marked = with_repeats(docs.select(key, text), key, text, windows, first_stays=False)
-    return marked.select(key, text, "_repeats").mapInArrow(
+    return marked.mapInArrow(
         remove, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -118,10 +118,26 @@ def in_pieces(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[
                 start, size = i + 1, 0
 
 
+def _with_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, those whose key another row shares, and those that repeat themselves."""
+    held, before = None, None  # the last row so far, and the key of the row before it
+    for b in batches:
+        if not b.num_rows:
+            continue
+        rows = pa.Table.from_batches([b] if held is None else [held, b]).combine_chunks().to_batches()[0]
+        key = rows.column("key").to_numpy()
+        same = np.concatenate([[before is not None and before == key[0]], key[1:] == key[:-1], [False]])
+        keep = same[:-1] | same[1:] | rows.column("again").to_numpy(zero_copy_only=False)
+        yield rows.slice(0, len(key) - 1).filter(pa.array(keep[:-1]))
+        held, before = rows.slice(len(key) - 1), key[-2] if len(key) > 1 else before
+    if held is not None and (held.column("again")[0].as_py() or before == held.column("key")[0].as_py()):
+        yield held
+
+
 def repeated_windows(docs: DataFrame, windows: Windows, first_stays: bool) -> DataFrame:
     """Rows (id, start, n): n windows of a text, from the symbol ``start`` on, that also occur elsewhere.
 
-    ``docs`` has the columns id (a hash of key and text), rank and text. With ``first_stays``, a window counts only if it
+    ``docs`` has the columns id (a hash of key and text), rank, key and text. With ``first_stays``, a window counts only if it
     occurs in a text of lower rank; else any other occurrence counts, also one in the same text.
     """
     found = "id long, rank long, start int, n int, key long, pack long, again boolean"
@@ -135,7 +151,8 @@ def repeated_windows(docs: DataFrame, windows: Windows, first_stays: bool) -> Da
                 names=["id", "rank", "start", "n", "key", "pack", "again"])
 
     who = F.col("rank") if first_stays else F.xxhash64("id", "start")
-    packs = stored(docs.mapInArrow(pack, found), f"{windows.unit}-packs").withColumn("who", who)
+    rows = docs.select("id", "rank", "text").mapInArrow(pack, found).withColumn("who", who).drop("rank")
+    packs = stored(rows.repartition("key").sortWithinPartitions("key").mapInArrow(_with_company, rows.schema), f"{windows.unit}-packs")
     distinct = packs.groupBy("key", "pack").agg(F.min("who").alias("first"), F.count("*").alias("copies"))
     keys = distinct.groupBy("key").agg(F.count("*").alias("strings"))
     judged = packs.join(distinct.join(keys, "key"), ["key", "pack"])
@@ -151,15 +168,16 @@ def repeated_windows(docs: DataFrame, windows: Windows, first_stays: bool) -> Da
 
 def _with_strings(docs: DataFrame, rest: DataFrame) -> DataFrame:
     lists = rest.groupBy("id").agg(F.collect_list(F.struct("start", "n", "key", "who")).alias("strings"))
-    return docs.join(lists, "id").select("id", "text", "strings")
+    # The same columns as in with_repeats, so that the texts move only once for both.
+    return docs.select("id", "key", "text").join(lists, "id")
 
 
 def _in_buckets(docs: DataFrame, rest: DataFrame, windows: Windows, first_stays: bool) -> DataFrame:
     """Send each packed string to the bucket of its minimiser and sort the windows there."""
     def cut(batches):
-        for b, texts in in_pieces(batches, 1):
+        for b, texts in in_pieces(batches, 2):
             rows = []
-            for i, strings in enumerate(b.column(2).to_pylist()):
+            for i, strings in enumerate(b.column(3).to_pylist()):
                 _, _, places = windows.read([texts[i]])
                 for s in strings:
                     end = s["start"] + s["n"] + windows.size - 1
@@ -218,10 +236,10 @@ def _in_buckets(docs: DataFrame, rest: DataFrame, windows: Windows, first_stays:
 def _one_by_one(docs: DataFrame, rest: DataFrame, windows: Windows, first_stays: bool) -> DataFrame:
     """Resolve single windows by their hashes, with sums formed before rows move."""
     def single(batches):
-        for b, texts in in_pieces(batches, 1):
+        for b, texts in in_pieces(batches, 2):
             symbols, begins, _ = windows.read(texts)
             hashes = Hashes(symbols)
-            for i, strings in enumerate(b.column(2).to_pylist()):
+            for i, strings in enumerate(b.column(3).to_pylist()):
                 n = np.array([s["n"] for s in strings])
                 take = lambda c: np.repeat(np.array([s[c] for s in strings], dtype=np.int64), n)
                 start = take("start") + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -238,12 +256,12 @@ def _one_by_one(docs: DataFrame, rest: DataFrame, windows: Windows, first_stays:
 
 
 def with_repeats(docs: DataFrame, key: str, text: str, windows: Windows, first_stays: bool) -> DataFrame:
-    """Add ``_repeats``, the list of (start, n) of a text's repeated windows, NULL if it has none."""
+    """Rows (key, text, _repeats), the latter being the (start, n) of a text's repeated windows, NULL if it has none."""
     identity: Column = F.xxhash64(F.col(key), F.col(text), F.col(text).isNull())
     rank = F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1))
-    bare = docs.select(identity.alias("id"), rank.alias("rank"), F.col(text).alias("text"))
+    bare = docs.select(identity.alias("id"), rank.alias("rank"), F.col(key).alias("key"), F.col(text).alias("text"))
     spans = repeated_windows(bare, windows, first_stays).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("_repeats"))
-    return docs.withColumn("_id", identity).join(spans, F.col("_id") == spans["id"], "left").drop("_id", "id")
+    return bare.select("id", "key", "text").join(spans, "id", "left").select("key", "text", "_repeats")
 
 
 def covered(spans: list[dict] | None, size: int, n: int) -> np.ndarray:
