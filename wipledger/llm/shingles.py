@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wipledger.llm.windows import Hashes, in_pieces, mixed, read_words
@@ -18,13 +18,25 @@ from wipledger.llm.words import documents, stored
 
 SHINGLE = 5
 PERCENT = 75
-# Similar sets share at least this many shingles of their prefixes.
-SHARED = 3
 # The index knows which shingles are frequent, up to this many of them; the order only decides how fast the join is.
 FREQUENT = 1 << 18
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
+def shared_least(n):
+    """How many shingles of their prefixes similar sets share at least, if the smaller one has ``n``.
+
+    The prefixes are longer by as many. A tenth of the set tells similar documents from those with a common passage.
+    """
+    enough, tenth = -(-PERCENT * n // 100), 3 + n // 10
+    return np.minimum(enough, tenth) if isinstance(n, np.ndarray) else min(enough, tenth)
+
+
+def _shares_enough(lists: str, n: Column) -> Column:
+    """The same test in SQL."""
+    return F.col(lists) >= F.least(F.ceil(n * PERCENT / 100), 3 + F.floor(n / 10))
+
+
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For all texts, the sorted pairs of text and shingle hash; a text of fewer than five words is one shingle."""
     symbols, begins, _ = read_words([t.translate(LOWER) for t in texts])
@@ -78,7 +90,7 @@ def _index(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFram
                 often = np.where(known[at] == code, counts[at], 0)
             order = np.lexsort((code, often, text))
             place = np.arange(len(code)) - np.repeat(np.cumsum(n) - n, n)
-            prefix = (place < (n - -(-PERCENT * n // 100) + SHARED)[text])
+            prefix = (place < (n - -(-PERCENT * n // 100) + shared_least(n))[text])
             text, code = text[prefix], code[order][prefix]
             yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(node[text]), pa.array(n[text], pa.int32())],
                                              names=["code", "node", "n"])
@@ -177,7 +189,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     # The sets that share enough prefix shingles with any other set, as sorted hashes.
     shared = index.groupBy("node").agg(F.count("*").alias("lists"), F.min("n").alias("n")).where(
-        F.col("lists") >= F.when(F.col("n") > SHARED, SHARED).otherwise(1))
+        _shares_enough("lists", F.floor(F.col("n") * PERCENT / 100)))
     owners = members.groupBy("node").agg(F.min("key").alias("owner")).join(shared, "node").select("node", "owner")
 
     def hashed(batches):
@@ -194,7 +206,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     # First compare each set with the leaders that it shares several lists with.
     led = (index.where("leader != node").groupBy(F.col("leader").alias("a"), F.col("node").alias("b"))
-           .agg(F.count("*").alias("lists"), F.min("n").alias("n")).where((F.col("lists") >= SHARED) | (F.col("n") <= SHARED)))
+           .agg(F.count("*").alias("lists"), F.min("n").alias("n")).where(_shares_enough("lists", F.col("n") / 2)))
     links = stored(_links(led, sets), "leader-links")
     groups = components(links)
 
@@ -203,11 +215,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
                      .withColumn("group", F.coalesce("group", "node")), "grouped-index")
     radius = (_distances(groups.where("group != node").select(F.col("group").alias("a"), F.col("node").alias("b")), sets)
               .groupBy(F.col("a").alias("group")).agg(F.max(1 - F.col("both") / F.col("either")).alias("radius")))
-    lists = grouped.groupBy("code", "group").agg(F.min("n").alias("n"))
-    pairs = (lists.alias("x").join(lists.alias("y"), F.col("x.code") == F.col("y.code")).where("x.group < y.group")
+    lists = grouped.groupBy("code", "group").agg(F.min("n").alias("n"), F.max("n").alias("most"))
+    alike = f"x.group < y.group and 100 * x.most >= {PERCENT} * y.n and 100 * y.most >= {PERCENT} * x.n"
+    pairs = (lists.alias("x").join(lists.alias("y"), F.col("x.code") == F.col("y.code")).where(alike)
              .groupBy(F.col("x.group").alias("a"), F.col("y.group").alias("b"))
              .agg(F.count("*").alias("lists"), F.min(F.least("x.n", "y.n")).alias("n"))
-             .where((F.col("lists") >= SHARED) | (F.col("n") <= SHARED)))
+             .where(_shares_enough("lists", F.col("n"))))
     apart = 1 - F.col("both") / F.col("either")
     close = stored(_distances(pairs, sets)
                    .join(radius.select(F.col("group").alias("a"), F.col("radius").alias("ra")), "a", "left")
