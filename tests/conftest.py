@@ -1,11 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB connection over them."""
+"""Shared fixtures: one local Spark session, and the test-data folders."""
 
 from __future__ import annotations
 
 import os
 import sys
 import tempfile
-from decimal import Decimal
 
 import pytest
 
@@ -13,9 +12,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from wipledger.config import build_session
 
-TABLES = ["costs", "contracts", "billing_events", "rates", "splits", "adjustment_requests", "hours_requests",
-          "invoice_requests", "invoices", "approval_decisions", "narrative_uploads", "report_responses"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -41,34 +37,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def norm(v):
-    """Comparable form of a value: decimals and floats to 5 places, dates and times as text."""
-    if v is None:
-        return None
-    if isinstance(v, (Decimal, float)):
-        return round(float(v), 5)
-    if hasattr(v, "isoformat"):
-        return str(v)[:19]
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=_key)
-
-
-def _key(r):
-    return tuple((x is None, str(x)) for x in r)
-
-
-def sorted_rows(rows) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=_key)

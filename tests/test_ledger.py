@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of, sorted_rows
+from comparing import duck, rows_of, sorted_rows
 from wipledger.plans import ledger as J
 from wipledger.plans.selection_sql import SELECTION_TOKENS_SQL
 

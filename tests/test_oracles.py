@@ -6,7 +6,7 @@ import importlib
 
 import pytest
 
-from conftest import duck, rows_of, sorted_rows
+from comparing import duck, rows_of, sorted_rows
 
 MODULES = ["billing", "invoicing", "ledger", "approvals", "maintenance", "analytics"]
 

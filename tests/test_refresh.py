@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparing import rows_of
 from wipledger.operators.categories import wip_category_rows
 from wipledger.plans.refresh import refresh, refreshed_sessions
 from wipledger.sources import loaders as L

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of, sorted_rows
+from comparing import rows_of, sorted_rows
 from wipledger.plans import reports as J
 from wipledger.sources import loaders as L
 

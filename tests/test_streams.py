@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of
+from comparing import rows_of
 from wipledger.plans import approvals as JA, billing as JB, maintenance as JM, reports as JR
 from wipledger.streaming import approvals, catalogue, deltas, narratives, reports
 

@@ -69,6 +69,8 @@ def generate_events(deltas: DataFrame, contracts: DataFrame, requests: DataFrame
 def replace_adjustment_events(events: DataFrame, new_events: DataFrame, requests: DataFrame) -> DataFrame:
     """The events table with each request scope's earlier 'WIP Adjustment' events replaced by the new ones.
 
+    Requests of a session may overlap and then each hold an event for the same billing group. The table gets only one, that of
+    the request billed through the latest date (then the highest request id), so a write-down is never credited twice.
     Regenerating after posting would post a write-down twice; use
     :func:`wipledger.operators.rules.net_event_deltas` to net it instead.
     """
@@ -76,7 +78,12 @@ def replace_adjustment_events(events: DataFrame, new_events: DataFrame, requests
                         F.col("contract_number").alias("req_contract"))
     kept = events.join(r, (events.session_id == r._rs) & (events.event_type_name == ADJUSTMENT_EVENT_TYPE)
                        & in_request_scope(), "left_anti")
-    return kept.unionByName(new_events.drop("request_id").withColumn(
+    group = ["session_id", "project_number", "contract_number", "contract_line_number", "wip_category", "task_number",
+             "exp_bu_id", "exp_org_id", "dept_name"]
+    rest = [c for c in new_events.columns if c not in group]
+    latest = (new_events.groupBy(*group).agg(F.max(F.struct("evnt_completion_date", "request_id", *[
+        c for c in rest if c not in ("evnt_completion_date", "request_id")])).alias("_e")).select(*group, "_e.*"))
+    return kept.unionByName(latest.drop("request_id").withColumn(
         "bill_trns_amount", F.col("bill_trns_amount").cast(MONEY)), allowMissingColumns=True)
 
 

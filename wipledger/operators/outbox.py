@@ -3,12 +3,13 @@
 An outbox row is ``(request_key, session_id, step, method, resource, body)``.
 Bodies are JSON built with ``to_json`` (so text is escaped) and blanks stand
 in for NULL fields, which ``to_json`` would otherwise omit. The key is a hash
-of the business key and step, so a retried task produces the same keys.
+of the business key, step and body, so a retried task produces the same keys.
+Equal requests, which repeated input rows give, are sent once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wipledger.functions.text import blank
 
@@ -28,8 +29,9 @@ def to_outbox(df: DataFrame, kind: str, key_parts: list, method, resource, body:
     m = F.lit(method) if isinstance(method, str) else method
     r = F.lit(resource) if isinstance(resource, str) else resource
     s = step if isinstance(step, Column) else F.lit(step)
-    return df.select(request_key(kind, *key_parts, s).alias("request_key"), "session_id",
-                     s.cast("int").alias("step"), m.alias("method"), r.alias("resource"), body.alias("body"))
+    return df.select(request_key(kind, "session_id", *key_parts, s, m, r, body).alias("request_key"), "session_id",
+                     s.cast("int").alias("step"), m.alias("method"), r.alias("resource"), body.alias("body")
+                     ).dropDuplicates(["request_key"])
 
 
 def billing_override_requests(selected: DataFrame) -> DataFrame:
@@ -92,21 +94,21 @@ def event_requests(events: DataFrame) -> DataFrame:
 
     ``request_key`` is derived from the request and the event's billing-group
     key, so responses can be tied back to local events that have no id yet.
+    Events that are equal in all of it are numbered.
     """
     reqs = events.select(
         "request_id", "session_id", "project_number", "contract_number", "event_id", "event_num",
         F.when(F.col("fusion_flag") == "N", F.lit("POST")).otherwise(F.lit("PATCH")).alias("method"),
         F.col("bill_trns_amount").alias("amount"), "wip_category", "task_number",
         *[c for c in EVENT_FIELDS if c in events.columns])
-    return reqs.withColumn("request_key", request_key(
-        "event", "request_id", "project_number", "contract_number", "event_id", "task_number", "wip_category",
-        *[c for c in ("contract_line_number", "exp_bu_id", "exp_org_id", "dept_name") if c in reqs.columns],
-        "amount"))
+    keyed = reqs.withColumn("_key", request_key("event", *reqs.columns))
+    occurrence = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return keyed.withColumn("request_key", request_key("event", "_key", occurrence)).drop("_key")
 
 
 def event_outbox(reqs: DataFrame) -> DataFrame:
     """Outbox rows for :func:`event_requests`."""
-    full = F.to_json(F.struct(*[F.col(c) for c in reqs.columns if c not in ("request_id", "session_id", "method",
+    full = F.to_json(F.struct(*[blank(c).alias(c) for c in reqs.columns if c not in ("request_id", "session_id", "method",
                                                                            "event_id", "event_num",
                                                                            "request_key")]))
     amount_only = F.to_json(F.struct(F.col("amount").alias("BillTrnsAmount")))
@@ -139,15 +141,21 @@ def event_override_outbox(reqs: DataFrame) -> DataFrame:
 
 
 def transaction_outbox(txns: DataFrame) -> DataFrame:
-    """One POST per new transaction; only reversals carry the reversed reference."""
+    """One POST per new transaction; only reversals carry the reversed reference.
+
+    Rows of an hours adjustment also carry their three rates (realized 0 on the remainder) and the justification.
+    """
+    rates = {"standard_rate": "StandardBillRate", "project_rate": "ProjectBillRate", "realized_rate": "RealizedBillRate"}
+    own = [blank(c).alias(name) for c, name in {**rates, "justification": "justification"}.items()] \
+        if "realized_rate" in txns.columns else []
     body = F.to_json(F.struct(
-        F.col("reference").alias("OriginalTransactionReference"), F.col("project_number").alias("ProjectNumber"),
-        F.col("task_number").alias("TaskNumber"), F.col("quantity").alias("Quantity"),
-        F.col("batch_name").alias("BatchName"), F.col("status").alias("Status"),
-        F.when(F.col("kind") == "reversal", F.col("orig_transaction_reference")).alias("ReversedReference"),
-        F.when(F.col("kind") == "reversal", F.lit("Y")).alias("UnmatchedNegativeTransactionFlag"),
-        *[F.col(c) for c in ("transaction_source", "document_name", "unit_of_measure", "person_name",
-                              "expenditure_item_date", "exp_org_id", "expenditure_type_name", "justification")]))
+        blank("reference").alias("OriginalTransactionReference"), blank("project_number").alias("ProjectNumber"),
+        blank("task_number").alias("TaskNumber"), blank("quantity").alias("Quantity"),
+        blank("batch_name").alias("BatchName"), blank("status").alias("Status"),
+        blank(F.when(F.col("kind") == "reversal", F.col("orig_transaction_reference"))).alias("ReversedReference"),
+        blank(F.when(F.col("kind") == "reversal", F.lit("Y"))).alias("UnmatchedNegativeTransactionFlag"), *own,
+        *[blank(c).alias(c) for c in ("transaction_source", "document_name", "unit_of_measure", "person_name",
+                              "expenditure_item_date", "exp_org_id", "expenditure_type_name")]))
     return to_outbox(txns, "transaction", ["reference"], "POST", "unprocessedProjectCosts", body)
 
 
@@ -183,9 +191,9 @@ def submit_outbox(invoices: DataFrame) -> DataFrame:
 
 def header_outbox(headers: DataFrame) -> DataFrame:
     """One header update per draft invoice: write-off, approval level and the four category totals."""
-    body = F.to_json(F.struct(F.col("write_off").alias("WriteOff"), F.col("approval_level").alias("ApprovalLevel"),
-                              F.col("labor_fees").alias("LaborFees"), F.col("hard_costs").alias("HardCosts"),
-                              F.col("soft_costs").alias("SoftCosts"), F.col("fees").alias("Fees")))
+    body = F.to_json(F.struct(blank("write_off").alias("WriteOff"), blank("approval_level").alias("ApprovalLevel"),
+                              blank("labor_fees").alias("LaborFees"), blank("hard_costs").alias("HardCosts"),
+                              blank("soft_costs").alias("SoftCosts"), blank("fees").alias("Fees")))
     return to_outbox(headers, "header", ["session_id", "invoice_id"], "PATCH",
                      F.concat(F.lit("projectContractInvoices/"), F.col("invoice_id").cast("string")), body)
 
@@ -199,7 +207,7 @@ def narrative_outbox(good: DataFrame) -> DataFrame:
 
 def cost_action_outbox(plans: DataFrame, kind: str) -> DataFrame:
     """One adjust action per planned split, transfer or cost adjustment."""
-    fields = [F.col(c) for c in plans.columns if c not in ("request_id", "session_id")]
+    fields = [blank(c).alias(c) for c in plans.columns if c not in ("request_id", "session_id")]
     return to_outbox(plans, kind, ["request_id", "expenditure_item_id", *[c for c in plans.columns
                                                                           if c in ("action", "project_number",
                                                                                    "task_number")]],

@@ -47,7 +47,7 @@ def posting_status(outbox: DataFrame, responses: DataFrame, batch: str = "sessio
     message = F.when(ok, F.lit("All requests succeeded")).otherwise(F.concat(
         F.lit("Step "), F.col("_f.step").cast("string"), F.lit(" failed with status "),
         F.coalesce(F.col("_f.response_status").cast("string"), F.lit("none")), F.lit(": "),
-        F.coalesce(F.substring(F.col("_f.response"), 1, 500), F.lit("no response"))))
+        F.coalesce(F.col("_f.response"), F.lit("no response"))))
     return agg.select(batch, "requests", "succeeded", F.col("_f.request_key").alias("first_failure"),
                       F.col("_f.step").alias("failed_step"), "skipped",
                       F.when(ok, F.lit("Y")).otherwise(F.lit("N")).alias("posted"), message.alias("message"))

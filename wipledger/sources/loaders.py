@@ -47,7 +47,7 @@ def _typed(field: str, typ: str) -> Column:
     if typ in ("bigint", "int"):
         return R.text(field).try_cast(typ)
     if typ.startswith("decimal"):
-        return R.text(field).try_cast("decimal(38,10)").cast(typ)
+        return R.text(field).try_cast("decimal(38,10)").try_cast(typ)
     if typ == "date":
         return R.as_date(field)
     if typ.startswith("timestamp"):
@@ -78,10 +78,10 @@ def value_costs(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     for col, src in (("standard", "ATTRSTDBILLRATE"), ("project", "ATTRPRJBILLRATE"),
                      ("realized", "ATTRRLZBILLRATE")):
         rate = R.text(src).try_cast(_RAW)
-        out[f"{col}_bill_rate_attr"] = F.round(rate, 2).cast(MONEY)
-        out[f"{col}_bill_rate_amt"] = F.round(rate * qty, 2).cast(MONEY)
+        out[f"{col}_bill_rate_attr"] = F.round(rate, 2).try_cast(MONEY)
+        out[f"{col}_bill_rate_amt"] = F.round(F.try_multiply(rate, qty), 2).try_cast(MONEY)
     ext = F.coalesce(R.text("EXTERNAL_BILL_RATE").try_cast(_RAW), F.lit(0).cast(_RAW))
-    out["total_amount"] = F.round(ext * qty, 2).cast(CENTS)
+    out["total_amount"] = F.round(F.try_multiply(ext, qty), 2).try_cast(CENTS)
     out["person_name"] = F.concat(F.coalesce(R.text("FIRST_NAME"), F.lit("")), F.lit(" "),
                                   F.coalesce(R.text("LAST_NAME"), F.lit("")))
     out["session_id"] = F.col("session_id")

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
 from wipledger.functions.dates import parse_report_date
-from wipledger.functions.money import money
-from wipledger.schema import SUCCESS_STATUSES
+from wipledger.schema import MONEY, SUCCESS_STATUSES
 
 _NS = r"(?:[A-Za-z_][\w.-]*:)?"
 REPORT_BYTES_PATTERN = rf"<{_NS}reportBytes(?:\s[^>]*)?>([^<]*)</{_NS}reportBytes>"
@@ -88,7 +87,7 @@ def as_int(field: str) -> Column:
 
 
 def as_money(field: str) -> Column:
-    return money(text(field).try_cast("decimal(38,10)"))
+    return text(field).try_cast("decimal(38,10)").try_cast(MONEY)
 
 
 def as_date(field: str) -> Column:

@@ -32,21 +32,19 @@ def catalogue(spark: SparkSession, pairs_dir: str) -> DataFrame:
 
 
 def run_catalogue_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Merge catalogue report responses as a stream, from the last load mark on.
+    """Merge catalogue report responses as a stream.
 
     Each batch writes its (project, task) pairs (trimmed; NULL projects
     skipped; NULL tasks equal to each other) under its batch folder, and only
     after that write succeeds appends a job-log row that advances the mark to
-    the batch's latest response time. A restart resumes from the checkpoint;
-    without one it resumes from the mark, and re-read responses change
-    nothing because pairs keep their earliest arrival.
+    the batch's latest response time. The mark only reports progress: the
+    checkpoint knows which files were read, so a response that arrives late
+    with an older time still counts. Re-read responses change nothing because
+    pairs keep their earliest arrival.
     """
     work = work or run_dir(spark, "load_all_matters")
     pairs_dir, log_dir = os.path.join(work, "pairs"), os.path.join(work, "job_log")
     stream = read_stream(spark, data_dir, "report_responses").filter(F.col("report") == JOB_NAME)
-    mark = load_mark(spark, log_dir)
-    if mark is not None:
-        stream = stream.filter(F.col("received_ts") >= F.lit(mark))
 
     def write(df: DataFrame, batch_id: int) -> None:
         started = spark.sql("select current_timestamp()").first()[0]
