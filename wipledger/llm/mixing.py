@@ -23,7 +23,12 @@ DOMAINS = ("good", "poor", "toxic")
 TARGETS = (0.97, 0.025, 0.005)
 # The classifier learns from this many labelled documents at most.
 LABELLED = 10_000
-FEATURES = HashingTF(numFeatures=1 << 16, binary=True, inputCol="_words", outputCol="_features")
+FEATURES = 1 << 16
+
+
+def _hashed(df: DataFrame) -> DataFrame:
+    """Add ``_features``, which of the hashed ``_words`` occur."""
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_words", outputCol="_features").transform(df)
 
 
 def domain_of(labels: DataFrame) -> Column:
@@ -37,7 +42,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
              .groupBy("_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("_id")).limit(LABELLED))
     # At most LABELLED pairs of numbers are broadcast.
     rows = docs.join(F.broadcast(known), F.col(key) == F.col("_id")).select(words(F.lower(text)).alias("_words"), "label")
-    data = FEATURES.transform(rows).select("_features", "label").repartition(4).cache()
+    data = _hashed(rows).select("_features", "label").repartition(4).cache()
     try:
         if data.select("label").distinct().count() < 2:
             return None
@@ -52,7 +57,7 @@ def with_posteriors(docs: DataFrame, model: LogisticRegressionModel | None, text
     if model is None:
         return found.withColumn("posterior", F.array(*[F.lit(1 / len(DOMAINS))] * len(DOMAINS))).drop("_words")
     model = model.copy().setFeaturesCol("_features").setProbabilityCol("_p").setPredictionCol("").setRawPredictionCol("")
-    scored = model.transform(FEATURES.transform(found)).withColumn("posterior", vector_to_array("_p"))
+    scored = model.transform(_hashed(found)).withColumn("posterior", vector_to_array("_p"))
     missing = [F.lit(0.0)] * (len(DOMAINS) - model.numClasses)
     return scored.withColumn("posterior", F.concat("posterior", F.array(*missing)) if missing else F.col("posterior")).drop(
         "_words", "_features", "_p")

@@ -102,7 +102,7 @@ def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     for s, p, n in sorted(map(tuple, placed.collect())):
         first[s, p] = at.get(s, 0)
         at[s] = first[s, p] + n
-    start = F.create_map(*[F.lit(x) for (s, p), n in first.items() for x in (s * pieces + p, n)]) if first else F.lit(None)
+    start = F.create_map(*[F.lit(x) for (s, p), n in first.items() for x in (s * pieces + p, n)]) if first else F.lit(None).cast("map<int,bigint>")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, int] = {}

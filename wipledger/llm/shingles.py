@@ -20,6 +20,7 @@ SHINGLE = 5
 PERCENT = 75
 # The index knows which shingles are frequent, up to this many of them; the order only decides how fast the join is.
 FREQUENT = 1 << 18
+ROUNDS = 6
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -171,6 +172,34 @@ def components(links: DataFrame) -> DataFrame:
         state = state.select("node", "group")
 
 
+def _grouped(index: DataFrame, groups: DataFrame) -> DataFrame:
+    return index.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _lead(index: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links to leaders, and the groups that they form.
+
+    In each round every list has another leader, the same one for most lists of similar sets, and every set is compared with the leader
+    of another group that it shares most lists with. Loose groups need several rounds; what these miss is found later.
+    """
+    links = index.sparkSession.createDataFrame([], "a long, b long")
+    groups = index.sparkSession.createDataFrame([], "node long, group long")
+    for turn in range(ROUNDS):
+        grouped = _grouped(index, groups)
+        leaders = (grouped.groupBy("code").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "group")).alias("first"),
+                                               F.min("group").alias("low"), F.max("group").alias("high"))
+                   .where("low != high").select("code", F.col("first.node").alias("a"), F.col("first.group").alias("_led")))
+        pairs = (grouped.join(leaders, "code").where("group != _led").groupBy("a", F.col("node").alias("b"))
+                 .agg(F.count("*").alias("lists"), F.min("n").alias("n")).where(_shares_enough("lists", F.col("n") / 2))
+                 .groupBy("b").agg(F.max_by("a", F.struct("lists", "a")).alias("a")))
+        found = stored(_links(pairs, sets), "leader-links")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        groups = components(links)
+    return links, groups
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, n_shingles, component_id), the latter being the smallest key among all documents reachable by links.
 
@@ -204,15 +233,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sets = stored(narrow.join(owners, F.col("key") == F.col("owner")).select("node", "text")
                   .mapInArrow(hashed, "node long, set binary").dropDuplicates(["node"]), "hashed-sets")
 
-    # First compare each set with the leaders that it shares several lists with.
-    led = (index.where("leader != node").groupBy(F.col("leader").alias("a"), F.col("node").alias("b"))
-           .agg(F.count("*").alias("lists"), F.min("n").alias("n")).where(_shares_enough("lists", F.col("n") / 2)))
-    links = stored(_links(led, sets), "leader-links")
-    groups = components(links)
+    index = stored(index.join(sets.select("node"), "node", "left_semi").select("code", "node", "n"), "shared-index")
+    links, groups = _lead(index, sets)
 
     # Then bound the distance between groups that share lists by that of their leaders.
-    grouped = stored(index.select("code", "node", "n").join(groups, "node", "left")
-                     .withColumn("group", F.coalesce("group", "node")), "grouped-index")
+    grouped = stored(_grouped(index, groups), "grouped-index")
     radius = (_distances(groups.where("group != node").select(F.col("group").alias("a"), F.col("node").alias("b")), sets)
               .groupBy(F.col("a").alias("group")).agg(F.max(1 - F.col("both") / F.col("either")).alias("radius")))
     lists = grouped.groupBy("code", "group").agg(F.min("n").alias("n"), F.max("n").alias("most"))
@@ -229,9 +254,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
                    .select("a", "b"), "close-groups")
 
     # What is left are members of groups that may touch.
-    x = grouped.join(close, F.col("group") == F.col("a")).select("code", F.col("a").alias("ga"), F.col("b").alias("gb"), F.col("node").alias("a"))
-    y = grouped.select(F.col("code").alias("code_b"), F.col("group").alias("group_b"), F.col("node").alias("b"))
-    touching = x.join(y, (F.col("code") == F.col("code_b")) & (F.col("gb") == F.col("group_b"))).select("a", "b").distinct()
+    x = grouped.join(close, F.col("group") == F.col("a")).select("code", "n", F.col("b").alias("other"), F.col("node").alias("a"))
+    y = grouped.select(F.col("code").alias("code_b"), F.col("group").alias("group_b"), F.col("node").alias("b"), F.col("n").alias("n_b"))
+    alike = f"code = code_b and other = group_b and 100 * n >= {PERCENT} * n_b and 100 * n_b >= {PERCENT} * n"
+    touching = (x.join(y, F.expr(alike)).groupBy("a", "b").agg(F.count("*").alias("lists"), F.min(F.least("n", "n_b")).alias("n"))
+                .where(_shares_enough("lists", F.col("n"))))
     final = components(links.union(_links(touching, sets)))
     smallest = (members.join(final, "node", "left").where("n_shingles > 0").withColumn("group", F.coalesce("group", "node"))
                 .groupBy("group").agg(F.min("key").alias("component_id")))
