@@ -66,7 +66,7 @@ def with_posteriors(docs: DataFrame, model: LogisticRegressionModel | None, text
 def fit_rates(scored: DataFrame, targets: tuple[float, ...], tolerance: float = 1e-3, most_steps: int = 30) -> Column:
     """The rate of a document as an expression of its ``posterior``.
 
-    The total is chosen so that the first domain keeps its size. Steps end once every domain is within ``tolerance`` of the
+    The total is chosen so that the documents of the first domain are kept, and a domain with less than its target keeps what it has. Steps end once every domain is within ``tolerance`` of the
     total, or after ``most_steps``, when targets can't be met.
     """
     k = len(targets)
@@ -79,7 +79,12 @@ def fit_rates(scored: DataFrame, targets: tuple[float, ...], tolerance: float =
             *[F.sum(weight * p[i]) for i in range(k)], *[F.sum(free * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
         now = np.array([x or 0.0 for x in sums[:k]])
         if goal is None:
-            goal = now[0] / targets[0] * np.array(targets)
+            # Repeating the few words of a scarce domain would take good documents with it, so such a domain stays as it is. And
+            # what uncertain documents of the first domain add to another can't go without them.
+            own = F.when(p[0] >= F.array_max("posterior"), F.col("n_words")).otherwise(0)
+            floor = np.array([x or 0.0 for x in scored.agg(*[F.sum(own * x) for x in p]).first()])
+            goal = np.minimum(np.maximum(now[0] / targets[0] * np.array(targets), floor), now)
+            goal[0] = floor[0]
         gap = goal - now
         if np.abs(gap).max() <= tolerance * max(goal.sum(), 1):
             break
