@@ -13,7 +13,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +33,17 @@ TEXTS_AT_ONCE = 1_000
 
 def edit_distance(item: list[int], window: list[int]) -> tuple[int, int, int]:
     """The fewest word edits between ``item`` and any part of ``window``, and where that part starts and ends."""
-    row = [(0, j) for j in range(len(window) + 1)]
-    for i, word in enumerate(item, 1):
-        new = [(i, 0)]
-        for j, other in enumerate(window, 1):
-            same = (row[j - 1][0] + (word != other), row[j - 1][1])
-            new.append(min(same, (row[j][0] + 1, row[j][1]), (new[-1][0] + 1, new[-1][1])))
-        row = new
-    end = min(range(len(row)), key=lambda j: (row[j][0], abs(j - row[j][1] - len(item))))
-    return row[end][0], row[end][1], end
+    # Each number holds an edit count and, below it, the start; so the least one has the fewest edits, then the first start.
+    edit, words = len(window) + 1, np.array(window, dtype=np.int64)
+    row = np.arange(len(window) + 1)
+    inserted = row * edit
+    for word in item:
+        new = row + edit
+        new[1:] = np.minimum(new[1:], row[:-1] + edit * (words != word))
+        row = np.minimum.accumulate(new - inserted) + inserted
+    edits, start = np.divmod(row, edit)
+    end = int(np.argmin(edits * (edit + len(item)) + np.abs(np.arange(len(row)) - start - len(item))))
+    return int(edits[end]), int(start[end]), end
 
 
 class ItemIndex:
@@ -71,7 +73,7 @@ class ItemIndex:
             tokens = np.zeros((len(keys), length), dtype=np.int64)
             for i, key in enumerate(keys):
                 tokens[i] = self.items[key][:length]
-            flat = tokens.ravel()
+            flat = np.concatenate([tokens.ravel(), np.zeros(2 * length, dtype=np.int64)])
             starts = np.arange(len(keys)) * length
             for r in range(self.repetitions):
                 table = defaultdict(list)
@@ -83,20 +85,24 @@ class ItemIndex:
         return math.floor((1 - self.similarity) * len(self.items[key]))
 
     def codes(self, tokens: np.ndarray, starts: np.ndarray, length: int, repetition: int) -> np.ndarray:
-        """A number for each window that stands for the words met in the sampled steps of its walk."""
-        place, code = np.zeros(len(starts), dtype=np.int64), np.zeros(len(starts), dtype=np.int64)
+        """A number for each window that stands for the words met in the sampled steps of its walk.
+
+        ``tokens`` goes on for twice ``length`` behind the last window, as a walk may leave its window; it then never comes back.
+        """
+        at, end, code = starts.copy(), starts + length, np.zeros(len(starts), dtype=np.int64)
         wanted = self.steps[length][repetition].tolist()
         for step in range(wanted[-1] + 1):
-            inside = place < length
-            word = np.where(inside, tokens[starts + np.minimum(place, length - 1)], -1)
-            for _ in range(wanted.count(step)):
-                code = code * 1_000_003 + word
-            place += np.where(inside, self.moves[repetition, step][word], 1)
+            word = tokens.take(at)
+            if step in wanted:
+                met = np.where(at < end, word, -1)
+                for _ in range(wanted.count(step)):
+                    code = code * 1_000_003 + met
+            at += self.moves[repetition, step].take(word)
         return code
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first word, end word, edits) for each item near a passage of a text, at its best place."""
-        lists = [[self.ids.get(w, 0) for w in _WORD.findall(text.lower())] for text in texts]
+        lists = [list(map(self.ids.get, found, repeat(0))) for found in (_WORD.findall(text.lower()) for text in texts)]
         begins = np.cumsum([0] + [len(x) for x in lists])
         tokens = np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=begins[-1])
         if not len(tokens) or not self.items:
@@ -106,7 +112,7 @@ class ItemIndex:
         known[-1] = known[-2]
         near = defaultdict(set)
         for length in self.steps:
-            padded = np.concatenate([tokens, np.zeros(length, dtype=np.int64)])
+            padded = np.concatenate([tokens, np.zeros(2 * length, dtype=np.int64)])
             starts = np.arange(len(tokens))
             # An edit changes two pairs of neighbours at most, so a window near an item holds at least this many of its pairs.
             held = known[np.minimum(starts + length - 1, len(tokens) - 1)] - known[starts]
