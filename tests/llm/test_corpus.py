@@ -10,6 +10,7 @@ import pytest
 from wipledger.llm import windows as W
 from wipledger.llm.chat import compile_template, escape, format_conversations, parse, read_back, unescape
 from wipledger.llm.decontamination import benchmark_matches
+from wipledger.llm.licences import scan_licences
 from wipledger.llm.mixing import mix_documents
 from wipledger.llm.passages import remove_known_passages
 from wipledger.llm.pseudonyms import pseudonymize
@@ -130,6 +131,15 @@ def test_benchmark_passages(spark, docs, empty):
     assert benchmark_matches(docs, items.where("false")).count() == benchmark_matches(empty, items).count() == 0
 
 
+def test_licence_notices_are_found_in_their_lines(spark, docs, empty):
+    plain = [(i, f"{OWN[i % 4]}\nthe software is under review, version {i}") for i in range(40)]
+    named = [(50, "first line\nLICENSED under the Apache License, Version 2.0.\nlast"), (51, "Released under the MIT License. All of it."),
+             (52, "The license of the driver was without restriction."), (53, None)]
+    found = scan_licences(spark.createDataFrame(plain + named, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(50, 1, "apache"), (51, 0, "mit")]
+    assert scan_licences(docs).count() == scan_licences(empty).count() == 0
+
+
 def test_quality_and_mixing_learn_from_labels(spark, docs, empty):
     good = [(i, " ".join(f"plain{(i * 7 + j) % 60} text{j % 9}" for j in range(40))) for i in range(40)]
     bad = [(i, " ".join(f"junk{(i * 5 + j) % 60}### |{j % 9}" for j in range(40))) for i in range(40, 80)]
