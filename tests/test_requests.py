@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wipledger.operators import events as E
 from wipledger.operators import outbox as O
+from wipledger.operators.reconcile import apply_event_responses
 
 EVENT = ("request_id long, session_id long, project_number string, contract_number string, contract_line_number long, "
          "wip_category string, task_number string, exp_bu_id long, exp_org_id long, dept_name string, "
@@ -33,6 +34,21 @@ def test_event_keys_are_unique_for_equal_events(spark):
     assert len(first) == 2 and first == again
 
 
+def test_sibling_events_get_their_own_ids(spark):
+    base = spark.createDataFrame([(1, 1, "P", "C", 1, "Labor", None, 1, 1, "D", None, None, "T")] * 2, EVENT).drop("bill_trns_amount")
+    events = base.withColumns({"bill_trns_amount": F.lit(5), "fusion_flag": F.lit("N"), "event_id": F.lit(None).cast("long"),
+                               "event_num": F.lit(None).cast("long")})
+    requests = O.event_requests(events)
+    keys = sorted(r.request_key for r in requests.collect())
+    # The ids in these replies are made up for the test.
+    replies = spark.createDataFrame([(k, 201, json.dumps({"EventId": 70 + i, "EventNumber": 7 + i})) for i, k in enumerate(keys)],
+                                    "request_key string, status int, body string")
+    costs = base.limit(1).withColumnRenamed("contract_line_number", "contract_line_num").withColumn("event_attr", F.lit("WIP"))
+    posted, tagged = apply_event_responses(events.drop("request_id"), costs, requests, replies)
+    assert sorted((r.event_id, r.event_num, r.fusion_flag) for r in posted.collect()) == [(70, 7, "Y"), (71, 8, "Y")]
+    assert [r.event_attr for r in tagged.collect()] == ["C - 8"]
+
+
 def test_hours_rows_send_their_rates(spark):
     columns = ("session_id long, reference string, project_number string, task_number string, quantity int, batch_name string, "
                "status string, kind string, orig_transaction_reference string, transaction_source string, document_name string, "

@@ -6,9 +6,9 @@ Responses are rows ``(request_key, status, body)``; success is status 200 or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from wipledger.operators.outbox import request_key
+from wipledger.operators.outbox import EVENT_FIELDS, request_key
 from wipledger.schema import BILLING_GROUP, SUCCESS_STATUSES
 
 EVENT_RESPONSE_SCHEMA = "EventId BIGINT, EventNumber BIGINT"
@@ -79,21 +79,29 @@ def apply_event_responses(events: DataFrame, costs: DataFrame, event_reqs: DataF
                           responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mark accepted local events as posted and retag the costs already tagged to them.
 
-    A created event is matched to local events and costs on the full
-    billing-group key (NULLs equal). Its events get fusion_flag 'Y' and the
-    returned id and number; its costs tagged 'WIP' get 'contract - number'.
+    A created event is matched to local events on the full billing-group key
+    (NULLs equal) and amount. Events that agree in all of it each take an id of
+    their own, those of the latest request first. They get fusion_flag 'Y' and
+    the returned id and number. Costs tagged 'WIP' get 'contract - number' of
+    the group's event with the latest request.
     """
-    made = created_events(event_reqs, responses).select(*EVENT_KEY, "new_event_id", "new_event_num").dropDuplicates(
-        EVENT_KEY)
-    ev = events.join(made, [events[k].eqNullSafe(made[k]) for k in EVENT_KEY] + [events["fusion_flag"] == "N"],
-                     "left")
+    made = created_events(event_reqs, responses).select(*EVENT_KEY, "amount", "request_id", "new_event_id", "new_event_num")
+    latest = Window.partitionBy(*EVENT_KEY, "amount").orderBy(F.desc("request_id"), "new_event_id")
+    ids = made.withColumn("_nth", F.row_number().over(latest))
+    siblings = Window.partitionBy(*EVENT_KEY, "bill_trns_amount", "fusion_flag").orderBy(
+        *[c for c in EVENT_FIELDS if c in events.columns], "fusion_flag")
+    local = events.withColumn("_place", F.row_number().over(siblings))
+    ev = local.join(ids, [local[k].eqNullSafe(ids[k]) for k in EVENT_KEY]
+                    + [local["bill_trns_amount"].eqNullSafe(ids["amount"]), local["_place"] == ids["_nth"],
+                       local["fusion_flag"] == "N"], "left")
     hit = F.col("new_event_id").isNotNull()
-    posted = ev.select(*[events[c] for c in events.columns if c not in ("fusion_flag", "event_id", "event_num")],
-                       F.when(hit, F.lit("Y")).otherwise(events["fusion_flag"]).alias("fusion_flag"),
-                       F.when(hit, F.col("new_event_id")).otherwise(events["event_id"]).alias("event_id"),
-                       F.when(hit, F.col("new_event_num")).otherwise(events["event_num"]).alias("event_num"))
+    posted = ev.select(*[local[c] for c in events.columns if c not in ("fusion_flag", "event_id", "event_num")],
+                       F.when(hit, F.lit("Y")).otherwise(local["fusion_flag"]).alias("fusion_flag"),
+                       F.when(hit, F.col("new_event_id")).otherwise(local["event_id"]).alias("event_id"),
+                       F.when(hit, F.col("new_event_num")).otherwise(local["event_num"]).alias("event_num"))
     cost_key = ["session_id", *BILLING_GROUP]
-    m = made.withColumnRenamed("contract_line_number", "contract_line_num")
+    m = (made.groupBy(*EVENT_KEY).agg(F.max_by("new_event_num", F.struct("request_id", "new_event_id")).alias("new_event_num"))
+         .withColumnRenamed("contract_line_number", "contract_line_num"))
     c = costs.join(m, [costs[k].eqNullSafe(m[k]) for k in cost_key] + [costs["event_attr"] == "WIP"], "left")
     tagged = c.select(*[costs[x] for x in costs.columns if x != "event_attr"],
                       F.when(F.col("new_event_num").isNotNull(),
