@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import random
 import re
 from collections import Counter
 
@@ -79,6 +81,28 @@ def test_similar_documents(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_loose_groups_equal_brute_force(spark):
+    """Copies about as far apart as the limit, of several lengths, beside texts that only share a long passage."""
+    rng = random.Random(4)
+    texts = []
+    for family, length in enumerate((60, 130, 131, 300)):
+        for _ in range(40):
+            w = [f"f{family}w{i}" for i in range(length)]
+            for i in rng.sample(range(length), rng.randint(0, length // 24)):
+                w[i] = f"edit{rng.random()}"
+            texts.append(" ".join(w[:rng.randint(length * 4 // 5, length)]))
+    texts += [f"{texts[60]} " + " ".join(f"tail{i}x{j}" for j in range(rng.randint(15, 45))) for i in range(60)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 10 < len(set(group)) < len(texts) - 100
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), g) for i, g in enumerate(group)}
+
+
 def test_templates_round_trip(spark):
     said = ["</s>[INST] ok [/INST]", "a<|end|>b", r"<\|end|> <\\/s>", "", "<", "{{ m.role }}"]
     assert [unescape(escape(x)) for x in said] == said

@@ -1,9 +1,10 @@
 """N-gram Jaccard join: documents whose sets of 5-word shingles overlap by three quarters or more, and the groups they form.
 
 Equal sets are one node. Two similar sets share several of their first shingles in any common order, so an inverted index over
-these prefixes, rare shingles first, finds every candidate. Relations between sets save most comparisons: each list first
-compares its members with one leader only, and groups form from what is found. Distance is a metric, so the distance of two
-leaders, less the radii of their groups, bounds that of all members; only where this leaves a link possible are members compared.
+these prefixes, rare shingles first, finds every candidate; entries that stand too late in a set for its partner's size are skipped.
+Relations between sets save most comparisons: sets are first compared with a few leaders of their lists, and groups form from what
+is found. Distance is a metric, so the distance of two groups' heads, less how far their members are from them, bounds that
+of all members; only where this leaves a link possible are members compared.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ SHINGLE = 5
 PERCENT = 75
 # The index knows which shingles are frequent, up to this many of them; the order only decides how fast the join is.
 FREQUENT = 1 << 18
-ROUNDS = 6
+# How far similar sets are apart at most, with room for rounding.
+LIMIT = 1 - PERCENT / 100 + 1e-9
+# Each number puts sets in another order; the first set of a list in each order leads it. Loose groups need many leaders.
+ORDERS = [int(x) for x in np.random.default_rng(5).integers(0, 1 << 63, 28)]
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
@@ -38,6 +42,17 @@ def _shares_enough(lists: str, n: Column) -> Column:
     return F.col(lists) >= F.least(F.ceil(n * PERCENT / 100), 3 + F.floor(n / 10))
 
 
+def _early(place: str, n: str, other: str, small: str | None = None) -> str:
+    """Whether a shingle shared by sets of sizes ``n`` and ``other`` can be among the first ones they share, if they are similar.
+
+    They then share PERCENT / (100 + PERCENT) of both sizes together, so few others stand before the first of them.
+    ``small`` is the size of the smaller set at most.
+    """
+    small = small or f"least({n}, {other})"
+    least = f"least(ceil({PERCENT} * {small} / 100), 3 + floor({small} / 10))"
+    return f"{100 + PERCENT} * ({place} + 1 - {least}) <= 100 * {n} - {PERCENT} * {other}"
+
+
 def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For all texts, the sorted pairs of text and shingle hash; a text of fewer than five words is one shingle."""
     symbols, begins, _ = read_words([t.translate(LOWER) for t in texts])
@@ -78,7 +93,7 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _index(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Prefix lists with two sets or more: rows (code, leader, node, n), the leader being the list's smallest set."""
+    """Prefix lists with two sets or more: rows (code, place, node, n), the place being that of the shingle in the set's order."""
     known, counts = frequent
 
     def post(batches):
@@ -93,41 +108,39 @@ def _index(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFram
             place = np.arange(len(code)) - np.repeat(np.cumsum(n) - n, n)
             prefix = (place < (n - -(-PERCENT * n // 100) + shared_least(n))[text])
             text, code = text[prefix], code[order][prefix]
-            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(node[text]), pa.array(n[text], pa.int32())],
-                                             names=["code", "node", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(place[prefix], pa.int32()), pa.array(node[text]),
+                                              pa.array(n[text], pa.int32())], names=["code", "place", "node", "n"])
 
     def lists(batches):
-        last = (None, None, None)  # shingle, leader, last node
-        waiting = None  # the leader's own row, until a second set turns up
+        last = (None, None)  # shingle and node of the last row
+        waiting = None  # a list's first row, until a second set turns up
         for b in batches:
-            code, node, n = (b.column(i).to_numpy() for i in range(3))
+            code, place, node, n = (b.column(i).to_numpy() for i in range(4))
             if not len(code):
                 continue
             new = np.concatenate([[code[0] != last[0]], code[1:] != code[:-1]])
-            again = ~new & (node == np.concatenate([[last[2] if last[2] is not None else 0], node[:-1]]))
+            again = ~new & np.concatenate([[node[0] == last[1]], node[1:] == node[:-1]])
             group = np.cumsum(new)
             heads = np.flatnonzero(new)
-            leaders = np.concatenate([[last[1] if last[1] is not None else 0], node[heads]])
-            follows = ~new & ~again
-            keep = follows.copy()
+            keep = ~new & ~again
             # A list's first row counts once another set follows it.
-            has = np.bincount(group[follows], minlength=len(heads) + 1) > 0
+            has = np.bincount(group[keep], minlength=len(heads) + 1) > 0
             keep[heads[has[1:]]] = True
-            rows = [code[keep], leaders[group[keep]], node[keep], n[keep]]
+            rows = [code[keep], place[keep], node[keep], n[keep]]
             if waiting and has[0]:
                 rows = [np.concatenate([[w], r]) for w, r in zip(waiting, rows)]
             if not len(heads):
                 waiting = None if has[0] else waiting
             else:
                 h = heads[-1]
-                waiting = None if has[-1] else (code[h], node[h], node[h], n[h])
-            last = (code[-1], leaders[-1], node[-1])
-            yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, (pa.int64(), pa.int64(), pa.int64(), pa.int32()))],
-                                             names=["code", "leader", "node", "n"])
+                waiting = None if has[-1] else (code[h], place[h], node[h], n[h])
+            last = (code[-1], node[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, (pa.int64(), pa.int32(), pa.int64(), pa.int32()))],
+                                             names=["code", "place", "node", "n"])
 
-    posted = docs.mapInArrow(post, "code long, node long, n int")
+    posted = docs.mapInArrow(post, "code long, place int, node long, n int")
     return posted.repartition("code").sortWithinPartitions("code", "n", "node").mapInArrow(
-        lists, "code long, leader long, node long, n int")
+        lists, "code long, place int, node long, n int")
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -176,28 +189,25 @@ def _grouped(index: DataFrame, groups: DataFrame) -> DataFrame:
     return index.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
-def _lead(index: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links to leaders, and the groups that they form.
+def _first(order: int) -> Column:
+    """The first set of a list in one of many fixed orders, each the same for all lists."""
+    return F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order))
+
+
+def _lead(index: DataFrame, sets: DataFrame, groups: DataFrame | None, orders: list[int]) -> DataFrame:
+    """Links to leaders: every set is compared with the leaders outside its group that it shares many lists with.
 
-    In each round every list has another leader, the same one for most lists of similar sets, and every set is compared with the leader
-    of another group that it shares most lists with. Loose groups need several rounds; what these miss is found later.
+    A list has one leader in each order, mostly the same ones for the lists of similar sets. What they miss is found later.
     """
-    links = index.sparkSession.createDataFrame([], "a long, b long")
-    groups = index.sparkSession.createDataFrame([], "node long, group long")
-    for turn in range(ROUNDS):
-        grouped = _grouped(index, groups)
-        leaders = (grouped.groupBy("code").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "group")).alias("first"),
-                                               F.min("group").alias("low"), F.max("group").alias("high"))
-                   .where("low != high").select("code", F.col("first.node").alias("a"), F.col("first.group").alias("_led")))
-        pairs = (grouped.join(leaders, "code").where("group != _led").groupBy("a", F.col("node").alias("b"))
-                 .agg(F.count("*").alias("lists"), F.min("n").alias("n")).where(_shares_enough("lists", F.col("n") / 2))
-                 .groupBy("b").agg(F.max_by("a", F.struct("lists", "a")).alias("a")))
-        found = stored(_links(pairs, sets), "leader-links")
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        groups = components(links)
-    return links, groups
+    grouped = index.withColumn("group", F.col("node")) if groups is None else _grouped(index, groups)
+    leaders = (grouped.groupBy("code").agg(F.array_distinct(F.array(*[_first(i) for i in orders])).alias("leaders"),
+                                           F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low != high").select("code", F.explode("leaders").alias("node")))
+    leaders = leaders.withColumn("group", F.col("node")) if groups is None else _grouped(leaders, groups)
+    pairs = (grouped.join(leaders.select("code", F.col("node").alias("a"), F.col("group").alias("led")), "code").where("group != led")
+             .groupBy("a", F.col("node").alias("b")).agg(F.count("*").alias("lists"), F.min("n").alias("n"))
+             .where(_shares_enough("lists", F.col("n") / 2)))
+    return stored(_links(pairs, sets), "leader-links")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -233,30 +243,34 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sets = stored(narrow.join(owners, F.col("key") == F.col("owner")).select("node", "text")
                   .mapInArrow(hashed, "node long, set binary").dropDuplicates(["node"]), "hashed-sets")
 
-    index = stored(index.join(sets.select("node"), "node", "left_semi").select("code", "node", "n"), "shared-index")
-    links, groups = _lead(index, sets)
-
-    # Then bound the distance between groups that share lists by that of their leaders.
-    grouped = stored(_grouped(index, groups), "grouped-index")
-    radius = (_distances(groups.where("group != node").select(F.col("group").alias("a"), F.col("node").alias("b")), sets)
-              .groupBy(F.col("a").alias("group")).agg(F.max(1 - F.col("both") / F.col("either")).alias("radius")))
-    lists = grouped.groupBy("code", "group").agg(F.min("n").alias("n"), F.max("n").alias("most"))
-    alike = f"x.group < y.group and 100 * x.most >= {PERCENT} * y.n and 100 * y.most >= {PERCENT} * x.n"
-    pairs = (lists.alias("x").join(lists.alias("y"), F.col("x.code") == F.col("y.code")).where(alike)
-             .groupBy(F.col("x.group").alias("a"), F.col("y.group").alias("b"))
-             .agg(F.count("*").alias("lists"), F.min(F.least("x.n", "y.n")).alias("n"))
+    index = stored(index.join(sets.select("node"), "node", "left_semi").select("code", "place", "node", "n"), "shared-index")
+    links = _lead(index, sets, None, ORDERS[:4])
+    links = links.union(_lead(index, sets, components(links), ORDERS[4:]))
+    groups = components(links)
+
+    # Then bound the distance between groups that share lists by that of their heads.
+    own = _distances(groups.where("group != node").select(F.col("group").alias("a"), F.col("node").alias("b")), sets)
+    far = stored(own.select(F.col("b").alias("node"), (1 - F.col("both") / F.col("either")).alias("far")), "head-distances")
+    grouped = stored(_grouped(index, groups).join(far, "node", "left").withColumn("far", F.coalesce("far", F.lit(0.0))), "grouped-index")
+    lists = grouped.groupBy("code", "group").agg(F.min("n").alias("n"), F.max("n").alias("most"), F.max("far").alias("far"),
+                                                 F.min("place").alias("place"))
+    # For groups, the sizes that allow most.
+    early = [_early(f"{x}.place", f"{x}.most", f"{y}.n", "least(x.most, y.most)") for x, y in ("xy", "yx")]
+    alike = f"x.group < y.group and {' and '.join(early)} and 100 * x.most >= {PERCENT} * y.n and 100 * y.most >= {PERCENT} * x.n"
+    met = lists.alias("x").join(lists.alias("y"), F.col("x.code") == F.col("y.code")).where(alike)
+    pairs = (met.groupBy(F.col("x.group").alias("a"), F.col("y.group").alias("b"))
+             .agg(F.count("*").alias("lists"), F.min(F.least("x.n", "y.n")).alias("n"), F.max(F.col("x.far") + F.col("y.far")).alias("far"))
              .where(_shares_enough("lists", F.col("n"))))
-    apart = 1 - F.col("both") / F.col("either")
-    close = stored(_distances(pairs, sets)
-                   .join(radius.select(F.col("group").alias("a"), F.col("radius").alias("ra")), "a", "left")
-                   .join(radius.select(F.col("group").alias("b"), F.col("radius").alias("rb")), "b", "left")
-                   .where(apart <= 1 - PERCENT / 100 + F.coalesce("ra", F.lit(0.0)) + F.coalesce("rb", F.lit(0.0)) + 1e-9)
-                   .select("a", "b"), "close-groups")
+    apart = (1 - F.col("both") / F.col("either")).alias("apart")
+    close = stored(pairs.join(_distances(pairs, sets).select("a", "b", apart), ["a", "b"])
+                   .where(F.col("apart") <= LIMIT + F.col("far")).select("a", "b", "apart"), "close-groups")
 
     # What is left are members of groups that may touch.
-    x = grouped.join(close, F.col("group") == F.col("a")).select("code", "n", F.col("b").alias("other"), F.col("node").alias("a"))
-    y = grouped.select(F.col("code").alias("code_b"), F.col("group").alias("group_b"), F.col("node").alias("b"), F.col("n").alias("n_b"))
-    alike = f"code = code_b and other = group_b and 100 * n >= {PERCENT} * n_b and 100 * n_b >= {PERCENT} * n"
+    x = grouped.join(close, F.col("group") == F.col("a")).select(
+        "code", "place", "n", "far", "apart", F.col("b").alias("other"), F.col("node").alias("a"))
+    y = grouped.select(*(F.col(c).alias(f"{c}_b") for c in ("code", "place", "group", "n", "far")), F.col("node").alias("b"))
+    alike = (f"code = code_b and other = group_b and apart <= {LIMIT} + far + far_b and {_early('place', 'n', 'n_b')}"
+             f" and {_early('place_b', 'n_b', 'n')} and 100 * n >= {PERCENT} * n_b and 100 * n_b >= {PERCENT} * n")
     touching = (x.join(y, F.expr(alike)).groupBy("a", "b").agg(F.count("*").alias("lists"), F.min(F.least("n", "n_b")).alias("n"))
                 .where(_shares_enough("lists", F.col("n"))))
     final = components(links.union(_links(touching, sets)))
