@@ -145,6 +145,14 @@ def test_shards_are_even_and_gapless(docs, empty):
     assert shard_documents(empty, 3).count() == 0
 
 
+def test_one_text_with_a_third_of_all_rows_fills_whole_shards(spark):
+    texts = [(i, "the same words" if i % 3 == 0 else f"other words {i:04}"[:14]) for i in range(1200)]
+    sizes = Counter()
+    for r in shard_documents(spark.createDataFrame(texts, "doc_id long, text string"), 40).collect():
+        sizes[r.shard] += r.size
+    assert len(sizes) == 40 and max(sizes.values()) - min(sizes.values()) <= 2 * 30
+
+
 def test_benchmark_passages(spark, docs, empty):
     item = [f"q{i}" for i in range(30)]
     changed = item[:10] + ["new"] + item[11:20] + item[21:]

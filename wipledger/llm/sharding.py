@@ -8,6 +8,7 @@ the tolerance. Only then do the documents move, once.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,10 +41,11 @@ def _below(order: DataFrame, column: str, probes: list[int]) -> list[int]:
     return np.cumsum(sums)[:-1].tolist()
 
 
-def _splitters(order: DataFrame, column: str, targets: list[int], slack: float) -> tuple[list[int], list[int]]:
-    """For each target, the value of ``column`` with the bytes below it nearest to the target, and these bytes.
+def _splitters(order: DataFrame, column: str, targets: list[int], slack: float) -> list[tuple[int, int, int]]:
+    """For each target, the value of ``column`` with the bytes below it nearest to the target, these bytes, and a lower probe.
 
-    Refinement of a target ends when a probe lies within ``slack`` bytes, or no value is left between its two probes.
+    Refinement of a target ends when a probe lies within ``slack`` bytes, or no value is left between its two probes. In the
+    second case, the rows with the value of the lower probe hold the target.
     """
     low, high = [LOW] * len(targets), [HIGH] * len(targets)
     best: list[tuple[float, int, int]] = [(math.inf, LOW, 0)] * len(targets)
@@ -60,7 +62,7 @@ def _splitters(order: DataFrame, column: str, targets: list[int], slack: float)
                 else:
                     high[i] = min(high[i], p)
         active = [i for i in active if best[i][0] > slack and high[i] - low[i] > 1]
-    return [b[1] for b in best], [b[2] for b in best]
+    return [(b[1], b[2], at) for b, at in zip(best, low)]
 
 
 def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", tolerance: float = 0.01,
@@ -80,17 +82,16 @@ def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     total, largest = total or 0, largest or 0
     targets = [total * i // shards for i in range(1, shards)]
     slack = total / shards * tolerance
-    hashes, found = _splitters(order, "_hash", targets, slack)
-    cuts = []
-    for h, n, target in zip(hashes, found, targets):
-        cut = (h, LOW)
+    cuts, split = [], defaultdict(list)
+    for target, (h, n, holder) in zip(targets, _splitters(order, "_hash", targets, slack)):
         if abs(n - target) > max(slack, largest / 2):
-            # The text that holds the target begins at h or ends there.
-            group = h if n < target else order.where(F.col("_hash") < h).agg(F.max("_hash")).first()[0]
-            start = n if n < target else order.where(F.col("_hash") < group).agg(F.sum("size")).first()[0] or 0
-            inside = _splitters(order.where(F.col("_hash") == group), "_key", [target - start], 0)[0][0]
-            cut = (group, inside)
-        cuts.append(cut)
+            split[holder].append(target)
+        else:
+            cuts.append((h, LOW))
+    groups = sorted(split)
+    for group, start in zip(groups, _below(order, "_hash", groups) if groups else []):
+        inside = _splitters(order.where(F.col("_hash") == group), "_key", [target - start for target in split[group]], 0)
+        cuts += [(group, k) for k, _, _ in inside]
     bounds = sorted(cuts)
     shard = F.lit(0)
     for h, k in bounds:
