@@ -8,12 +8,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from wipledger.llm import windows as W
 from wipledger.llm.chat import compile_template, escape, format_conversations, parse, read_back, unescape
 from wipledger.llm.decontamination import benchmark_matches
 from wipledger.llm.licences import scan_licences
-from wipledger.llm.mixing import mix_documents
+from wipledger.llm.mixing import domain_shares, fit_rates, mix_documents
 from wipledger.llm.passages import remove_known_passages
 from wipledger.llm.pseudonyms import pseudonymize
 from wipledger.llm.quality import quality_rules
@@ -183,3 +184,12 @@ def test_quality_and_mixing_learn_from_labels(spark, docs, empty):
     odd = quality_rules(docs, labels.where("false")).collect()
     assert len(odd) == len(TEXTS) and not any(r.kept for r in odd if r.doc_id in (6, 7, 8, 9))
     assert quality_rules(empty, labels).count() == 0 and {r.rate for r in mix_documents(docs, labels.where("false")).collect()} == {1.0}
+
+
+def test_rates_meet_targets_unlike_the_present_shares(spark):
+    kinds = [(0.96, 0.03, 0.01)] * 900 + [(0.05, 0.9, 0.05)] * 80 + [(0.02, 0.08, 0.9)] * 20
+    scored = spark.createDataFrame([(100, list(p)) for p in kinds], "n_words long, posterior array<double>").cache()
+    mixed = scored.withColumn("rate", fit_rates(scored, (0.5, 0.4, 0.1))).withColumn("copies", F.lit(1))
+    assert all(abs(r.rated - r.target) < 0.002 for r in domain_shares(mixed, (0.5, 0.4, 0.1)).collect())
+    limited = scored.withColumn("rate", fit_rates(scored, (0.5, 0.4, 0.1), limit=2.0)).agg(F.max("rate")).first()[0]
+    assert 1.9 < limited <= 2.0

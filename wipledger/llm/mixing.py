@@ -63,51 +63,76 @@ def with_posteriors(docs: DataFrame, model: LogisticRegressionModel | None, text
         "_words", "_features", "_p")
 
 
-def fit_rates(scored: DataFrame, targets: tuple[float, ...], tolerance: float = 1e-3, most_steps: int = 30) -> Column:
+def fit_rates(scored: DataFrame, targets: tuple[float, ...], total: float | None = None, limit: float | None = None,
+              tolerance: float = 1e-3, most_steps: int = 30) -> Column:
     """The rate of a document as an expression of its ``posterior``.
 
-    The total is chosen so that the documents of the first domain are kept, and a domain with less than its target keeps what it has. Steps end once every domain is within ``tolerance`` of the
-    total, or after ``most_steps``, when targets can't be met.
+    Rates are fitted so that ``total`` words, by default as many as there are, divide among the domains as ``targets`` do. So a scarce
+    domain is repeated; with a ``limit``, no rate exceeds it, and the words come as near to the targets as it allows. Steps end
+    once every domain is within ``tolerance`` of the total, or after ``most_steps``, when targets can't be met.
     """
     k = len(targets)
     p = [F.get("posterior", F.lit(i)) for i in range(k)]
-    rate, goal = F.lit(1.0), None
+    rate, goal, best, size = F.lit(min(1.0, limit or 1.0)), None, None, 1.0
     for _ in range(most_steps):
         weight = F.col("n_words") * F.col("_rate")
-        free = F.when(F.col("_rate") > 0, F.col("n_words")).otherwise(0)
+        inside = (F.col("_rate") > 0) & (F.col("_rate") < limit if limit else F.lit(True))
+        free = F.when(inside, F.col("n_words")).otherwise(0)
         sums = scored.withColumn("_rate", rate).agg(
-            *[F.sum(weight * p[i]) for i in range(k)], *[F.sum(free * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
-        now = np.array([x or 0.0 for x in sums[:k]])
+            F.sum("n_words"), *[F.sum(weight * p[i]) for i in range(k)],
+            *[F.sum(free * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
+        now = np.array([x or 0.0 for x in sums[1:k + 1]])
         if goal is None:
-            # Repeating the few words of a scarce domain would take good documents with it, so such a domain stays as it is. And
-            # what uncertain documents of the first domain add to another can't go without them.
-            own = F.when(p[0] >= F.array_max("posterior"), F.col("n_words")).otherwise(0)
-            floor = np.array([x or 0.0 for x in scored.agg(*[F.sum(own * x) for x in p]).first()])
-            goal = np.minimum(np.maximum(now[0] / targets[0] * np.array(targets), floor), now)
-            goal[0] = floor[0]
+            goal = np.array(targets) / sum(targets) * (sums[0] or 0 if total is None else total)
         gap = goal - now
+        if best is None or gap @ gap < best[0]:
+            best = (gap @ gap, rate)
+        elif limit:
+            # Steps into the limit can overshoot, so the next try is shorter and starts from the best rates so far.
+            size, rate = size / 4, best[1]
+            if size < 1e-3:
+                break
+            rate = _moved(rate, size * step, p, limit)
+            continue
         if np.abs(gap).max() <= tolerance * max(goal.sum(), 1):
             break
         # Scaling the gradient by the curvature among documents still in use makes few steps suffice.
-        curvature = np.array([x or 0.0 for x in sums[k:]]).reshape(k, k)
-        step = np.linalg.solve(curvature + np.eye(k) * (1e-9 * np.trace(curvature) + 1e-9), gap)
-        rate = F.greatest(F.lit(0.0), rate + sum((F.lit(float(step[i])) * p[i] for i in range(k)), F.lit(0.0)))
-    return rate
+        curvature = np.array([x or 0.0 for x in sums[k + 1:]]).reshape(k, k)
+        step, size = np.linalg.solve(curvature + np.eye(k) * (1e-9 * np.trace(curvature) + 1e-9), gap), 1.0
+        rate = _moved(rate, step, p, limit)
+    return best[1]
+
+
+def _moved(rate: Column, step: np.ndarray, p: list[Column], limit: float | None) -> Column:
+    """Rates after a step, held between 0 and the limit."""
+    rate = F.greatest(F.lit(0.0), rate + sum((F.lit(float(x)) * y for x, y in zip(step, p)), F.lit(0.0)))
+    return F.least(F.lit(float(limit)), rate) if limit else rate
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: tuple[float, ...] = TARGETS, key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", total: float | None = None, limit: float | None = None) -> DataFrame:
     """Add ``n_words``, ``posterior``, ``rate`` and ``copies``, the rate rounded to a whole number.
 
-    Documents with equal posteriors get equal rates, so repeated rows do. NULL and empty texts weigh nothing and still get a rate. Without
-    labels of two domains all rates are 1. Columns of ``docs`` with the name of an added one are replaced.
+    Documents with equal posteriors get equal rates, so repeated rows do. NULL and empty
+    texts weigh nothing and still get a rate. Without labels of two domains all rates are 1. ``total`` and ``limit`` are those of
+    ``fit_rates``. Columns of ``docs`` with the name of an added one are replaced.
     """
     model = fit_domains(docs, labels, key, text)
     scored = stored(with_posteriors(docs, model, text), "mixing")
-    rate = fit_rates(scored, targets) if model else F.lit(1.0)
+    rate = fit_rates(scored, targets, total, limit) if model else F.lit(1.0)
     return scored.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + 0.5).cast("int"))
 
 
+def domain_shares(mixed: DataFrame, targets: tuple[float, ...] = TARGETS) -> DataFrame:
+    """Rows (domain, target, present, rated, copied): each domain's target beside its share of words before and after mixing."""
+    expected = [F.sum(F.col("n_words") * F.get("posterior", F.lit(i)) * w) for w in (F.lit(1), F.col("rate"), F.col("copies"))
+                for i in range(len(targets))]
+    sums = np.array([x or 0.0 for x in mixed.agg(*expected).first()]).reshape(3, -1)
+    shares = (sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)).T.tolist()
+    rows = [(d, t / sum(targets), *s) for d, t, s in zip(DOMAINS, targets, shares)]
+    return mixed.sparkSession.createDataFrame(rows, "domain string, target double, present double, rated double, copied double")
+
+
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain probabilities and rate of every document."""
     labels = spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
