@@ -179,8 +179,9 @@ def test_quality_and_mixing_learn_from_labels(spark, docs, empty):
     rows = spark.createDataFrame(good + bad, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 40), 0) for i in range(80) if i % 2], "doc_id long, quality int, toxic int")
     assert {r.doc_id for r in quality_rules(rows, labels).where("kept").collect()} == set(range(40))
-    mixed = {r.doc_id: r.copies for r in mix_documents(rows, labels, (0.97, 0.03, 0.0)).collect()}
-    assert all((mixed[i] > 0) == (i < 40) for i in range(80))
+    mixed = {r.doc_id: r for r in mix_documents(rows, labels, (0.97, 0.03, 0.0)).collect()}
+    assert all((mixed[i].rate >= 0.5) == (i < 40) for i in range(80))
+    assert all(mixed[i].copies > 0 for i in range(40)) and sum(mixed[i].copies for i in range(40, 80)) <= 8
     odd = quality_rules(docs, labels.where("false")).collect()
     assert len(odd) == len(TEXTS) and not any(r.kept for r in odd if r.doc_id in (6, 7, 8, 9))
     assert quality_rules(empty, labels).count() == 0 and {r.rate for r in mix_documents(docs, labels.where("false")).collect()} == {1.0}
@@ -193,3 +194,12 @@ def test_rates_meet_targets_unlike_the_present_shares(spark):
     assert all(abs(r.rated - r.target) < 0.002 for r in domain_shares(mixed, (0.5, 0.4, 0.1)).collect())
     limited = scored.withColumn("rate", fit_rates(scored, (0.5, 0.4, 0.1), limit=2.0)).agg(F.max("rate")).first()[0]
     assert 1.9 < limited <= 2.0
+
+
+def test_copies_keep_the_fitted_share_of_like_documents(spark):
+    """Two kinds of documents, each kind alike, of which a half has to shrink to about two fifths."""
+    rows = [(i, " ".join(f"{'plain' if i % 2 else 'junk'}{j}" for j in range(20))) for i in range(1000)]
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    mixed = mix_documents(spark.createDataFrame(rows, "doc_id long, text string"), labels, (0.8, 0.2, 0.0)).collect()
+    junk = [r for r in mixed if r.doc_id % 2 == 0]
+    assert 0.3 < junk[0].rate < 0.5 and abs(sum(r.copies for r in junk) - sum(r.rate for r in junk)) < 50

@@ -111,16 +111,18 @@ def _moved(rate: Column, step: np.ndarray, p: list[Column], limit: float | None)
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: tuple[float, ...] = TARGETS, key: str = "doc_id",
                   text: str = "text", total: float | None = None, limit: float | None = None) -> DataFrame:
-    """Add ``n_words``, ``posterior``, ``rate`` and ``copies``, the rate rounded to a whole number.
+    """Add ``n_words``, ``posterior``, ``rate`` and ``copies``, a whole number that equals the rate on average.
 
-    Documents with equal posteriors get equal rates, so repeated rows do. NULL and empty
+    The rate is rounded up or down by a hash of the document, so a document gets the same copies each time, and of many documents with
+    equal rates the right share is kept. Documents with equal posteriors get equal rates, so repeated rows do. NULL and empty
     texts weigh nothing and still get a rate. Without labels of two domains all rates are 1. ``total`` and ``limit`` are those of
     ``fit_rates``. Columns of ``docs`` with the name of an added one are replaced.
     """
     model = fit_domains(docs, labels, key, text)
-    scored = stored(with_posteriors(docs, model, text), "mixing")
+    draw = F.pmod(F.xxhash64(F.lit("copies"), key, text), F.lit(1 << 32)) / float(1 << 32)
+    scored = stored(with_posteriors(docs.withColumn("_draw", draw), model, text), "mixing")
     rate = fit_rates(scored, targets, total, limit) if model else F.lit(1.0)
-    return scored.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + 0.5).cast("int"))
+    return scored.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + F.col("_draw")).cast("int")).drop("_draw")
 
 
 def domain_shares(mixed: DataFrame, targets: tuple[float, ...] = TARGETS) -> DataFrame:
