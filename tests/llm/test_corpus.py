@@ -134,6 +134,18 @@ def test_pseudonyms_keep_format_and_links(spark, empty):
     assert pseudonymize(empty, "k").count() == 0
 
 
+def test_pseudonyms_of_other_countries_formats(spark):
+    # These numbers and dates are made up for the test.
+    forms = {"+49 30 901820": r"\+49 \d\d \d{6}", "+33 1 42 68 53 00": r"\+33 \d( \d\d){4}", "+4930901820": r"\+49\d{8}",
+             "14.03.1985": r"\d\d\.\d\d\.\d{4}", "03/14/1985": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}", "4.3.1985": r"\d\d?\.\d\d?\.\d{4}",
+             "3782 822463 10005": r"\d{4} \d{6} \d{5}"}
+    kept = ["31.02.1985", "+49 30 9", "3782 822463 10006", "1.2.3"]
+    rows = spark.createDataFrame([(i, f"see {x}, then") for i, x in enumerate([*forms, *kept])], "doc_id long, text string")
+    made = [r.text[4:-6] for r in pseudonymize(rows, "k").orderBy("doc_id").collect()]
+    assert all(re.fullmatch(form, new) and new != old for (old, form), new in zip(forms.items(), made))
+    assert made[len(forms):] == kept and made[0].replace(" ", "") == made[2]
+
+
 def test_shards_are_even_and_gapless(docs, empty):
     rows = shard_documents(docs, 3).collect()
     assert len(rows) == len(TEXTS)

@@ -23,10 +23,15 @@ PATTERNS = {
     "token": r"[0-9A-Fa-f]{32,64}",
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "local_date": "(?:" + "|".join(rf"[0-9]{{1,2}}{x}[0-9]{{1,2}}{x}[0-9]{{4}}" for x in (r"\.", "/", "-")) + ")",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    "phone_abroad": r"\+[1-9][0-9]{0,2}[ .-]?(?:\(0\) ?)?(?:\([0-9]{1,5}\)|[0-9]{1,13})(?:[ ./-][0-9]{2,8}){0,6}",
+    "card_in_three": r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
     "card": r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}",
 }
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 ANY = r"(?<![0-9A-Za-z@+])(?:" + "|".join(PATTERNS.values()) + r")(?![0-9A-Za-z@])"
 
 
@@ -74,19 +79,54 @@ def _check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def _month_first(value: Column) -> Column:
+    """Whether a date that doesn't start with the year can only be read with the month first."""
+    part = lambda i: F.get(F.split(value, "[./-]"), F.lit(i)).try_cast("int")
+    return (part(0) <= 12) & (part(1) > 12)
+
+
+def _day_number(value: Column) -> Column:
+    """Days from FIRST_DAY to a date in any of the formats; NULL if there is no such day."""
+    parts = F.split(value, "[./-]")
+    a, b = [F.lpad(F.get(parts, F.lit(i)), 2, "0") for i in (0, 1)]
+    year = F.get(parts, F.lit(2))
+    iso = (F.when(value.rlike("^[0-9]{4}-"), value).when(_month_first(value), F.concat_ws("-", year, a, b))
+           .otherwise(F.concat_ws("-", year, b, a)))
+    return F.datediff(F.try_to_date(iso, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+
+
+def _other_date(value: Column, key: str) -> Column:
+    """The pseudonym of a date, in its format."""
+    def moved(n: Column) -> Column:
+        day = feistel(F.floor(n / DAY_LOW), n % DAY_LOW, DAY_HIGH, DAY_LOW, key)
+        return (day["l"] * DAY_LOW + day["r"]).cast("int")
+
+    date = lambda n: F.date_add(F.lit(FIRST_DAY).cast("date"), n)
+    once = moved(_day_number(value))
+    # A date with the month first stays one only if its day is above 12, so it moves on until it is.
+    late = F.aggregate(F.sequence(F.lit(1), F.lit(40)), once, lambda n, i: F.when(F.dayofmonth(date(n)) > 12, n).otherwise(moved(n)))
+    mark = F.regexp_extract(value, "[./-]", 0)
+    written = lambda day, form: F.when(value.rlike("^[0-9]{2}.[0-9]{2}.[0-9]"), F.date_format(day, form)).otherwise(
+        F.date_format(day, form.replace("dd", "d").replace("MM", "M")))
+    return (F.when(value.rlike("^[0-9]{4}-"), date(once).cast("string"))
+            .otherwise(F.replace(F.when(_month_first(value), written(date(late), "MM-dd-yyyy"))
+                                 .otherwise(written(date(once), "dd-MM-yyyy")), F.lit("-"), mark)))
+
+
 def kind_of(value: Column) -> Column:
     """The kind of a matched value, or NULL if it fails its kind's validity test."""
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     octets = F.forall(F.split(value, r"\."), lambda x: x.cast("int") <= 255)
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     area = F.substring(value, 1, 3)
     digits = _digits(value)
     card = _check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1)
     return (F.when(is_a("email"), "email")
             .when(is_a("ip"), F.when(octets, "ip"))
-            .when(is_a("date"), F.when(day.between(0, DAY_HIGH * DAY_LOW - 1), "date"))
+            .when(is_a("date") | is_a("local_date"), F.when(_day_number(value).between(0, DAY_HIGH * DAY_LOW - 1), "date"))
             .when(is_a("national_id"), F.when(~area.isin("000", "666") & (area < "900"), "national_id"))
             .when(is_a("phone"), "phone")
+            .when(is_a("phone_abroad"), F.when(F.length(digits).between(8, 15), "phone"))
+            .when(is_a("card_in_three"), F.when(card, "card"))
             .when(is_a("card"), F.when(card, "card").otherwise("account"))
             .when(is_a("token"), "token"))
 
@@ -100,11 +140,9 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     ip = feistel(part(0) * 256 + part(1), part(2) * 256 + part(3), 65536, 65536, key)
     address = F.concat_ws(".", *[x.cast("long").cast("string") for x in (
         F.floor(ip["l"] / 256), ip["l"] % 256, F.floor(ip["r"] / 256), ip["r"] % 256)])
-    n = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
-    day = feistel(F.floor(n / DAY_LOW), n % DAY_LOW, DAY_HIGH, DAY_LOW, key)
     digits = _digits(value)
     body = _permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(value, rf"^\+(?:[0-9]{{1,3}}(?=[ .(-])|{COUNTRY})", 0)
     local = F.substring(value, F.length(country) + 1, F.length(value))
     # The area code 000 and others are invalid, so the first three digits of an identifier are left to a valid range.
     area = F.substring(digits, 1, 3).cast("long")
@@ -114,7 +152,7 @@ def pseudonym(value: Column, kind: Column, key: str) -> Column:
     return (F.when(kind == "email", F.concat(letters, F.lit("@example.org")))
             .when(kind == "token", F.substring(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(value)))
             .when(kind == "ip", address)
-            .when(kind == "date", F.date_add(F.lit(FIRST_DAY).cast("date"), (day["l"] * DAY_LOW + day["r"]).cast("int")).cast("string"))
+            .when(kind == "date", _other_date(value, key))
             .when(kind == "national_id", _fill(value, F.concat(F.lpad(moved.cast("string"), 3, "0"),
                                                                F.lpad(person["r"].cast("string"), 6, "0"))))
             .when(kind == "phone", F.concat(country, _fill(local, _permute_digits(_digits(local), key))))
