@@ -89,9 +89,15 @@ def test_legacy_reduction(spark):
 def test_non_billable_zeroes_rates_keeps_amounts(spark):
     out = P.reprice(two_items(spark), req(spark, (1, 1, None, "-1-", None, None, None, "N", "why", "Y")))
     got = by_item(out, "standard_bill_rate_attr", "project_bill_rate_attr", "realized_bill_rate_attr",
-                  "project_bill_rate_amt", "bill_hold_flag")
-    assert got[1] == (D(0), D(0), D(0), D(1000), "N")
-    assert got[2] == (D(220), D(200), D(200), D(1000), "N")
+                  "project_bill_rate_amt", "bill_hold_flag", "billable_flag", "internal_comment")
+    assert got[1] == (D(0), D(0), D(0), D(1000), "N", "N", "why")
+    assert got[2] == (D(220), D(200), D(200), D(1000), "N", "Y", None)
+
+
+def test_rejected_requests_change_and_hold_nothing(spark):
+    out = P.reprice(two_items(spark), req(spark, (1, 1, "P1", "-1-9-", D(10), None, None, None, "unknown item", "BO"),
+                                          (2, 1, "P1", "--", D(10), None, None, None, "no selection", "BO")))
+    assert by_item(out, "realized_bill_rate_amt", "bill_hold_flag", "request_id") == {i: (D(1000), "N", None) for i in (1, 2)}
 
 
 def test_hold_others_for_bo(spark):

@@ -68,10 +68,10 @@ def _flag_conflicts(tokens: DataFrame) -> DataFrame:
 
 def _match(costs: DataFrame, tokens: DataFrame, how: str) -> DataFrame:
     t = tokens.select(F.col("session_id").alias("_s"), F.col("expenditure_item_id").alias("_i"),
-                      "request_id", "req_project")
+                      *[c for c in tokens.columns if c not in ("session_id", "expenditure_item_id")])
     cond = ((costs.session_id == t._s) & (costs.expenditure_item_id == t._i)
             & (t.req_project.isNull() | (costs.project_number == t.req_project)))
-    return costs.join(t, cond, how).drop("_s", "_i", "req_project")
+    return costs.join(t, cond, how).drop("_s", "_i")
 
 
 def _request_totals(matched: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def _plan(costs: DataFrame, requests: DataFrame, kind, divides: tuple[str, ...],
     reqs = _requests(requests, kind)
     tokens = _flag_conflicts(explode_selections(reqs, ["req_project"]))
     clean_tokens = tokens.filter(~F.col("conflict"))
-    matched = _match(costs, clean_tokens, "left")
+    matched = _match(costs, clean_tokens.select("session_id", "expenditure_item_id", "request_id", "req_project"),
+                     "left").drop("req_project")
     totals = _request_totals(matched)
     conflicts = tokens.filter("conflict").select("request_id", "conflict").distinct()
     verdict = reqs.join(conflicts, "request_id", "left").join(totals, "request_id", "left")
@@ -115,25 +116,28 @@ def reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
     Percent: realized rate = project rate × (1 − pct/100), realized amount =
     quantity × realized rate. Target amount: realized amount = old agreed
     amount × adj_amt / sel_amt (sel_amt NULL: the selection's agreed total),
-    realized rate = realized amount / quantity. Both also set the agreed
-    amount to quantity × project rate, the billable flag (request value, else
-    the old one), the comment (justification without leading colons) and the
-    hold flag (the request's, NULL for 'BO' or none). Non-billable zeroes the
-    three rates and leaves amounts and hold. 'BO' puts a one-time hold ('O')
-    on the session's other items of the request's project. Nothing is rounded.
-    Returns every costs row, with the applied ``request_id`` (NULL when none).
+    realized rate = realized amount / quantity. Non-billable zeroes the three
+    rates and leaves amounts and hold. All set the billable flag (request
+    value, else the old one) and the comment (justification without leading
+    colons); all but non-billable also set the agreed amount to quantity ×
+    project rate and the hold flag (the request's, NULL for 'BO' or none). 'BO'
+    puts a one-time hold ('O') on the session's other items of the request's
+    project. Requests that :func:`validate_requests` rejects change nothing.
+    Nothing is rounded. Returns every costs row, with the applied
+    ``request_id`` (NULL when none).
     """
-    matched, accepted = _plan(costs, requests, repricing_kind, ("percent", "amount"), ("amount",))
-    acc = accepted.select("request_id", "kind", "adj_pct", "adj_amt", F.col("sel_amt").alias("_sel"),
-                          "selection_amt", "req_billable", "justification", "req_hold", "req_project")
-    rows = matched.join(acc, "request_id", "left")
+    accepted = request_verdicts(costs, requests).filter("status = 'ok'").select(
+        "request_id", "session_id", "item_list", "kind", "adj_pct", "adj_amt", _effective_sel_amt().alias("_sel"),
+        "req_billable", "justification", "req_hold", "req_project")
+    # An accepted request shares no item with another one, so a costs row meets one of them at most.
+    tokens = explode_selections(accepted, [c for c in accepted.columns if c not in ("request_id", "session_id", "item_list")])
+    rows = _match(costs, tokens.drop("form"), "left")
     k = F.col("kind")
     q, prate, pamt = F.col("quantity"), F.col("project_bill_rate_attr"), F.col("project_bill_rate_amt")
-    sel = F.coalesce(F.col("_sel"), F.col("selection_amt"))
     pct_rate = prate * (F.lit(100) - F.col("adj_pct")) / F.lit(100)
-    tgt_amt = F.try_divide(pamt * F.col("adj_amt"), sel)
-    tgt_rate = F.try_divide(pamt * F.col("adj_amt"), sel * q)
-    changed = k.isin("percent", "amount")
+    tgt_amt = F.try_divide(pamt * F.col("adj_amt"), F.col("_sel"))
+    tgt_rate = F.try_divide(pamt * F.col("adj_amt"), F.col("_sel") * q)
+    priced = k.isin("percent", "amount")
     zero = F.lit(0).cast(MONEY)
     out = rows.withColumns({
         "realized_bill_rate_attr": money(F.when(k == "percent", pct_rate).when(k == "amount", tgt_rate)
@@ -142,17 +146,16 @@ def reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
                                         .otherwise(F.col("realized_bill_rate_amt"))),
         "standard_bill_rate_attr": F.when(k == "nonbillable", zero).otherwise(F.col("standard_bill_rate_attr")),
         "project_bill_rate_attr": F.when(k == "nonbillable", zero).otherwise(prate),
-        "project_bill_rate_amt": money(F.when(changed, q * prate).otherwise(pamt)),
-        "billable_flag": F.when(changed, F.coalesce(F.col("req_billable"), F.col("billable_flag")))
+        "project_bill_rate_amt": money(F.when(priced, q * prate).otherwise(pamt)),
+        "billable_flag": F.when(k.isNotNull(), F.coalesce(F.col("req_billable"), F.col("billable_flag")))
                           .otherwise(F.col("billable_flag")),
-        "internal_comment": F.when(changed, strip_leading_colons("justification"))
+        "internal_comment": F.when(k.isNotNull(), strip_leading_colons("justification"))
                              .otherwise(F.col("internal_comment")),
-        "bill_hold_flag": F.when(changed, F.when(F.col("req_hold") != "BO", F.col("req_hold")))
+        "bill_hold_flag": F.when(priced, F.when(F.col("req_hold") != "BO", F.col("req_hold")))
                            .otherwise(F.col("bill_hold_flag")),
     })
-    out = out.withColumn("request_id", F.when(k.isNotNull(), F.col("request_id")))
-    return hold_unselected(out, accepted).drop("kind", "adj_pct", "adj_amt", "_sel", "selection_amt",
-                                               "req_billable", "justification", "req_hold", "req_project")
+    return hold_unselected(out, accepted).drop("kind", "adj_pct", "adj_amt", "_sel", "req_billable", "justification",
+                                               "req_hold", "req_project")
 
 
 def hold_unselected(rows: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -198,15 +201,15 @@ def legacy_reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
     }).drop("kind", "adj_pct", "adj_amt", "_sel", "selection_amt")
 
 
-def validate_requests(costs: DataFrame, requests: DataFrame, selection_checks: bool = True) -> DataFrame:
-    """The first reason each repricing request would be rejected, or 'ok'.
+def request_verdicts(costs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each repricing request with its kind, the totals of its selection and a ``status``.
 
-    In order: 'no selection', 'unknown item' (a selected id matches no row),
-    'conflict' (an item also named by another request of the session), 'zero
-    quantity' (percent or amount request matching a zero or NULL quantity),
-    'zero selection amount' (amount request whose sel_amt, or the matched
-    agreed total when NULL, is zero or NULL). ``selection_checks=False`` skips
-    the first two, giving exactly the reasons :func:`reprice` rejects on.
+    The status is the first that applies: 'no selection', 'unknown item' (a
+    selected id matches no row), 'conflict' (an item also named by another
+    request of the session), 'zero quantity' (percent or amount request
+    matching a zero or NULL quantity), 'zero selection amount' (amount request
+    whose sel_amt, or the matched agreed total when NULL, is zero or NULL),
+    else 'ok'.
     """
     toks = selection_tokens()
     reqs = _requests(requests, repricing_kind).withColumn(
@@ -222,16 +225,20 @@ def validate_requests(costs: DataFrame, requests: DataFrame, selection_checks: b
     conflicts = conflicting_requests(tokens).withColumn("conflict", F.lit(True))
     v = reqs.join(per_req, "request_id", "left").join(conflicts, "request_id", "left")
     k = F.col("kind")
-    status = (F.when(F.lit(selection_checks) & (F.col("selected_items") == 0), "no selection")
-              .when(F.lit(selection_checks)
-                    & (F.coalesce(F.col("matched_items"), F.lit(0)) < F.col("selected_items")), "unknown item")
-              .when(F.col("conflict"), "conflict")
-              .when(k.isin("percent", "amount") & (F.col("zero_qty_rows") > 0), "zero quantity")
-              .when((k == "amount") & F.coalesce(_effective_sel_amt() == 0, F.lit(True)), "zero selection amount")
-              .otherwise("ok"))
-    return v.select("request_id", "session_id", F.col("selected_items").cast("bigint"),
-                    F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"),
-                    status.alias("status"))
+    return v.withColumn("status", (
+        F.when(F.col("selected_items") == 0, "no selection")
+        .when(F.coalesce(F.col("matched_items"), F.lit(0)) < F.col("selected_items"), "unknown item")
+        .when(F.col("conflict"), "conflict")
+        .when(k.isin("percent", "amount") & (F.col("zero_qty_rows") > 0), "zero quantity")
+        .when((k == "amount") & F.coalesce(_effective_sel_amt() == 0, F.lit(True)), "zero selection amount")
+        .otherwise("ok")))
+
+
+def validate_requests(costs: DataFrame, requests: DataFrame) -> DataFrame:
+    """The first reason each repricing request would be rejected, or 'ok'; see :func:`request_verdicts`."""
+    return request_verdicts(costs, requests).select(
+        "request_id", "session_id", F.col("selected_items").cast("bigint"),
+        F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"), "status")
 
 
 def _unrated() -> Column:

@@ -83,6 +83,32 @@ FROM d JOIN k ON k.rn = 1 AND k.session_id = d.session_id AND k.project_number =
 WHERE d.delta <> 0
 """
 
+ADJUSTMENT_REQUEST_VALIDATION_SQL = f"""
+WITH req AS (
+  SELECT *, CASE WHEN adj_pct IS NOT NULL AND adj_pct <> 0 THEN 'percent'
+                 WHEN billable_flag = 'N' THEN 'nonbillable' ELSE 'amount' END AS kind
+  FROM adjustment_requests),
+tok AS ({SELECTION_TOKENS_SQL}),
+n AS (SELECT request_id, COUNT(*) AS selected FROM tok GROUP BY 1),
+conf AS (SELECT DISTINCT t.request_id FROM tok t
+         JOIN (SELECT session_id, item FROM tok GROUP BY 1, 2 HAVING COUNT(*) > 1) s USING (session_id, item)),
+m AS (SELECT t.request_id, c.expenditure_item_id, c.quantity, c.project_bill_rate_amt FROM tok t
+      JOIN req r ON r.request_id = t.request_id
+      JOIN costs c ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
+       AND (r.project_number IS NULL OR c.project_number = r.project_number)),
+tot AS (SELECT request_id, COUNT(*) AS rows_, COUNT(DISTINCT expenditure_item_id) AS items,
+               SUM(CASE WHEN COALESCE(quantity, 0) = 0 THEN 1 ELSE 0 END) AS zq,
+               SUM(project_bill_rate_amt) AS sa FROM m GROUP BY 1)
+SELECT r.request_id, r.session_id, COALESCE(n.selected, 0) AS selected_items, COALESCE(tot.rows_, 0) AS matched_rows,
+  CASE WHEN COALESCE(n.selected, 0) = 0 THEN 'no selection'
+       WHEN COALESCE(tot.items, 0) < n.selected THEN 'unknown item'
+       WHEN r.request_id IN (SELECT request_id FROM conf) THEN 'conflict'
+       WHEN r.kind IN ('percent', 'amount') AND tot.zq > 0 THEN 'zero quantity'
+       WHEN r.kind = 'amount' AND COALESCE(COALESCE(r.sel_amt, tot.sa) = 0, TRUE) THEN 'zero selection amount'
+       ELSE 'ok' END AS status
+FROM req r LEFT JOIN n USING (request_id) LEFT JOIN tot USING (request_id)
+"""
+
 REPRICE_COLUMNS = ["session_id", "expenditure_item_id", "project_number", "quantity", "billable_flag",
                    "bill_hold_flag", "internal_comment", "standard_bill_rate_attr", "project_bill_rate_attr",
                    "realized_bill_rate_attr", "project_bill_rate_amt", "realized_bill_rate_amt"]
@@ -95,7 +121,7 @@ def reprice_selected_costs(spark: SparkSession, data_dir: str, out_dir: str | No
     repriced = P.reprice(costs if out_dir else costs.select(*REPRICE_COLUMNS), requests)
     if out_dir:
         write_snapshot(repriced.drop("request_id"), out_dir, "costs")
-        rejected = P.validate_requests(costs, requests, selection_checks=False).filter(F.col("status") != "ok")
+        rejected = P.validate_requests(costs, requests).filter(F.col("status") != "ok")
         write_snapshot(rejected, out_dir, "rejected_requests")
     return repriced.select(*REPRICE_COLUMNS)
 
@@ -106,29 +132,24 @@ WITH req AS (
                  WHEN billable_flag = 'N' THEN 'nonbillable' ELSE 'amount' END AS kind
   FROM adjustment_requests),
 tok AS ({SELECTION_TOKENS_SQL}),
-conf AS (SELECT DISTINCT t.request_id FROM tok t
-         JOIN (SELECT session_id, item FROM tok GROUP BY 1, 2 HAVING COUNT(*) > 1) s USING (session_id, item)),
-ok_tok AS (SELECT t.* FROM tok t WHERE t.request_id NOT IN (SELECT request_id FROM conf)),
-m AS (SELECT r.request_id, c.quantity, c.project_bill_rate_amt FROM costs c
-      JOIN ok_tok t ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
-      JOIN req r ON r.request_id = t.request_id AND (r.project_number IS NULL OR c.project_number = r.project_number)),
-tot AS (SELECT request_id, SUM(CASE WHEN COALESCE(quantity, 0) = 0 THEN 1 ELSE 0 END) AS zq,
-               SUM(project_bill_rate_amt) AS sa FROM m GROUP BY 1),
+verdict AS ({ADJUSTMENT_REQUEST_VALIDATION_SQL}),
+tot AS (SELECT r.request_id, SUM(c.project_bill_rate_amt) AS sa FROM costs c
+        JOIN tok t ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
+        JOIN req r ON r.request_id = t.request_id AND (r.project_number IS NULL OR c.project_number = r.project_number)
+        GROUP BY 1),
 acc AS (SELECT r.*, COALESCE(r.sel_amt, tot.sa) AS eff FROM req r LEFT JOIN tot USING (request_id)
-        WHERE r.request_id NOT IN (SELECT request_id FROM conf)
-          AND NOT (r.kind IN ('percent', 'amount') AND COALESCE(tot.zq, 0) > 0)
-          AND NOT (r.kind = 'amount' AND COALESCE(COALESCE(r.sel_amt, tot.sa) = 0, TRUE))),
+        WHERE r.request_id IN (SELECT request_id FROM verdict WHERE status = 'ok')),
 x AS (
   SELECT c.* REPLACE (CAST(c.quantity AS DECIMAL(38,12)) AS quantity,
                       CAST(c.project_bill_rate_attr AS DECIMAL(38,12)) AS project_bill_rate_attr,
                       CAST(c.project_bill_rate_amt AS DECIMAL(38,12)) AS project_bill_rate_amt), a.kind, a.adj_pct, a.adj_amt, a.eff, a.billable_flag AS req_billable, a.justification,
          a.bill_hold_flag AS req_hold
   FROM costs c LEFT JOIN (SELECT t.session_id, t.item, a.* EXCLUDE (session_id)
-                          FROM ok_tok t JOIN acc a USING (request_id)) a
+                          FROM tok t JOIN acc a USING (request_id)) a
     ON a.session_id = c.session_id AND a.item = c.expenditure_item_id
    AND (a.project_number IS NULL OR c.project_number = a.project_number))
 SELECT session_id, expenditure_item_id, project_number, CAST(quantity AS DECIMAL(18,6)) AS quantity,
-  CASE WHEN kind IN ('percent', 'amount') THEN COALESCE(req_billable, billable_flag) ELSE billable_flag END
+  CASE WHEN kind IS NOT NULL THEN COALESCE(req_billable, billable_flag) ELSE billable_flag END
     AS billable_flag,
   CASE WHEN expenditure_item_id IS NOT NULL AND EXISTS (
          SELECT 1 FROM acc b WHERE b.bill_hold_flag = 'BO' AND b.project_number IS NOT NULL
@@ -137,7 +158,7 @@ SELECT session_id, expenditure_item_id, project_number, CAST(quantity AS DECIMAL
                                AND t.item = x.expenditure_item_id)) THEN 'O'
        WHEN kind IN ('percent', 'amount') THEN CASE WHEN req_hold <> 'BO' THEN req_hold END
        ELSE bill_hold_flag END AS bill_hold_flag,
-  CASE WHEN kind IN ('percent', 'amount') THEN regexp_replace(justification, '^:+', '') ELSE internal_comment END
+  CASE WHEN kind IS NOT NULL THEN regexp_replace(justification, '^:+', '') ELSE internal_comment END
     AS internal_comment,
   CASE WHEN kind = 'nonbillable' THEN 0 ELSE standard_bill_rate_attr END AS standard_bill_rate_attr,
   CAST(CASE WHEN kind = 'nonbillable' THEN 0 ELSE project_bill_rate_attr END AS DECIMAL(18,6)) AS project_bill_rate_attr,
@@ -208,33 +229,6 @@ def adjustment_request_validation(spark: SparkSession, data_dir: str) -> DataFra
     return P.validate_requests(costs, read_table(spark, data_dir, "adjustment_requests"))
 
 
-ADJUSTMENT_REQUEST_VALIDATION_SQL = f"""
-WITH req AS (
-  SELECT *, CASE WHEN adj_pct IS NOT NULL AND adj_pct <> 0 THEN 'percent'
-                 WHEN billable_flag = 'N' THEN 'nonbillable' ELSE 'amount' END AS kind
-  FROM adjustment_requests),
-tok AS ({SELECTION_TOKENS_SQL}),
-n AS (SELECT request_id, COUNT(*) AS selected FROM tok GROUP BY 1),
-conf AS (SELECT DISTINCT t.request_id FROM tok t
-         JOIN (SELECT session_id, item FROM tok GROUP BY 1, 2 HAVING COUNT(*) > 1) s USING (session_id, item)),
-m AS (SELECT t.request_id, c.expenditure_item_id, c.quantity, c.project_bill_rate_amt FROM tok t
-      JOIN req r ON r.request_id = t.request_id
-      JOIN costs c ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
-       AND (r.project_number IS NULL OR c.project_number = r.project_number)),
-tot AS (SELECT request_id, COUNT(*) AS rows_, COUNT(DISTINCT expenditure_item_id) AS items,
-               SUM(CASE WHEN COALESCE(quantity, 0) = 0 THEN 1 ELSE 0 END) AS zq,
-               SUM(project_bill_rate_amt) AS sa FROM m GROUP BY 1)
-SELECT r.request_id, r.session_id, COALESCE(n.selected, 0) AS selected_items, COALESCE(tot.rows_, 0) AS matched_rows,
-  CASE WHEN COALESCE(n.selected, 0) = 0 THEN 'no selection'
-       WHEN COALESCE(tot.items, 0) < n.selected THEN 'unknown item'
-       WHEN r.request_id IN (SELECT request_id FROM conf) THEN 'conflict'
-       WHEN r.kind IN ('percent', 'amount') AND tot.zq > 0 THEN 'zero quantity'
-       WHEN r.kind = 'amount' AND COALESCE(COALESCE(r.sel_amt, tot.sa) = 0, TRUE) THEN 'zero selection amount'
-       ELSE 'ok' END AS status
-FROM req r LEFT JOIN n USING (request_id) LEFT JOIN tot USING (request_id)
-"""
-
-
 def explode_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request and selected item."""
     req = read_table(spark, data_dir, "adjustment_requests", ["request_id", "session_id", "item_list"])
