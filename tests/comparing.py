@@ -5,7 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 TABLES = ["costs", "contracts", "billing_events", "rates", "splits", "adjustment_requests", "hours_requests",
-          "invoice_requests", "invoices", "approval_decisions", "narrative_uploads", "report_responses"]
+          "invoice_requests", "invoices", "approval_decisions", "narrative_uploads", "report_responses",
+          "event_tag_requests", "cost_action_requests", "billing_replies"]
 
 
 def duck(data_dir: str):

@@ -49,9 +49,10 @@ def test_report_kind_filter_reaches_the_scan(spark, small_dir, capsys):
 
 
 # Jobs whose single-partition step receives at most one row per input partition: global counts, the one
-# latest approval document, and the per-partition offset table that numbers transactions.
+# latest approval document, and the per-partition offset table that numbers transactions and calls.
 GATHERS_ONE_ROW_PER_PARTITION = {"transfer_split_costs", "purge_sessions", "fetch_approval_queue",
-                                 "refresh_working_set"}
+                                 "refresh_working_set", "posting_status", "event_attribute_requests",
+                                 "apply_event_responses", "retag_posted_costs", "link_invoice_runs", "answered_event_calls"}
 
 
 @pytest.mark.parametrize("job", list(_jobs()))

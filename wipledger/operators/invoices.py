@@ -74,13 +74,14 @@ def invoice_category_totals(invoices: DataFrame, events: DataFrame) -> DataFrame
     return inv.join(cats, "session_id", "left")
 
 
-def link_invoice_runs(responses: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Tie each invoice run's job id, read from ``<result>`` in its response, to the draft invoices it produced.
+def link_invoice_runs(runs: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Tie each invoice run's job id, read from ``<result>`` in its reply, to the draft invoices it produced.
 
-    An invoice belongs to the run whose job id equals its ``request_id``.
+    ``runs`` holds request_id, session_id and the reply's body. An invoice
+    belongs to the run of its session whose job id equals its ``request_id``.
     """
-    runs = responses.select("request_key", "session_id",
-                            F.regexp_extract("body", r"<(?:\w+:)?result>\s*(\d+)\s*</(?:\w+:)?result>", 1)
-                            .try_cast("bigint").alias("job_id")).filter(F.col("job_id").isNotNull())
+    jobs = runs.select("request_id", "session_id",
+                       F.regexp_extract("body", r"<(?:\w+:)?result>\s*(\d+)\s*</(?:\w+:)?result>", 1)
+                       .try_cast("bigint").alias("job_id")).filter(F.col("job_id").isNotNull())
     inv = invoices.select("session_id", F.col("request_id").alias("job_id"), "invoice_id", "invoice_line_id")
-    return runs.join(inv, ["session_id", "job_id"], "left")
+    return jobs.join(inv, ["session_id", "job_id"], "left")

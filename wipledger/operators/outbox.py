@@ -9,7 +9,7 @@ Equal requests, which repeated input rows give, are sent once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from wipledger.functions.text import blank
 
@@ -24,13 +24,13 @@ def request_key(kind: str, *parts) -> Column:
 
 
 def to_outbox(df: DataFrame, kind: str, key_parts: list, method, resource, body: Column,
-              step=1) -> DataFrame:
-    """Shape any request rows into outbox rows."""
+              step=1, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Shape any request rows into outbox rows, beside the columns in ``keep``."""
     m = F.lit(method) if isinstance(method, str) else method
     r = F.lit(resource) if isinstance(resource, str) else resource
     s = step if isinstance(step, Column) else F.lit(step)
     return df.select(request_key(kind, "session_id", *key_parts, s, m, r, body).alias("request_key"), "session_id",
-                     s.cast("int").alias("step"), m.alias("method"), r.alias("resource"), body.alias("body")
+                     s.cast("int").alias("step"), m.alias("method"), r.alias("resource"), body.alias("body"), *keep
                      ).dropDuplicates(["request_key"])
 
 
@@ -92,18 +92,18 @@ EVENT_FIELDS = ["contract_line_number", "exp_bu_id", "exp_org_id", "dept_name",
 def event_requests(events: DataFrame) -> DataFrame:
     """Create-or-update request per open event: POST the whole event when local ('N'), else PATCH the amount.
 
-    ``request_key`` is derived from the request and the event's billing-group
-    key, so responses can be tied back to local events that have no id yet.
-    Events that are equal in all of it are numbered.
+    ``request_key`` is derived from all fields of the request, so responses
+    can be tied back to local events that have no id yet. Requests that are
+    equal in all fields are counted and told apart by a running number.
     """
     reqs = events.select(
         "request_id", "session_id", "project_number", "contract_number", "event_id", "event_num",
         F.when(F.col("fusion_flag") == "N", F.lit("POST")).otherwise(F.lit("PATCH")).alias("method"),
         F.col("bill_trns_amount").alias("amount"), "wip_category", "task_number",
         *[c for c in EVENT_FIELDS if c in events.columns])
-    keyed = reqs.withColumn("_key", request_key("event", *reqs.columns))
-    occurrence = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return keyed.withColumn("request_key", request_key("event", "_key", occurrence)).drop("_key")
+    counted = reqs.groupBy(*reqs.columns).agg(F.count(F.lit(1)).cast("int").alias("_equal"))
+    each = counted.select(*reqs.columns, F.explode(F.sequence(F.lit(1), F.col("_equal"))).alias("_copy"))
+    return each.withColumn("request_key", request_key("event", *reqs.columns, "_copy")).drop("_copy")
 
 
 def event_outbox(reqs: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def rates_only_requests(filled: DataFrame) -> DataFrame:
                      F.concat(F.lit("projectCosts/"), F.col("expenditure_item_id").cast("string")), body)
 
 
-def invoice_run_outbox(runs: DataFrame) -> DataFrame:
+def invoice_run_outbox(runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The invoice generation job request of each run, as an XML parameter document."""
     params = F.struct(F.col("business_unit_id").alias("BusinessUnitId"), F.col("bu_name").alias("BusinessUnit"),
                       F.col("contract_id").alias("ContractId"), F.col("contract_number").alias("ContractNumber"),
@@ -178,7 +178,7 @@ def invoice_run_outbox(runs: DataFrame) -> DataFrame:
                       F.col("invoice_date").cast("string").alias("InvoiceDate"),
                       F.col("project_id").alias("ProjectId"), F.col("project_name").alias("ProjectName"))
     return to_outbox(runs, "invoice_run", ["request_id"], "POST", "invoiceGenerationJob",
-                     F.to_xml(params, {"rowTag": "InvoiceRun"}))
+                     F.to_xml(params, {"rowTag": "InvoiceRun"}), keep=keep)
 
 
 def submit_outbox(invoices: DataFrame) -> DataFrame:

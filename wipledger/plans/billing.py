@@ -175,6 +175,18 @@ FROM x
 """
 
 
+def tag_costs_to_event(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Costs after tying the requested selections to their billing events; with ``out_dir`` writes the snapshot."""
+    columns = [*REPRICE_COLUMNS, "event_attr"]
+    costs = read_table(spark, data_dir, "costs", None if out_dir else columns)
+    tagged = P.tag_to_event(costs, read_table(spark, data_dir, "billing_events"),
+                            read_table(spark, data_dir, "event_tag_requests"))
+    if out_dir:
+        write_snapshot(tagged.drop("request_id"), out_dir, "costs")
+    return tagged.select("session_id", "expenditure_item_id", "project_number", "quantity", "billable_flag", "bill_hold_flag",
+                         "project_bill_rate_amt", "realized_bill_rate_attr", "realized_bill_rate_amt", "event_attr")
+
+
 def legacy_wip_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Costs after the older reduction-based repricing rule."""
     costs = read_table(spark, data_dir, "costs", ["session_id", "expenditure_item_id", "project_number",

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wipledger.config import checkpoint
 from wipledger.operators import contracts as C, events as E, invoices as I, outbox as O, reconcile as RC, rules as RU
 from wipledger.operators.ledger import selected_costs
 from wipledger.sources.sinks import write_snapshot
 from wipledger.plans.selection_sql import SELECTION_TOKENS_SQL
+from wipledger.schema import BILLING_GROUP
 from wipledger.sources.tables import read_table
 
 
@@ -198,41 +200,121 @@ FROM t
 """
 
 
-def draft_invoice(spark: SparkSession, data_dir: str, responses: DataFrame | None = None,
-                  post_only: bool = False) -> DataFrame:
-    """The next outbox of a draft invoice run, given the responses received so far.
+def answered_event_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event call of the invoice requests, numbered, with its reply."""
+    reqs = O.event_requests(E.scoped_open_events(read_table(spark, data_dir, "billing_events"),
+                                                 read_table(spark, data_dir, "invoice_requests")))
+    return RC.answered_calls(RC.number_calls(reqs), read_table(spark, data_dir, "billing_replies"))
 
-    Round 1 (no responses): create or update every open event of each invoice
-    request's scope. Round 2: for requests whose events all posted, the
-    invoice generation request, plus attribute patches of newly created
-    events. Round 3: once a run's response names its job id, a header update
-    and a submit action for each draft invoice the job produced. Requests
-    already answered are not sent again. ``post_only`` stops after posting:
-    round 2 then holds only the attribute patches of created events.
+
+def posting_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice request, how posting its open events went."""
+    return RC.posting_status(answered_event_calls(spark, data_dir))
+
+
+def event_attribute_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute patches for the events that the billing service has created."""
+    return RC.event_attribute_requests(answered_event_calls(spark, data_dir))
+
+
+def apply_event_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Billing events after applying the replies; with ``out_dir`` also writes events and retagged costs as snapshots."""
+    answered = answered_event_calls(spark, data_dir)
+    if out_dir:
+        answered = checkpoint(answered)
+    events = RC.apply_event_replies(read_table(spark, data_dir, "billing_events"), answered)
+    if out_dir:
+        write_snapshot(events, out_dir, "billing_events")
+        write_snapshot(RC.retag_costs(read_table(spark, data_dir, "costs"), answered).drop("retagged"), out_dir, "costs")
+    return events.select("session_id", "project_number", "contract_number", "contract_line_number", "wip_category",
+                         "task_number", "event_id", "event_num", "fusion_flag", "bill_trns_amount")
+
+
+def retag_posted_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Costs with the contract and number of the posted event they belong to; with ``out_dir`` writes the snapshot."""
+    columns = ["session_id", "expenditure_item_id", "event_attr", *BILLING_GROUP]
+    costs = RC.retag_costs(read_table(spark, data_dir, "costs", None if out_dir else columns), answered_event_calls(spark, data_dir))
+    if out_dir:
+        write_snapshot(costs.drop("retagged"), out_dir, "costs")
+    return costs.select("session_id", "expenditure_item_id", "project_number", "contract_number", "event_attr", "retagged")
+
+
+RETAG_POSTED_COSTS_SQL = """
+WITH e AS (
+  SELECT r.request_id, e.*, ROW_NUMBER() OVER (PARTITION BY r.request_id ORDER BY
+           COALESCE(e.fusion_flag, '') <> 'N', e.event_id NULLS FIRST, e.project_number NULLS FIRST, e.contract_number NULLS FIRST,
+           e.contract_line_number NULLS FIRST, e.wip_category NULLS FIRST, e.task_number NULLS FIRST, e.exp_bu_id NULLS FIRST,
+           e.exp_org_id NULLS FIRST, e.dept_name NULLS FIRST, e.bill_trns_amount) AS call_no
+  FROM invoice_requests r JOIN billing_events e ON e.session_id = r.session_id
+   AND e.project_number IS NOT NULL AND e.contract_number IS NOT NULL
+   AND (r.project_number IS NULL OR e.project_number = r.project_number)
+   AND (r.contract_number IS NULL OR e.contract_number = r.contract_number)
+  WHERE e.bill_trns_amount <> 0 AND COALESCE(e.invoicedstatus, 'Uninvoiced') <> 'Fully Invoiced'),
+ok AS (SELECT request_id, step, call_no, MAX(struct_pack(t := received_ts, i := reply_id, b := body)).b AS body
+       FROM billing_replies WHERE status IN (200, 201) GROUP BY ALL),
+posted AS (
+  SELECT e.*, CASE WHEN e.fusion_flag = 'N' THEN CAST(json_extract(o.body, '$.EventNumber') AS BIGINT) ELSE e.event_num END AS n
+  FROM e JOIN ok o ON o.request_id = e.request_id AND o.call_no = e.call_no AND o.step = 'event'
+  WHERE COALESCE(e.fusion_flag, '') <> 'N' OR EXISTS (
+    SELECT 1 FROM ok a WHERE a.request_id = e.request_id AND a.call_no = e.call_no AND a.step = 'attributes')),
+tags AS (
+  SELECT session_id, project_number, contract_number, contract_line_number, wip_category, task_number, exp_bu_id, exp_org_id,
+         dept_name, MAX(struct_pack(r := request_id, c := call_no, n := n)).n AS n
+  FROM posted WHERE n IS NOT NULL GROUP BY ALL)
+SELECT c.session_id, c.expenditure_item_id, c.project_number, c.contract_number,
+       CASE WHEN t.n IS NULL THEN c.event_attr ELSE c.contract_number || ' - ' || t.n END AS event_attr,
+       t.n IS NOT NULL AS retagged
+FROM costs c LEFT JOIN tags t ON c.event_attr IS NOT NULL AND t.session_id = c.session_id
+ AND t.project_number = c.project_number AND t.contract_number = c.contract_number
+ AND t.contract_line_number IS NOT DISTINCT FROM c.contract_line_num AND t.wip_category IS NOT DISTINCT FROM c.wip_category
+ AND t.task_number IS NOT DISTINCT FROM c.task_number AND t.exp_bu_id IS NOT DISTINCT FROM c.exp_bu_id
+ AND t.exp_org_id IS NOT DISTINCT FROM c.exp_org_id AND t.dept_name IS NOT DISTINCT FROM c.dept_name
+"""
+
+
+def _clean_runs(requests: DataFrame, answered: DataFrame, replies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Invoice requests without an open event call, and the replies to their runs."""
+    open_ = answered.filter(~F.col("posted")).select("request_id").distinct()
+    clean = requests.join(open_, "request_id", "left_anti")
+    runs = RC.counted_replies(replies).filter("step = 'run'").select("request_id", "accepted", "status", "body")
+    return clean, clean.select("request_id", "session_id").join(runs, "request_id")
+
+
+def link_invoice_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft invoice lines tied to the invoice run whose reply names their job id."""
+    _, runs = _clean_runs(read_table(spark, data_dir, "invoice_requests"), answered_event_calls(spark, data_dir),
+                          read_table(spark, data_dir, "billing_replies"))
+    return I.link_invoice_runs(runs.filter("accepted"), read_table(spark, data_dir, "invoices"))
+
+
+def draft_invoice(spark: SparkSession, data_dir: str, post_only: bool = False) -> DataFrame:
+    """Every call of the draft invoice runs that is due by now, in rounds, with the status of its reply.
+
+    Round 1: create or update every open event of each invoice request's scope.
+    Round 2: for created events, the patch of their attributes; for requests
+    whose events are all posted, the invoice run. Round 3: once a run's reply
+    names its job, a header update and a submit action for each draft invoice
+    of the job. Calls with a NULL status are still to be sent, and those that
+    failed to be sent again. ``post_only`` stops before the invoice runs.
     """
     requests = read_table(spark, data_dir, "invoice_requests")
-    event_reqs = O.event_requests(E.scoped_open_events(read_table(spark, data_dir, "billing_events"), requests))
-    posts = O.event_outbox(event_reqs)
-    if responses is None:
-        return posts
-    batches = event_reqs.select("request_key", "request_id", F.lit(1).alias("step"))
-    status = RC.posting_status(batches, responses, batch="request_id")
-    clean = requests.join(status.filter(F.col("posted") == "Y").select("request_id"), "request_id", "left_semi")
-    clean = clean.unionByName(requests.join(batches.select("request_id"), "request_id", "left_anti"))
-    runs = C.invoice_run_contracts(clean, read_table(spark, data_dir, "contracts"))
-    run_out = O.invoice_run_outbox(runs)
-    attrs = RC.event_attribute_requests(event_reqs, responses).select(*O.OUTBOX_COLUMNS)
+    answered = checkpoint(answered_event_calls(spark, data_dir))
+    posts = (O.event_outbox(answered.drop(*RC.REPLY_COLUMNS))
+             .join(answered.select("request_key", "status"), "request_key").withColumn("round", F.lit(1)))
+    patches = RC.event_attribute_requests(answered).select(*O.OUTBOX_COLUMNS, "status").withColumn("round", F.lit(2))
     if post_only:
-        return attrs.join(responses.select("request_key"), "request_key", "left_anti")
-    run_resp = responses.join(run_out.select("request_key", "session_id"), "request_key", "inner")
-    linked = I.link_invoice_runs(run_resp, read_table(spark, data_dir, "invoices")).filter(
-        F.col("invoice_id").isNotNull())
+        return posts.unionByName(patches)
+    clean, replies = _clean_runs(requests, answered, read_table(spark, data_dir, "billing_replies"))
+    runs = O.invoice_run_outbox(C.invoice_run_contracts(clean, read_table(spark, data_dir, "contracts")), ("request_id",))
+    runs = runs.join(replies.select("request_id", "status"), "request_id", "left").drop("request_id")
+    linked = I.link_invoice_runs(replies.filter("accepted"), read_table(spark, data_dir, "invoices"))
     invoices = read_table(spark, data_dir, "invoices").join(
-        linked.select("session_id", "invoice_id").distinct(), ["session_id", "invoice_id"], "left_semi")
+        linked.filter(F.col("invoice_id").isNotNull()).select("session_id", "invoice_id").distinct(),
+        ["session_id", "invoice_id"], "left_semi")
     levels = C.approval_level(read_table(spark, data_dir, "costs", ["session_id", "project_number",
                                                                      "job_approval_id"]),
                               read_table(spark, data_dir, "contracts"))
     headers = O.header_outbox(I.invoice_headers(invoices, levels))
     submits = O.submit_outbox(I.submit_invoices(invoices)).withColumn("step", F.lit(2))
-    nxt = run_out.unionByName(attrs).unionByName(headers).unionByName(submits)
-    return nxt.join(responses.select("request_key"), "request_key", "left_anti")
+    last = headers.unionByName(submits).withColumns({"status": F.lit(None).cast("int"), "round": F.lit(3)})
+    return posts.unionByName(patches).unionByName(runs.withColumn("round", F.lit(2))).unionByName(last)

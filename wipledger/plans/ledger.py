@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wipledger.operators import ledger as G
+from wipledger.operators.selection import explode_selections
 from wipledger.operators.outbox import cost_action_outbox, transaction_outbox
 from wipledger.sources.sinks import write_snapshot
 from wipledger.sources.tables import read_table
@@ -78,3 +79,24 @@ FROM r JOIN costs c ON c.session_id = r.session_id AND c.expenditure_item_id = r
  AND (r.req_project IS NULL OR c.project_number = r.req_project)
 JOIN splits s ON s.session_id = r.session_id AND s.action IN ('SPLIT', 'TRANSFER')
 """
+
+
+def adjust_cost_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One adjust action per request and costs row that it selects; with ``out_dir`` writes the calls to the outbox."""
+    requests = read_table(spark, data_dir, "cost_action_requests").withColumnRenamed("expenditure_type", "expenditure_type_name")
+    details = ["adjustment_type_code", "justification", "quantity", "expenditure_type_name"]
+    plans = G.plan_cost_adjustments(read_table(spark, data_dir, "costs"), explode_selections(requests, details))
+    if out_dir:
+        write_snapshot(cost_action_outbox(plans, "cost_adjustment"), out_dir, "outbox")
+    return plans
+
+
+ADJUST_COST_ACTIONS_SQL = """
+WITH r AS (SELECT DISTINCT a.* EXCLUDE (item_list), TRY_CAST(TRIM(t) AS BIGINT) AS item
+           FROM cost_action_requests a, UNNEST(string_split(a.item_list, '-')) AS u(t)
+           WHERE regexp_full_match(TRIM(t), '[+-]?[0-9]+'))
+SELECT r.request_id, r.session_id, c.expenditure_item_id, r.adjustment_type_code, c.project_number, c.task_number,
+       regexp_replace(r.justification, '^:+|:+$', '', 'g') AS justification,
+       CAST(COALESCE(r.quantity, c.quantity) AS DECIMAL(18,6)) AS quantity, r.expenditure_type AS expenditure_type_name
+FROM r JOIN costs c ON c.session_id = r.session_id AND c.expenditure_item_id = r.item
+"""

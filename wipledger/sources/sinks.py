@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -25,12 +26,31 @@ def replace_sessions(current: DataFrame, fresh: DataFrame, sessions: DataFrame)
     return keep.unionByName(fresh.select(*current.columns))
 
 
-def append_request_log(outbox: DataFrame, responses: DataFrame, as_of: str) -> DataFrame:
+def call_history(outbox: DataFrame, responses: DataFrame, as_of: str) -> DataFrame:
     """Call history rows: URL, request, response and status of every call, failures included.
 
     A request without a response is logged with NULL response and status.
+    ``call_key`` is the same whenever the same call and outcome are logged again.
     """
-    j = outbox.join(responses.select("request_key", F.col("status").alias("response_code"),
+    j = outbox.join(responses.select("request_key", F.col("status").cast("bigint").alias("response_code"),
                                      F.col("body").alias("response")), "request_key", "left")
-    return j.select(F.col("url"), F.col("body").alias("request"), "response",
-                    F.col("response_code").cast("bigint"), F.lit(as_of).cast("timestamp_ntz").alias("created"))
+    outcome = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("request_key", "response_code", "response")]
+    return j.select(F.sha2(F.concat_ws("|", *outcome), 256).alias("call_key"), "url", F.col("body").alias("request"),
+                    "response", "response_code", F.lit(as_of).cast("timestamp_ntz").alias("created"))
+
+
+def append_once(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Append the rows whose key the table at ``path`` doesn't hold yet, and return the table.
+
+    A job that is repeated, after a failure or by mistake, thus adds nothing
+    twice. Of rows that two jobs appended at the same time, readers get one.
+    """
+    spark = rows.sparkSession
+    fresh = rows.dropDuplicates([key])
+    try:
+        fresh = fresh.join(spark.read.parquet(path).select(key), key, "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    fresh.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).dropDuplicates([key])
