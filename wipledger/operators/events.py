@@ -37,6 +37,46 @@ def wip_deltas(costs: DataFrame) -> DataFrame:
         "session_id", *BILLING_GROUP, money("delta").alias("delta"), "row_count")
 
 
+def requested_groups(deltas: DataFrame, contracts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Billing groups in each invoice request's scope that have a contract, with its terms in ``_t``."""
+    r = requests.select("request_id", F.col("session_id").alias("_rs"), F.col("project_number").alias("req_project"),
+                        F.col("contract_number").alias("req_contract"), "bill_thru")
+    terms = (contracts.filter(F.col("project_number").isNotNull() & F.col("contract_number").isNotNull())
+             .groupBy("session_id", "project_number", "contract_number")
+             .agg(F.min(F.struct(F.col("contract_id").isNull().alias("_n"), F.col("contract_id").alias("_c"),
+                                 F.col("project_id").alias("_p"), "currency_code", "bu_name",
+                                 "contract_type_name")).alias("_t")))
+    return join_request_scope(deltas, r).drop("_rs").join(terms, ["session_id", "project_number", "contract_number"], "inner")
+
+
+def repricing_effects(costs: DataFrame, contracts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per invoice request and billing group, the write-down event's amount before and after repricing.
+
+    ``costs`` carries the agreed and realized amounts twice: as stored, in
+    ``old_agreed`` and ``old_realized``, and as repriced. Both sides follow
+    :func:`wip_deltas` and :func:`generate_events` and are summed in one
+    aggregation. Where a side gives no event, its amount is 0; groups without
+    an event on either side are left out.
+    """
+    def event_amount(agreed: str, realized: str) -> Column:
+        zero = F.lit(0)
+        differs = F.coalesce(F.col(agreed), zero) != F.coalesce(F.col(realized), zero)
+        delta = F.sum(F.when(differs, F.col(agreed))) - F.sum(F.when(differs, F.col(realized)))
+        return F.coalesce(money(delta), zero)
+
+    groups = (costs.filter(F.col("project_number").isNotNull() & F.col("contract_number").isNotNull())
+              .groupBy("session_id", *BILLING_GROUP)
+              .agg(event_amount("old_agreed", "old_realized").alias("_before"),
+                   event_amount("project_bill_rate_amt", "realized_bill_rate_amt").alias("_after"))
+              .filter("_before <> 0 or _after <> 0"))
+    amount = lambda c: F.round(-F.col(c), 2).cast(CENTS)
+    return (requested_groups(groups, contracts, requests)
+            .select("request_id", "session_id", "project_number", "contract_number",
+                    F.col("contract_line_num").alias("contract_line_number"), "wip_category", "task_number", "exp_bu_id",
+                    "exp_org_id", "dept_name", amount("_before").alias("amount_before"), amount("_after").alias("amount_after"))
+            .filter("amount_before <> 0 or amount_after <> 0"))
+
+
 def generate_events(deltas: DataFrame, contracts: DataFrame, requests: DataFrame) -> DataFrame:
     """One local 'WIP Adjustment' event per billing group in each invoice request's scope.
 
@@ -46,15 +86,7 @@ def generate_events(deltas: DataFrame, contracts: DataFrame, requests: DataFrame
     contract type come from the lowest (contract_id, project_id) such row.
     The amount is −delta rounded to cents, dated on the bill-through date.
     """
-    r = requests.select("request_id", F.col("session_id").alias("_rs"), F.col("project_number").alias("req_project"),
-                        F.col("contract_number").alias("req_contract"), "bill_thru")
-    scoped = join_request_scope(deltas, r).drop("_rs")
-    terms = (contracts.filter(F.col("project_number").isNotNull() & F.col("contract_number").isNotNull())
-             .groupBy("session_id", "project_number", "contract_number")
-             .agg(F.min(F.struct(F.col("contract_id").isNull().alias("_n"), F.col("contract_id").alias("_c"),
-                                 F.col("project_id").alias("_p"), "currency_code", "bu_name",
-                                 "contract_type_name")).alias("_t")))
-    j = scoped.join(terms, ["session_id", "project_number", "contract_number"], "inner")
+    j = requested_groups(deltas, contracts, requests)
     return j.select(
         "request_id", "session_id", "project_number", "contract_number",
         F.col("contract_line_num").alias("contract_line_number"), "wip_category", "task_number", "exp_bu_id",

@@ -126,7 +126,8 @@ def reprice_selected_costs(spark: SparkSession, data_dir: str, out_dir: str | No
     return repriced.select(*REPRICE_COLUMNS)
 
 
-REPRICE_SELECTED_COSTS_SQL = f"""
+# The comment before the last FROM is where further columns of the costs go.
+REPRICED_SQL = f"""
 WITH req AS (
   SELECT *, CASE WHEN adj_pct IS NOT NULL AND adj_pct <> 0 THEN 'percent'
                  WHEN billable_flag = 'N' THEN 'nonbillable' ELSE 'amount' END AS kind
@@ -170,9 +171,58 @@ SELECT session_id, expenditure_item_id, project_number, CAST(quantity AS DECIMAL
             ELSE project_bill_rate_amt END AS DECIMAL(18,6)) AS project_bill_rate_amt,
   CAST(CASE WHEN kind = 'percent' THEN quantity * project_bill_rate_attr * (100 - adj_pct) * 0.01
             WHEN kind = 'amount' THEN project_bill_rate_amt * adj_amt / eff
-            ELSE realized_bill_rate_amt END AS DECIMAL(18,6)) AS realized_bill_rate_amt
+            ELSE realized_bill_rate_amt END AS DECIMAL(18,6)) AS realized_bill_rate_amt /* further columns */
 FROM x
 """
+REPRICE_SELECTED_COSTS_SQL = REPRICED_SQL
+
+
+def bill_repriced_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How repricing changes each invoice request's write-down events, by billing group.
+
+    With ``out_dir``, also writes the repriced costs and the events table that follows from them.
+    """
+    costs = read_table(spark, data_dir, "costs")
+    if not out_dir:
+        costs = costs.select(*dict.fromkeys(REPRICE_COLUMNS + DELTA_COSTS))
+    both = costs.withColumns({"old_agreed": F.col("project_bill_rate_amt"), "old_realized": F.col("realized_bill_rate_amt")})
+    repriced = P.reprice(both, read_table(spark, data_dir, "adjustment_requests"))
+    contracts = read_table(spark, data_dir, "contracts")
+    requests = read_table(spark, data_dir, "invoice_requests")
+    if out_dir:
+        repriced = checkpoint(repriced)
+        write_snapshot(repriced.drop("request_id", "old_agreed", "old_realized"), out_dir, "costs")
+        events = E.generate_events(E.wip_deltas(repriced), contracts, requests)
+        write_snapshot(E.replace_adjustment_events(read_table(spark, data_dir, "billing_events"), events, requests), out_dir,
+                       "billing_events")
+    return E.repricing_effects(repriced, contracts, requests)
+
+
+def _events_sql(costs: str) -> str:
+    """The write-down events' groups and amounts, from the named costs."""
+    return f"""
+  SELECT r.request_id, c.session_id, c.project_number, c.contract_number, c.contract_line_num AS contract_line_number,
+         c.wip_category, c.task_number, c.exp_bu_id, c.exp_org_id, c.dept_name,
+         CAST(ROUND(SUM(c.realized_bill_rate_amt) - SUM(c.project_bill_rate_amt), 2) AS DECIMAL(18,2)) AS amount
+  FROM invoice_requests r JOIN {costs} c ON c.session_id = r.session_id
+   AND (r.project_number IS NULL OR c.project_number = r.project_number)
+   AND (r.contract_number IS NULL OR c.contract_number = r.contract_number)
+  WHERE COALESCE(c.project_bill_rate_amt, 0) <> COALESCE(c.realized_bill_rate_amt, 0)
+    AND EXISTS (SELECT 1 FROM contracts k WHERE k.session_id = c.session_id AND k.project_number = c.project_number
+                 AND k.contract_number = c.contract_number)
+  GROUP BY ALL"""
+
+
+GROUP_COLUMNS_SQL = ", contract_number, contract_line_num, wip_category, task_number, exp_bu_id, exp_org_id, dept_name"
+
+BILL_REPRICED_COSTS_SQL = f"""
+WITH after AS ({REPRICED_SQL.replace("/* further columns */", GROUP_COLUMNS_SQL)}),
+e AS (SELECT *, 'before' AS side FROM ({_events_sql("costs")}) UNION ALL SELECT *, 'after' FROM ({_events_sql("after")}))
+SELECT request_id, session_id, project_number, contract_number, contract_line_number, wip_category, task_number, exp_bu_id,
+       exp_org_id, dept_name, CAST(COALESCE(SUM(amount) FILTER (side = 'before'), 0) AS DECIMAL(18,2)) AS amount_before,
+       CAST(COALESCE(SUM(amount) FILTER (side = 'after'), 0) AS DECIMAL(18,2)) AS amount_after
+FROM e GROUP BY ALL HAVING amount_before <> 0 OR amount_after <> 0
+"""
 
 
 def tag_costs_to_event(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from wipledger.operators.categories import wip_category_rows
 from wipledger.sources import loaders as L
 from wipledger.sources import reports as R
 from wipledger.sources.sinks import replace_sessions, write_snapshot
+from wipledger.schema import MONEY
 from wipledger.sources.tables import read_table
 
 REFRESHED_REPORTS = ["project_costs", "project_contracts", "project_events", "invoice_history", "matter_credits",
@@ -79,6 +80,37 @@ def refresh_working_set(spark: SparkSession, data_dir: str, out_dir: str | None
     return summary
 
 
+AMOUNT = "realized_bill_rate_amt"
+
+
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that a refresh of the costs would add, drop or change, for each session with a readable cost report.
+
+    Stored and reported rows are put below each other and summed per item in
+    one aggregation, so NULL item ids meet as one group. An item is 'changed'
+    when its realized amounts differ. Right after a refresh nothing is left.
+    """
+    decoded = checkpoint(R.decode_reports(read_table(spark, data_dir, "report_responses")
+                                          .filter(F.col("report") == "project_costs")).filter(F.col("xml").isNotNull()))
+    key = ["session_id", "expenditure_item_id"]
+    sessions = refreshed_sessions(decoded)
+    stored = read_table(spark, data_dir, "costs", [*key, AMOUNT]).join(sessions, "session_id", "left_semi")
+    return compare_items(stored, L.load_costs(decoded).select(*key, AMOUNT))
+
+
+def compare_items(stored: DataFrame, reported: DataFrame) -> DataFrame:
+    """Per (session, item), rows and realized amounts on both sides where the item's amounts or presence differ."""
+    both = stored.withColumn("_new", F.lit(False)).unionByName(reported.withColumn("_new", F.lit(True)))
+    old, new = F.when(~F.col("_new"), F.col(AMOUNT)), F.when(F.col("_new"), F.col(AMOUNT))
+    items = both.groupBy("session_id", "expenditure_item_id").agg(
+        F.count(F.when(~F.col("_new"), 1)).alias("stored_rows"), F.count(F.when(F.col("_new"), 1)).alias("report_rows"),
+        F.sum(old).cast(MONEY).alias("stored_amount"), F.sum(new).cast(MONEY).alias("report_amount"))
+    change = (F.when(F.col("stored_rows") == 0, F.lit("added")).when(F.col("report_rows") == 0, F.lit("dropped"))
+              .when(~F.col("stored_amount").eqNullSafe(F.col("report_amount")), F.lit("changed")))
+    return items.select("session_id", "expenditure_item_id", change.alias("change"), "stored_rows", "report_rows",
+                        "stored_amount", "report_amount").filter(F.col("change").isNotNull())
+
+
 def session_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session: which report kinds a refresh needs arrived decodable, the latest arrival, and what is missing.
 
