@@ -38,6 +38,51 @@ def test_side_outputs(spark, small_dir):
     assert written(spark, d("submit"), "outbox").select("request_key").distinct().count() == subs.count()
 
 
+def test_rate_backfill_writes_every_costs_row(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="rates-")
+    filled = billing.populate_rates(spark, odd_dir, out)
+    before = spark.read.parquet(os.path.join(odd_dir, "costs.parquet"))
+    after = written(spark, out, "costs")
+    rated = "coalesce(standard_bill_rate_attr, 0) <> 0 and coalesce(project_bill_rate_attr, 0) <> 0"
+    assert after.columns == before.columns and after.count() == before.count()
+    # Rows with rates stay as they are; the others are those that the job returns.
+    assert before.filter(rated).exceptAll(after).count() == 0
+    assert filled.drop("match_count").exceptAll(after.select(*filled.drop("match_count").columns)).count() == 0
+
+
+def test_cost_imports_have_unique_keys_and_references(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="imports-")
+    rows = ledger.cost_import_requests(spark, small_dir, out)
+    box = written(spark, out, "outbox")
+    comments = rows.filter("kind = 'comment'").select("request_id", "expenditure_item_id").distinct().count()
+    assert box.count() == box.select("request_key").distinct().count() == rows.filter("kind <> 'comment'").count() + comments
+    references = box.select(F.get_json_object("body", "$.OriginalTransactionReference").alias("r")).filter("r is not null")
+    assert references.count() == references.distinct().count() == rows.filter("kind <> 'comment'").count()
+    totals = rows.filter("source = 'hours'").groupBy("request_id", "expenditure_item_id").agg(F.sum("quantity").alias("q"))
+    assert totals.count() > 0 and totals.filter("q <> 0").count() == 0
+    assert written(spark, out, "import_batches").count() > 0
+
+
+def test_a_hot_session_is_split_over_tasks(spark):
+    """One session has nine tenths of the selected items, and its destinations meet them in tasks of about equal size."""
+    from wipledger.operators.ledger import with_destinations
+    items = spark.range(40_000).select(F.lit(1).alias("request_id"), F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).alias("session_id"),
+                                       F.col("id").alias("expenditure_item_id"))
+    splits = spark.createDataFrame([(7, "P1", None, None, None, "SPLIT"), (7, "P2", None, None, None, "SPLIT"), (7, "P3", None, None, None, "X")],
+                                   "session_id long, project_number string, task_number string, quantity int, percentage int, action string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = with_destinations(items, splits, ("SPLIT",)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    sizes = [r["count"] for r in tasks]
+    assert sum(sizes) == 72_000 and len(sizes) == 8 and max(sizes) < 2 * 72_000 / 8
+
+
 def test_bulk_requests_cover_each_task_once(spark, small_dir):
     out = tempfile.mkdtemp(prefix="bulk-")
     from wipledger.plans import approvals

@@ -22,7 +22,8 @@ def test_load_with_rejects_routes_bad_rows(spark):
 
 
 def test_backfill_applies_only_accepted_items(spark):
-    costs = spark.createDataFrame([(1, 1, D(2), None, None), (1, 2, D(3), None, None)],
+    # Item 1 has two unrated rows of different quantity and one that has its rates.
+    costs = spark.createDataFrame([(1, 1, D(2), None, None), (1, 1, D(5), D(9), None), (1, 1, D(7), D(9), D(9)), (1, 2, D(3), None, None)],
                                   "session_id bigint, expenditure_item_id bigint, quantity decimal(18,6), "
                                   "standard_bill_rate_attr decimal(18,6), project_bill_rate_attr decimal(18,6)")
     for c in ("realized_bill_rate_attr", "standard_bill_rate_amt", "project_bill_rate_amt", "realized_bill_rate_amt"):
@@ -30,14 +31,14 @@ def test_backfill_applies_only_accepted_items(spark):
     rates = spark.createDataFrame([(1, 1, D(10), D(8)), (1, 2, D(20), D(16))],
                                   "session_id bigint, expenditure_item_id bigint, standard_rate decimal(18,6), "
                                   "agreement_rate decimal(18,6)")
-    filled = P.backfill_rates(costs, rates)
-    out = O.rates_only_requests(filled)
+    out = O.rates_only_requests(P.backfill_rates(costs, rates))
     keys = {r["resource"]: r["request_key"] for r in out.collect()}
     made_up = [(keys["projectCosts/1"], 200, "{}"), (keys["projectCosts/2"], 500, "error")]  # invented responses
     resp = spark.createDataFrame(made_up, "request_key string, status int, body string")
-    got = {r["expenditure_item_id"]: r["project_bill_rate_amt"] for r in
-           P.accepted_backfill(costs, filled, out, resp).collect()}
-    assert got == {1: D(16), 2: None}
+    snapshot = P.accepted_backfill(costs, rates, out, resp)
+    assert snapshot.columns == costs.columns
+    got = {(r["expenditure_item_id"], int(r["quantity"])): r["project_bill_rate_amt"] for r in snapshot.collect()}
+    assert got == {(1, 2): D(16), (1, 5): D(40), (1, 7): None, (2, 3): None}
 
 
 def test_purge_leaves_other_sessions(spark):

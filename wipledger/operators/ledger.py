@@ -13,10 +13,13 @@ from wipledger.config import checkpoint
 from wipledger.functions.money import money
 from wipledger.functions.text import strip_colons
 from wipledger.operators.selection import explode_selections, select_items
+from wipledger.schema import MONEY
 
 COPIED = ["transaction_source", "document_name", "unit_of_measure", "person_name", "expenditure_item_date",
           "exp_org_id", "expenditure_type_name"]
 MULTI_SPLIT = "MULTI_SPLIT_TRANS"
+# Items of one session are joined with its destinations in this many parts.
+PARTS = 64
 
 
 def selected_costs(costs: DataFrame, requests: DataFrame, attrs: tuple[str, ...] = ("justification",)) -> DataFrame:
@@ -31,6 +34,20 @@ def split_quantity(item_qty, split_qty, pct):
     return money(F.coalesce(split_qty, item_qty * pct / F.lit(100)))
 
 
+def with_destinations(items: DataFrame, splits: DataFrame, actions: tuple[str, ...]) -> DataFrame:
+    """Each selected item beside every destination of its session with one of the actions.
+
+    A session has few destinations but may hold most items, so its items are
+    dealt into parts and the destinations repeated for each part.
+    """
+    dest = splits.filter(F.col("action").isin(*actions)).select(
+        F.col("session_id").alias("_s"), "action", F.col("project_number").alias("_p"), F.col("task_number").alias("_t"),
+        F.col("quantity").alias("_q"), F.col("percentage").alias("_pct"),
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_to"))
+    dealt = items.withColumn("_part", F.pmod(F.xxhash64("request_id", "expenditure_item_id"), F.lit(PARTS)).cast("int"))
+    return dealt.join(dest, (dealt.session_id == dest._s) & (dealt._part == dest._to), "inner").drop("_part", "_to", "_s")
+
+
 def _ledger_row(df: DataFrame, kind: str, project, task, quantity, orig) -> DataFrame:
     return df.select("request_id", "session_id", "expenditure_item_id", F.lit(kind).alias("kind"),
                      project.alias("project_number"), task.alias("task_number"), quantity.alias("quantity"),
@@ -41,30 +58,24 @@ def _ledger_row(df: DataFrame, kind: str, project, task, quantity, orig) -> Data
 def reverse_costs(costs: DataFrame, requests: DataFrame) -> DataFrame:
     """One reversal per selected costs row: −quantity on the item's own project and task."""
     sel = selected_costs(costs, requests)
-    return _ledger_row(sel, "reversal", F.col("project_number"), F.col("task_number"),
-                       money(-F.col("quantity")), F.col("orig_transaction_reference")) \
-        .withColumns({"status": F.lit("Pending"), "batch_name": F.col("session_id").cast("string")})
+    return pending(_ledger_row(sel, "reversal", F.col("project_number"), F.col("task_number"),
+                               money(-F.col("quantity")), F.col("orig_transaction_reference")))
+
 
 
 def split_transfer(costs: DataFrame, requests: DataFrame, splits: DataFrame) -> DataFrame:
     """A reversal per selected costs row, plus one row per multi-split destination of its session.
 
     Shares are not checked to total 100%. ``kind`` is 'reversal' or 'split'.
-    The split destinations of a session are few; adaptive execution
-    broadcasts them when small and splits a skewed session otherwise.
     """
     sel = selected_costs(costs, requests)
     rev = _ledger_row(sel, "reversal", F.col("project_number"), F.col("task_number"), money(-F.col("quantity")),
                       F.col("orig_transaction_reference"))
-    dest = splits.filter(F.col("action") == MULTI_SPLIT).select(
-        F.col("session_id").alias("_s"), F.col("project_number").alias("_p"), F.col("task_number").alias("_t"),
-        F.col("quantity").alias("_q"), F.col("percentage").alias("_pct"))
-    fan = sel.join(dest, sel.session_id == dest._s, "inner")
+    fan = with_destinations(sel, splits, (MULTI_SPLIT,))
     spl = _ledger_row(fan, "split", F.col("_p"), F.col("_t"),
                       split_quantity(F.col("quantity"), F.col("_q"), F.col("_pct")),
                       F.lit(None).cast("string"))
-    return rev.unionByName(spl).withColumns({"status": F.lit("Pending"),
-                                             "batch_name": F.col("session_id").cast("string")})
+    return pending(rev.unionByName(spl))
 
 
 def adjust_hours(costs: DataFrame, hours_requests: DataFrame) -> DataFrame:
@@ -102,10 +113,7 @@ def plan_splits(costs: DataFrame, requests: DataFrame, splits: DataFrame, defaul
     billable label.
     """
     sel = selected_costs(costs, requests)
-    dest = splits.filter(F.col("action").isin("SPLIT", "TRANSFER")).select(
-        F.col("session_id").alias("_s"), F.col("action"), F.col("project_number").alias("_p"),
-        F.col("task_number").alias("_t"), F.col("quantity").alias("_q"), F.col("percentage").alias("_pct"))
-    j = sel.join(dest, sel.session_id == dest._s, "inner")
+    j = with_destinations(sel, splits, ("SPLIT", "TRANSFER"))
     task = F.when((F.col("action") == "SPLIT") & F.col("_t").isNull(), F.col("task_number")).otherwise(F.col("_t"))
     label = (F.when(F.col("billable_flag") == "Y", F.lit("Set to Billable"))
              .when(F.col("billable_flag") == "N", F.lit("Set to nonbillable")))
@@ -170,6 +178,34 @@ def assign_references(txns: DataFrame, order: list[str]) -> DataFrame:
                                .otherwise(F.concat(F.lit("WIP-"), n)))
 
 
+def pending(rows: DataFrame) -> DataFrame:
+    """New transactions as they wait for their import: status 'Pending', one batch per session."""
+    return rows.withColumns({"status": F.lit("Pending"), "batch_name": F.col("session_id").cast("string")})
+
+
+def cost_imports(hours: DataFrame, transfers: DataFrame, transferred: DataFrame) -> DataFrame:
+    """Everything that hours adjustments and split transfers send, one row per request.
+
+    ``hours`` is :func:`adjust_hours` output, ``transfers`` :func:`split_transfer` output and ``transferred`` the selected
+    costs rows, whose 'comment' writes the justification back to the item.
+    Only reversals name the transaction they reverse. Transfers send no rates.
+    """
+    none = F.lit(None)
+    reversed_ = F.coalesce(F.when(F.col("kind") == "reversal", F.col("orig_transaction_reference")), F.lit(""))
+    rates = ["standard_rate", "project_rate", "realized_rate"]
+    no_rates = [none.cast(MONEY).alias(c) for c in rates]
+    item = ["request_id", "session_id", "expenditure_item_id"]
+    said = F.coalesce(F.col("justification"), F.lit("")).alias("internal_comment")
+    head = [*item, "kind", "project_number", "task_number", "quantity", reversed_.alias("reversed_reference")]
+    adjusted = hours.select(F.lit("hours").alias("source"), *head, said, *rates)
+    moved = transfers.select(F.lit("transfer").alias("source"), *head, F.lit("").alias("internal_comment"), *no_rates)
+    comments = transferred.select(
+        F.lit("transfer").alias("source"), *item, F.lit("comment").alias("kind"), none.cast("string").alias("project_number"),
+        none.cast("string").alias("task_number"), none.cast(MONEY).alias("quantity"), F.lit("").alias("reversed_reference"),
+        said, *no_rates)
+    return adjusted.unionByName(moved).unionByName(comments)
+
+
 def import_batches(txns: DataFrame) -> DataFrame:
     """The import runs needed for new transactions: one per (business unit, source, document, batch)."""
     return txns.select("bu_name", "transaction_source_id", "document_id", "batch_name").distinct()

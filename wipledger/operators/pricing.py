@@ -16,7 +16,7 @@ from wipledger.functions.money import money, round_money
 from wipledger.functions.selection import selection_tokens
 from wipledger.functions.text import strip_leading_colons
 from wipledger.operators.selection import explode_selections
-from wipledger.schema import MONEY
+from wipledger.schema import MONEY, SUCCESS_STATUSES
 
 REQUEST_ATTRS = ["req_project", "adj_pct", "adj_amt", "sel_amt", "req_billable", "justification", "req_hold"]
 
@@ -253,32 +253,34 @@ def unrated_items(costs: DataFrame) -> DataFrame:
             .select("session_id", "project_id", "expenditure_item_id").distinct())
 
 
-def backfill_rates(costs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Fill rates of unrated cost rows from the session's rate lookups.
+def apply_rates(costs: DataFrame, rates: DataFrame) -> DataFrame:
+    """All costs rows, the unrated ones with rates from the session's rate lookups.
 
     Exactly one distinct matching rate row gives the standard and agreement
     rates (NULL as 0); none or several give 0 and 0. The project and realized
-    rates take the agreement rate; each amount is rate × quantity rounded half
-    away from zero to cents. Returns the unrated rows only, with
-    ``match_count``.
+    rates take the agreement rate; each amount is rate × the row's own
+    quantity, rounded half away from zero to cents. ``match_count`` counts the
+    rate rows of unrated rows and is NULL on all others.
     """
-    unrated = costs.filter(_unrated())
     lookups = (rates.distinct()
                .groupBy("session_id", "expenditure_item_id")
-               .agg(F.count(F.lit(1)).alias("match_count"),
+               .agg(F.count(F.lit(1)).alias("_n"),
                     F.max(F.struct("standard_rate", "agreement_rate")).alias("_r")))
-    j = unrated.join(lookups, ["session_id", "expenditure_item_id"], "left")
-    one = F.col("match_count") == 1
-    zero = F.lit(0).cast(MONEY)
+    j = costs.join(lookups, ["session_id", "expenditure_item_id"], "left")
+    one, q, zero = F.col("_n") == 1, F.col("quantity"), F.lit(0).cast(MONEY)
     std = F.when(one, F.coalesce(F.col("_r.standard_rate"), zero)).otherwise(zero)
     agr = F.when(one, F.coalesce(F.col("_r.agreement_rate"), zero)).otherwise(zero)
-    q = F.col("quantity")
-    return (j.withColumns({
-        "match_count": F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint"),
-        "standard_bill_rate_attr": money(std), "project_bill_rate_attr": money(agr),
-        "realized_bill_rate_attr": money(agr),
-        "standard_bill_rate_amt": round_money(std * q), "project_bill_rate_amt": round_money(agr * q),
-        "realized_bill_rate_amt": round_money(agr * q)}).drop("_r"))
+    new = {"standard_bill_rate_attr": money(std), "project_bill_rate_attr": money(agr), "realized_bill_rate_attr": money(agr),
+           "standard_bill_rate_amt": round_money(std * q), "project_bill_rate_amt": round_money(agr * q),
+           "realized_bill_rate_amt": round_money(agr * q),
+           "match_count": F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")}
+    old = {c: F.col(c) if c in costs.columns else F.lit(None) for c in new}
+    return j.withColumns({c: F.when(_unrated(), v).otherwise(old[c]) for c, v in new.items()}).drop("_n", "_r")
+
+
+def backfill_rates(costs: DataFrame, rates: DataFrame) -> DataFrame:
+    """The unrated rows only, with their new rates; see :func:`apply_rates`."""
+    return apply_rates(costs.filter(_unrated()), rates)
 
 
 def tag_to_event(costs: DataFrame, events: DataFrame, tag_requests: DataFrame) -> DataFrame:
@@ -310,25 +312,18 @@ def tag_to_event(costs: DataFrame, events: DataFrame, tag_requests: DataFrame) -
     return tagged.withColumn("event_attr", F.coalesce(F.col("_tag"), F.col("event_attr"))).drop("_tag")
 
 
-def accepted_backfill(costs: DataFrame, filled: DataFrame, outbox: DataFrame, responses: DataFrame) -> DataFrame:
-    """Costs with backfilled rates applied only to items whose rates update was accepted (status 200 or 201).
+def accepted_backfill(costs: DataFrame, rates: DataFrame, outbox: DataFrame, responses: DataFrame) -> DataFrame:
+    """All costs rows, with rates filled in only for items whose rates update was accepted (status 200 or 201).
 
-    ``filled`` is :func:`backfill_rates` output and ``outbox`` its rates-only
-    requests (:func:`wipledger.operators.outbox.rates_only_requests`), keyed
-    by session and item.
+    ``outbox`` holds the rates-only requests sent for the unrated items
+    (:func:`wipledger.operators.outbox.rates_only_requests`), keyed by session
+    and item. Every row of an accepted item gets its own amounts.
     """
-    from wipledger.schema import SUCCESS_STATUSES
     ok = (outbox.join(responses.filter(F.col("status").isin(*SUCCESS_STATUSES)).select("request_key"),
                       "request_key", "left_semi")
           .select("session_id", F.regexp_extract("resource", r"projectCosts/(\d+)", 1).cast("bigint")
-                  .alias("expenditure_item_id")).distinct())
-    rate_cols = ["standard_bill_rate_attr", "project_bill_rate_attr", "realized_bill_rate_attr",
-                 "standard_bill_rate_amt", "project_bill_rate_amt", "realized_bill_rate_amt"]
-    new = (filled.join(ok, ["session_id", "expenditure_item_id"], "left_semi")
-           .groupBy("session_id", "expenditure_item_id")
-           .agg(*[F.max(c).alias(f"_new_{c}") for c in rate_cols]))
-    j = costs.join(new, ["session_id", "expenditure_item_id"], "left")
-    hit = F.col("_new_standard_bill_rate_attr").isNotNull()
-    unrated = _unrated()
-    return j.withColumns({c: F.when(hit & unrated, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in rate_cols}) \
-        .drop(*[f"_new_{c}" for c in rate_cols])
+                  .alias("expenditure_item_id")).distinct().withColumn("_ok", F.lit(True)))
+    key = ["session_id", "expenditure_item_id"]
+    marked = costs.join(ok, key, "left")
+    filled = apply_rates(marked.filter("_ok"), rates).drop("match_count")
+    return marked.filter("_ok is null").unionByName(filled).drop("_ok")

@@ -311,14 +311,20 @@ WHERE regexp_full_match(TRIM(tok), '[+-]?[0-9]+') AND TRY_CAST(TRIM(tok) AS BIGI
 
 
 def populate_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unrated cost rows with rates and amounts filled from the session's rate lookups."""
+    """Unrated cost rows with rates and amounts filled from the session's rate lookups.
+
+    With ``out_dir``, also writes the costs with them filled in, and the rates update of each item to the outbox.
+    """
     cols = ["session_id", "expenditure_item_id", "quantity", "standard_bill_rate_attr", "project_bill_rate_attr"]
     costs = read_table(spark, data_dir, "costs", None if out_dir else cols)
-    filled = P.backfill_rates(costs, read_table(spark, data_dir, "rates"))
+    rates = read_table(spark, data_dir, "rates")
     if out_dir:
-        filled = checkpoint(filled)
-        write_snapshot(filled, out_dir, "rated_costs")
+        rated = checkpoint(P.apply_rates(costs, rates))
+        write_snapshot(rated.drop("match_count").select(*costs.columns), out_dir, "costs")
+        filled = rated.filter("match_count is not null")
         write_snapshot(rates_only_requests(filled), out_dir, "outbox")
+    else:
+        filled = P.backfill_rates(costs, rates)
     return filled.select("session_id", "expenditure_item_id", "match_count", "standard_bill_rate_attr",
                          "project_bill_rate_attr", "realized_bill_rate_attr", "standard_bill_rate_amt",
                          "project_bill_rate_amt", "realized_bill_rate_amt")

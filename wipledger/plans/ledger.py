@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wipledger.config import checkpoint
 from wipledger.operators import ledger as G
 from wipledger.operators.selection import explode_selections
-from wipledger.operators.outbox import cost_action_outbox, transaction_outbox
+from wipledger.operators.outbox import cost_action_outbox, justification_requests, transaction_outbox
+from wipledger.plans.selection_sql import SELECTION_TOKENS_SQL
 from wipledger.sources.sinks import write_snapshot
 from wipledger.sources.tables import read_table
 
@@ -31,10 +33,9 @@ def adjust_item_hours(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Reversal, adjusted hours and remainder rows for each hours request."""
     rows = G.adjust_hours(read_table(spark, data_dir, "costs"), read_table(spark, data_dir, "hours_requests"))
     if out_dir:
-        refd = G.assign_references(rows.withColumns({"status": F.lit("Pending"),
-                                                     "batch_name": F.col("session_id").cast("string")}),
-                                   ["session_id", "expenditure_item_id", "request_id", "kind", "quantity"])
+        refd = G.assign_references(G.pending(rows), TRANSFER_ORDER)
         write_snapshot(transaction_outbox(refd), out_dir, "outbox")
+        write_snapshot(G.import_batches(refd), out_dir, "import_batches")
     return rows.select("request_id", "session_id", "expenditure_item_id", "kind", "quantity", "standard_rate",
                        "project_rate", "realized_rate", "justification")
 
@@ -100,3 +101,55 @@ SELECT r.request_id, r.session_id, c.expenditure_item_id, r.adjustment_type_code
        CAST(COALESCE(r.quantity, c.quantity) AS DECIMAL(18,6)) AS quantity, r.expenditure_type AS expenditure_type_name
 FROM r JOIN costs c ON c.session_id = r.session_id AND c.expenditure_item_id = r.item
 """
+
+
+def cost_import_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All requests that hours adjustments and split transfers send: new transactions, and comments on transferred items.
+
+    With ``out_dir``, writes them to the outbox, the transactions with unique references, and the import runs they need.
+    """
+    costs, requests = read_table(spark, data_dir, "costs"), read_table(spark, data_dir, "adjustment_requests")
+    hours = G.adjust_hours(costs, read_table(spark, data_dir, "hours_requests"))
+    transfers = G.split_transfer(costs, requests, read_table(spark, data_dir, "splits"))
+    transferred = G.selected_costs(costs, requests)
+    if out_dir:
+        new = G.pending(hours.withColumn("source", F.lit("hours"))).unionByName(
+            transfers.withColumn("source", F.lit("transfer")), allowMissingColumns=True)
+        refd = checkpoint(G.assign_references(new, [*TRANSFER_ORDER, "source"]))
+        rates = ["standard_rate", "project_rate", "realized_rate"]
+        outbox = (transaction_outbox(refd.filter("source = 'hours'"))
+                  .unionByName(transaction_outbox(refd.filter("source = 'transfer'").drop(*rates)))
+                  .unionByName(justification_requests(transferred)))
+        write_snapshot(outbox, out_dir, "outbox")
+        write_snapshot(G.import_batches(refd), out_dir, "import_batches")
+    return G.cost_imports(hours, transfers, transferred)
+
+
+COST_IMPORT_REQUESTS_SQL = f"""
+WITH hc AS (SELECT DISTINCT request_id, session_id, expenditure_item_id FROM hours_requests WHERE adjusted_hours IS NOT NULL),
+hk AS (SELECT r.request_id, c.*, k.kind, k.qty, k.rr, x.adjusted_hours, x.justification
+       FROM hc r JOIN (SELECT DISTINCT * FROM hours_requests) x USING (request_id)
+       JOIN costs c ON c.session_id = r.session_id AND c.expenditure_item_id = r.expenditure_item_id,
+       LATERAL (VALUES ('reversal', -c.quantity, c.realized_bill_rate_attr), ('hours', x.adjusted_hours, c.realized_bill_rate_attr),
+                       ('remainder', c.quantity - x.adjusted_hours, 0)) k(kind, qty, rr)),
+s AS (SELECT t.request_id, r.justification, c.* FROM ({SELECTION_TOKENS_SQL}) t
+      JOIN adjustment_requests r ON r.request_id = t.request_id
+      JOIN costs c ON c.session_id = t.session_id AND c.expenditure_item_id = t.item
+       AND (r.project_number IS NULL OR c.project_number = r.project_number))
+SELECT 'hours' AS source, request_id, session_id, expenditure_item_id, kind, project_number, task_number,
+       CAST(qty AS DECIMAL(18,6)) AS quantity,
+       CASE kind WHEN 'reversal' THEN COALESCE(orig_transaction_reference, '') ELSE '' END AS reversed_reference,
+       COALESCE(regexp_replace(justification, '^:+|:+$', '', 'g'), '') AS internal_comment,
+       standard_bill_rate_attr AS standard_rate, project_bill_rate_attr AS project_rate, CAST(rr AS DECIMAL(18,6)) AS realized_rate
+FROM hk
+UNION ALL
+SELECT 'transfer', request_id, session_id, expenditure_item_id, 'reversal', project_number, task_number, -quantity,
+       COALESCE(orig_transaction_reference, ''), '', NULL, NULL, NULL FROM s
+UNION ALL
+SELECT 'transfer', s.request_id, s.session_id, s.expenditure_item_id, 'split', p.project_number, p.task_number,
+       CAST(COALESCE(p.quantity, s.quantity * p.percentage / 100) AS DECIMAL(18,6)), '', '', NULL, NULL, NULL
+FROM s JOIN splits p ON p.session_id = s.session_id AND p.action = 'MULTI_SPLIT_TRANS'
+UNION ALL
+SELECT 'transfer', request_id, session_id, expenditure_item_id, 'comment', NULL, NULL, NULL, '',
+       COALESCE(justification, ''), NULL, NULL, NULL FROM s
+"""
