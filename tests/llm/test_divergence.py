@@ -37,7 +37,7 @@ def plain_divergence(rows, least=10, top=10):
     return sorted(out)
 
 
-@pytest.mark.parametrize("held", [300_000, 5])
+@pytest.mark.parametrize("held", [1_000_000, 5])
 def test_divergence_equals_plain_counting(spark, monkeypatch, held):
     monkeypatch.setattr(D, "HELD", held)
     rng = random.Random(2)
@@ -48,3 +48,9 @@ def test_divergence_equals_plain_counting(spark, monkeypatch, held):
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, lang string, source string, n int")
     assert sorted(map(tuple, D.divergence(docs).collect())) == plain_divergence(rows)
     assert D.divergence(docs.where(F.lit(False))).count() == 0
+
+
+def test_shares_are_exact_for_any_count(spark):
+    cases = [(0, 1, 1), (7, 13, 4), (D.FITS - 1, 10 ** 13, 5), (D.FITS, 10 ** 13, 5), (5 * 10 ** 15, 9 * 10 ** 15, 10 ** 6)]
+    found = spark.createDataFrame(cases, "n long, total long, terms long").select(D._share("n", "total").alias("p")).collect()
+    assert [r.p for r in found] == [1 + 10 ** 9 * (n + 2) // (total + 2 * v) for n, total, v in cases]

@@ -23,58 +23,75 @@ from wipledger.llm.words import documents, stored
 # Terms are runs of letters A to Z and characters beyond ASCII; all other bytes part them, and A to Z count as lower case.
 TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 MIN_DOCUMENTS = 10
-FIRST_BYTES = 4
+FIRST_BYTES = 8
 # Kept prefixes are marked in a table of this many bits, whatever their number. Places that several prefixes share only cost time.
 MARKS = 1 << 24
-# A task passes its counts on once it holds this many.
-HELD = 300_000
+# A task passes its counts on once it holds this many terms.
+HELD = 1_000_000
 SCALE = 1_000_000_000
+# Occurrences below this many, times SCALE, fit in a long; more of them need slower decimals.
+FITS = 9_000_000_000
 TOP_TERMS = 10
 
 
-def _mark(lang: bytes, prefix: bytes) -> int:
-    return crc32(prefix, crc32(lang + b"\0")) % MARKS
-
-
 def _counts(docs: DataFrame, start: int, stop: int, marks: bytes | None) -> DataFrame:
-    """Documents and occurrences by prefix for terms of more than ``start`` bytes whose first ``start`` bytes are marked.
+    """Documents and occurrences of the terms of more than ``start`` bytes whose first ``start`` bytes are marked.
 
-    Terms of up to ``stop`` bytes are complete and counted by source, longer ones by their first ``stop`` bytes for the whole language.
+    Terms of up to ``stop`` bytes are complete: ``docs`` and, in ``counts``, their occurrences by source. Longer ones count with
+    their first ``stop`` bytes in ``open``. What is in too few documents is still there.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple, list[int]] = {}
-
-        def passed_on() -> pa.RecordBatch:
-            keys, sums = list(held), list(held.values())
-            held.clear()
-            columns = [*(zip(*keys) if keys else ([], [], [])), *(zip(*sums) if sums else ([], []))]
-            kinds = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["lang", "source", "term", "docs", "n"])
-
+        within: dict[tuple[str, str], tuple[Counter, Counter]] = {}  # of a source: documents and occurrences of each term
+        longer: dict[str, Counter] = {}  # of a language: documents of each prefix
+
+        def marked(lang: str, terms: Counter) -> list[bytes]:
+            if marks is None:
+                return [t for t in terms if len(t) <= stop]
+            seed = crc32(lang.encode() + b"\0")
+            places = ((t, crc32(t[:start], seed) % MARKS) for t in terms if start < len(t) <= stop)
+            return [t for t, place in places if marks[place >> 3] >> (place & 7) & 1]
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for (lang, source), (found, times) in within.items():
+                terms = marked(lang, found)
+                yield rows(lang, source, terms, [found[t] for t in terms], [times[t] for t in terms])
+            for lang, found in longer.items():
+                terms = marked(lang, found)
+                yield rows(lang, None, terms, [found[t] for t in terms], [0] * len(terms))
+            within.clear()
+            longer.clear()
+
+        def rows(lang: str, source: str | None, terms: list[bytes], found: list[int], times: list[int]) -> pa.RecordBatch:
+            same = lambda x: pa.array([x], pa.string()).take(pa.array(np.zeros(len(terms), dtype=np.int64)))
+            return pa.RecordBatch.from_arrays([same(lang), same(source), pa.array(terms, pa.binary()), pa.array(found, pa.int64()),
+                                               pa.array(times, pa.int64())], names=["lang", "source", "term", "docs", "n"])
+
+        held = 0
         for b in batches:
             for lang, source, text in zip(*(c.to_pylist() for c in b.columns)):
-                seed, longer = crc32(lang.encode() + b"\0"), set()
-                for term, n in Counter(text.encode().translate(TERM_BYTES).split()).items():
-                    if len(term) <= start:
-                        continue
-                    if marks is not None:
-                        place = crc32(term[:start], seed) % MARKS
-                        if not marks[place >> 3] >> (place & 7) & 1:
-                            continue
-                    if len(term) > stop:
-                        longer.add(term[:stop])
-                        continue
-                    sums = held.setdefault((lang, source, term), [0, 0])
-                    sums[0] += 1
-                    sums[1] += n
-                for prefix in longer:
-                    held.setdefault((lang, None, prefix), [0, 0])[0] += 1
-                if len(held) >= HELD:
-                    yield passed_on()
-        yield passed_on()
+                terms = text.encode().translate(TERM_BYTES).split()
+                if start:
+                    terms = [t for t in terms if len(t) > start]
+                different = set(terms)
+                found, times = within.setdefault((lang, source), (Counter(), Counter()))
+                prefixes = longer.setdefault(lang, Counter())
+                held -= len(found) + len(prefixes)
+                found.update(different)
+                times.update(terms)
+                prefixes.update({t[:stop] for t in different if len(t) > stop})
+                held += len(found) + len(prefixes)
+                if held >= HELD:
+                    yield from passed_on()
+                    held = 0
+        yield from passed_on()
 
     found = docs.mapInArrow(count, "lang string, source string, term binary, docs long, n long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    # The tasks have summed up already, so rows move at once, and both steps of summing happen where a term's rows meet.
+    return (found.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+            .groupBy("lang", "term").agg(
+                F.sum(F.when(F.col("source").isNull(), F.col("docs"))).alias("open"),
+                F.sum(F.when(F.col("source").isNotNull(), F.col("docs"))).alias("docs"),
+                F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "n"))).alias("counts")))
 
 
 def _marks(prefixes: DataFrame) -> bytes | None:
@@ -90,30 +107,25 @@ def _marks(prefixes: DataFrame) -> bytes | None:
 
 
 def frequent_terms(docs: DataFrame, least: int = MIN_DOCUMENTS) -> DataFrame:
-    """Occurrences (lang, source, term, n) of all terms that at least ``least`` documents of their language contain.
+    """Rows (lang, term, counts) of all terms that at least ``least`` documents of their language contain.
 
-    ``docs`` has the columns lang, source and text without NULLs.
+    ``counts`` has a (source, n) for each source that uses the term. ``docs`` has the columns lang, source and text without NULLs.
     """
     start, stop, marks, complete = 0, FIRST_BYTES, None, []
     while True:
-        level = stored(_counts(docs, start, stop, marks), "term-prefixes")
-        terms = level.where("source is not null")
-        kept = terms.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).drop("docs")
-        complete.append(terms.join(kept, ["lang", "term"]).select("lang", "source", F.col("term").cast("string").alias("term"), "n"))
-        marks = _marks(level.where(F.col("source").isNull() & (F.col("docs") >= least)))
+        level = stored(_counts(docs, start, stop, marks).where((F.col("docs") >= least) | (F.col("open") >= least)), "term-prefixes")
+        complete.append(level.where(F.col("docs") >= least).select("lang", F.col("term").cast("string").alias("term"), "counts"))
+        marks = _marks(level.where(F.col("open") >= least))
         if marks is None:
-            return stored(reduce(DataFrame.unionByName, complete), "frequent-terms")
+            return reduce(DataFrame.unionByName, complete)
         start, stop = stop, 2 * stop
 
 
-def _share(n: Column | str, total: str, terms: str) -> Column:
+def _share(n: str, total: str) -> Column:
     """The smoothed share of a term in billionths, plus one; exact for any count."""
-    n = F.col(n) if isinstance(n, str) else n
-    top = F.lit(SCALE).cast("decimal(10,0)") * (n.cast("decimal(19,0)") + 2)
-    return 1 + F.call_function("div", top, F.greatest(F.col(total).cast("decimal(20,0)") + 2 * F.col(terms), F.lit(1)))
-
-
-F_OF = "cast((p - q) * (p - q) div (p + q) as bigint)"
+    base = F.col(total) + 2 * F.col("terms")
+    wide = F.lit(SCALE).cast("decimal(10,0)") * (F.col(n).cast("decimal(19,0)") + 2)
+    return 1 + F.when(F.col(n) < FITS, F.call_function("div", (F.col(n) + 2) * F.lit(SCALE), base)).otherwise(F.call_function("div", wide, base))
 
 
 def _pair_values(terms: DataFrame, groups: DataFrame) -> DataFrame:
@@ -122,21 +134,22 @@ def _pair_values(terms: DataFrame, groups: DataFrame) -> DataFrame:
     The list of sources goes with the tasks; the result has a row for every two of them, so it is the smaller part.
     """
     sources: dict[str, dict[str, int]] = {}
-    shares: dict[str, list[int]] = {}
-    for lang, source, absent in groups.select("lang", "source", "absent").collect():
+    bases: dict[str, list[int]] = {}
+    for lang, source, total, kept in groups.select("lang", "source", "total", "terms").collect():
         sources.setdefault(lang, {})[source] = len(sources.get(lang, ()))
-        shares.setdefault(lang, []).append(absent)
+        bases.setdefault(lang, []).append(max(total + 2 * kept, 1))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for b in batches:
             langs, lists = b.column(0).to_pylist(), b.column(1).to_pylist()
             for lang in set(langs):
-                of, rows = sources[lang], [x for x, y in zip(lists, langs) if y == lang]
-                p = np.tile(np.array(shares[lang], dtype=np.int64), (len(rows), 1))
+                of, base, rows = sources[lang], bases[lang], [x for x, y in zip(lists, langs) if y == lang]
+                p = np.tile(np.array([1 + SCALE * 2 // x for x in base], dtype=np.int64), (len(rows), 1))
                 for i, row in enumerate(rows):
                     for s in row:
-                        p[i, of[s["source"]]] = s["p"]
+                        at = of[s["source"]]
+                        p[i, at] = 1 + SCALE * (s["n"] + 2) // base[at]
                 total = sums.setdefault(lang, np.zeros((len(of), len(of)), dtype=np.int64))
                 for a in range(len(of) - 1):
                     own, other = p[:, a:a + 1], p[:, a + 1:]
@@ -148,8 +161,7 @@ def _pair_values(terms: DataFrame, groups: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * n, pa.string()), pa.array([names[a]] * n, pa.string()),
                                                   pa.array(names[a + 1:], pa.string()), pa.array(total[a, a + 1:])], names=["lang", "a", "b", "value"])
 
-    lists = terms.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p")).alias("shares")).select("lang", "shares")
-    found = lists.mapInArrow(add, "lang string, a string, b string, value long")
+    found = terms.select("lang", "counts").mapInArrow(add, "lang string, a string, b string, value long")
     return found.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
 
 
@@ -165,18 +177,19 @@ def divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source:
     number for every two sources of a language.
     """
     bare = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))
-    counts = frequent_terms(bare, least)
-    whole = stored(counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n")), "language-terms")
-    langs = whole.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
-    groups = (bare.select("lang", "source").distinct()
-              .join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-              .join(langs, "lang", "left").na.fill(0, ["total", "lang_total", "terms"]))
-    groups = stored(groups.withColumn("absent", _share(F.lit(0), "total", "terms")), "sources")
-    terms = counts.join(groups, ["lang", "source"]).withColumn("p", _share("n", "total", "terms"))
-
-    typical = (terms.join(whole, ["lang", "term"]).withColumn("q", _share("lang_n", "lang_total", "terms")).where("p > q")
-               .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr(F_OF).alias("value")))
-    values = _pair_values(terms.select("lang", "term", "source", "p"), groups)
+    kept = frequent_terms(bare, least)
+    lang_n = F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y["n"])
+    terms = kept.select("lang", "term", lang_n.alias("lang_n"), F.inline("counts"))
+    langs = kept.groupBy("lang").agg(F.sum(lang_n).alias("lang_total"), F.count("*").alias("terms"))
+    groups = stored(bare.select("lang", "source").distinct()
+                    .join(terms.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
+                    .join(langs, "lang", "left").na.fill(0, ["total", "lang_total", "terms"]), "sources")
+
+    shares = terms.join(groups, ["lang", "source"]).select(
+        "lang", "source", "term", _share("n", "total").alias("p"), _share("lang_n", "lang_total").alias("q"))
+    typical = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
+                                           F.expr("cast((p - q) * (p - q) div (p + q) as bigint)").alias("value"))
+    values = _pair_values(kept, groups)
     both = values.union(values.select("lang", "b", "a", "value"))
     names = groups.select("lang", "source")
     pairs = (names.join(names.select("lang", F.col("source").alias("item")), "lang").where("source != item")
