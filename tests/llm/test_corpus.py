@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from wipledger.llm import shingles as S
 from wipledger.llm import windows as W
 from wipledger.llm.chat import compile_template, escape, format_conversations, parse, read_back, unescape
 from wipledger.llm.decontamination import benchmark_matches
@@ -82,8 +83,10 @@ def test_similar_documents(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
-def test_loose_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [500_000, 900])
+def test_loose_groups_equal_brute_force(spark, monkeypatch, block):
     """Copies about as far apart as the limit, of several lengths, beside texts that only share a long passage."""
+    monkeypatch.setattr(S, "BLOCK", block)
     rng = random.Random(4)
     texts = []
     for family, length in enumerate((60, 130, 131, 300)):

@@ -4,7 +4,8 @@ Equal sets are one node. Two similar sets share several of their first shingles
 these prefixes, rare shingles first, finds every candidate; entries that stand too late in a set for its partner's size are skipped.
 Relations between sets save most comparisons: sets are first compared with a few leaders of their lists, and groups form from what
 is found. Distance is a metric, so the distance of two groups' heads, less how far their members are from them, bounds that
-of all members; only where this leaves a link possible are members compared.
+of all members. Only where this leaves a link possible are members compared, and there each set's overlaps with a whole block of
+sets follow from those of the similar set before it.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ SHINGLE = 5
 PERCENT = 75
 # The index knows which shingles are frequent, up to this many of them; the order only decides how fast the join is.
 FREQUENT = 1 << 18
+# A task remembers this many sets at most, to leave out their copies.
+SEEN = 500_000
 # How far similar sets are apart at most, with room for rounding.
 LIMIT = 1 - PERCENT / 100 + 1e-9
+# Shingles of the sets that meet as one block, on each side.
+BLOCK = 500_000
 # Each number puts sets in another order; the first set of a list in each order leads it. Loose groups need many leaders.
 ORDERS = [int(x) for x in np.random.default_rng(5).integers(0, 1 << 63, 28)]
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -97,6 +102,7 @@ def _index(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFram
     known, counts = frequent
 
     def post(batches):
+        seen: set[int] = set()  # copies in one part of the corpus are posted once
         for b, texts in in_pieces(batches, 1):
             text, code = shingle_sets(texts)
             n, node = _nodes(text, code, len(texts))
@@ -106,7 +112,10 @@ def _index(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFram
                 often = np.where(known[at] == code, counts[at], 0)
             order = np.lexsort((code, often, text))
             place = np.arange(len(code)) - np.repeat(np.cumsum(n) - n, n)
-            prefix = (place < (n - -(-PERCENT * n // 100) + shared_least(n))[text])
+            fresh = np.array([x not in seen and not seen.add(x) for x in node.tolist()], dtype=bool)
+            if len(seen) > SEEN:
+                seen.clear()
+            prefix = fresh[text] & (place < (n - -(-PERCENT * n // 100) + shared_least(n))[text])
             text, code = text[prefix], code[order][prefix]
             yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(place[prefix], pa.int32()), pa.array(node[text]),
                                               pa.array(n[text], pa.int32())], names=["code", "place", "node", "n"])
@@ -210,6 +219,86 @@ def _lead(index: DataFrame, sets: DataFrame, groups: DataFrame | None, orders: l
     return stored(_links(pairs, sets), "leader-links")
 
 
+def _answers(guests: list[np.ndarray], hosts: list[np.ndarray]) -> np.ndarray:
+    """For each guest set, the place of a host set similar to it, or -1.
+
+    The hosts' shingles are an inverted index. A guest's overlaps with all hosts follow from those of the guest before it: only
+    the shingles that one of the two lacks are looked up, unless these are more than its own.
+    """
+    sizes = np.array([len(h) for h in hosts])
+    codes = np.concatenate(hosts)
+    order = np.argsort(codes, kind="stable")
+    codes, owner = codes[order], np.repeat(np.arange(len(hosts)), sizes)[order]
+
+    def shared(looked_up: np.ndarray) -> np.ndarray:
+        low, high = np.searchsorted(codes, looked_up), np.searchsorted(codes, looked_up, side="right")
+        n = high - low
+        at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.bincount(owner[at], minlength=len(hosts))
+
+    found, before, both = np.full(len(guests), -1), np.zeros(0, dtype=np.uint64), np.zeros(len(hosts), dtype=np.int64)
+    for i, guest in enumerate(guests):
+        more, fewer = (np.setdiff1d(x, y, assume_unique=True) for x, y in ((guest, before), (before, guest)))
+        both = both + shared(more) - shared(fewer) if len(more) + len(fewer) < len(guest) else shared(guest)
+        similar = np.flatnonzero(100 * both >= PERCENT * (len(guest) + sizes - both))
+        if len(similar):
+            found[i] = similar[0]
+        before = guest
+    return found
+
+
+def _touching(close: DataFrame, groups: DataFrame, far: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between groups that may touch, one for each set that is similar to any set of the other group.
+
+    The larger group of two is the host, and the members of the other one are its guests. As a group is connected already, it is
+    enough to know whether a guest is similar to any of its members. So no pairs are formed: hosts and guests meet as blocks
+    of a bounded number of shingles, and a large group takes many blocks.
+    """
+    placed = (sets.select("node", F.expr("cast(length(set) / 8 as int)").alias("n")).join(groups, "node", "left").join(far, "node", "left")
+              .select("node", "n", F.coalesce("group", "node").alias("group"), F.coalesce("far", F.lit(0.0)).alias("far")))
+    placed = stored(placed, "placed-sets")
+    size = placed.groupBy("group").agg(F.count("*").alias("size"), F.max("far").alias("most"))
+    a, b = (size.select(F.col("group").alias(x), F.struct("size", "group", "most").alias(f"of_{x}")) for x in "ab")
+    pairs = (close.join(a, "a").join(b, "b").select(F.greatest("of_a", "of_b").alias("host"), F.least("of_a", "of_b").alias("guest"), "apart"))
+    pairs = pairs.select(F.col("host.group").alias("host"), F.col("guest.group").alias("group"), (F.col("apart") - F.col("host.most")).alias("apart"))
+    guests = (pairs.join(placed, "group").where(F.col("apart") <= LIMIT + F.col("far")).select("host", "node", "n", "group").distinct())
+    hosts = placed.join(guests.select(F.col("host").alias("group")).distinct(), "group").select(F.col("group").alias("host"), "node", "n")
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("host").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+
+    def dealt(rows: DataFrame, own: str, other: str, guest: bool) -> DataFrame:
+        """Each row once for every block of the other side."""
+        block = F.pmod(F.xxhash64("node"), F.col(own)).cast("int")
+        each = rows.join(counts, "host").select("host", "node", "group", block.alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other))
+        return each.select(F.xxhash64("host", "hosts", "guests").alias("block"), F.lit(guest).alias("guest"), "group", "node")
+
+    counts = blocks(hosts).withColumnRenamed("blocks", "hosts").join(blocks(guests).withColumnRenamed("blocks", "guests"), "host")
+    both = (dealt(hosts.withColumn("group", F.col("host")), "hosts", "guests", False)
+            .union(dealt(guests, "guests", "hosts", True)).join(sets, "node"))
+
+    def meet(batches):
+        block, host, visitor = None, [], []
+
+        def settled():
+            if host and visitor:
+                found = _answers([v[1] for v in visitor], [h[1] for h in host])
+                hit = np.flatnonzero(found >= 0)
+                yield pa.RecordBatch.from_arrays([pa.array([host[found[i]][0] for i in hit], pa.int64()),
+                                                  pa.array([visitor[i][0] for i in hit], pa.int64())], names=["a", "b"])
+
+        for b in batches:
+            for at, guest, node, codes in zip(*(c.to_pylist() for c in b.columns)):
+                if at != block:
+                    yield from settled()
+                    block, host, visitor = at, [], []
+                (visitor if guest else host).append((node, np.frombuffer(codes, dtype=np.uint64)))
+        yield from settled()
+
+    return (both.repartition("block").sortWithinPartitions("block", "guest", "group", "node").select("block", "guest", "node", "set")
+            .mapInArrow(meet, "a long, b long"))
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, n_shingles, component_id), the latter being the smallest key among all documents reachable by links.
 
@@ -265,15 +354,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     close = stored(pairs.join(_distances(pairs, sets).select("a", "b", apart), ["a", "b"])
                    .where(F.col("apart") <= LIMIT + F.col("far")).select("a", "b", "apart"), "close-groups")
 
-    # What is left are members of groups that may touch.
-    x = grouped.join(close, F.col("group") == F.col("a")).select(
-        "code", "place", "n", "far", "apart", F.col("b").alias("other"), F.col("node").alias("a"))
-    y = grouped.select(*(F.col(c).alias(f"{c}_b") for c in ("code", "place", "group", "n", "far")), F.col("node").alias("b"))
-    alike = (f"code = code_b and other = group_b and apart <= {LIMIT} + far + far_b and {_early('place', 'n', 'n_b')}"
-             f" and {_early('place_b', 'n_b', 'n')} and 100 * n >= {PERCENT} * n_b and 100 * n_b >= {PERCENT} * n")
-    touching = (x.join(y, F.expr(alike)).groupBy("a", "b").agg(F.count("*").alias("lists"), F.min(F.least("n", "n_b")).alias("n"))
-                .where(_shares_enough("lists", F.col("n"))))
-    final = components(links.union(_links(touching, sets)))
+    final = components(links.union(_touching(close, groups, far, sets)))
     smallest = (members.join(final, "node", "left").where("n_shingles > 0").withColumn("group", F.coalesce("group", "node"))
                 .groupBy("group").agg(F.min("key").alias("component_id")))
     kind = docs.schema[key].dataType
