@@ -23,28 +23,42 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Written rows (row, doc) with a number for each document, as ids may be missing or repeated."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
+def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    return numbered.join(rows.select("row"), "row", "left_anti").select("doc.*")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
-    return quality_rules(docs, _labels(spark, data_dir)).where("kept").select(docs.columns)
+    """Documents that the quality rules accept.
+
+    All verdicts are written before any is used; a filter on them would repeat much of their computation.
+    """
+    judged = quality_rules(docs.select("doc_id", "text", F.struct("*").alias("doc")), _labels(spark, data_dir))
+    return stored(judged.drop("doc_id", "text"), "verdicts").where("kept").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = similar_documents(docs).where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(groups, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One document of each group of near duplicates, repeated rows included. Documents without words all stay."""
+    numbered = _numbered(docs, "numbered-documents")
+    groups = similar_documents(numbered.select("row", "doc.text"), key="row")
+    return _without(numbered, groups.where("row <> component_id"))
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage that resembles a benchmark item."""
     items = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
-    leaks = benchmark_matches(docs, items).select(F.col("doc_id").alias("_leak"))
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak"), "left_anti")
+    numbered = _numbered(docs, "numbered-documents")
+    return _without(numbered, benchmark_matches(numbered.select("row", "doc.text"), items, key="row"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the target weights of the domains ask for."""
-    mixed = mix_documents(docs, _labels(spark, data_dir)).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = mix_documents(docs.select("doc_id", "text", F.struct("*").alias("doc")), _labels(spark, data_dir)).where("copies > 0")
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
