@@ -9,8 +9,10 @@ over all documents and sends one number for each domain, or pair of domains, to
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -71,42 +73,52 @@ def fit_rates(scored: DataFrame, targets: tuple[float, ...], total: float | None
     domain is repeated; with a ``limit``, no rate exceeds it, and the words come as near to the targets as it allows. Steps end
     once every domain is within ``tolerance`` of the total, or after ``most_steps``, when targets can't be met.
     """
-    k = len(targets)
-    p = [F.get("posterior", F.lit(i)) for i in range(k)]
-    rate, goal, best, size = F.lit(min(1.0, limit or 1.0)), None, None, 1.0
+    k, start = len(targets), min(1.0, limit or 1.0)
+    steps, goal, best, size = [], None, None, 1.0
     for _ in range(most_steps):
-        weight = F.col("n_words") * F.col("_rate")
-        inside = (F.col("_rate") > 0) & (F.col("_rate") < limit if limit else F.lit(True))
-        free = F.when(inside, F.col("n_words")).otherwise(0)
-        sums = scored.withColumn("_rate", rate).agg(
-            F.sum("n_words"), *[F.sum(weight * p[i]) for i in range(k)],
-            *[F.sum(free * p[i] * p[j]) for i in range(k) for j in range(k)]).first()
-        now = np.array([x or 0.0 for x in sums[1:k + 1]])
+        words_, now, curvature = _expected(scored, start, steps, limit, k)
         if goal is None:
-            goal = np.array(targets) / sum(targets) * (sums[0] or 0 if total is None else total)
+            goal = np.array(targets) / sum(targets) * (words_ if total is None else total)
         gap = goal - now
         if best is None or gap @ gap < best[0]:
-            best = (gap @ gap, rate)
+            best = (gap @ gap, steps)
         elif limit:
             # Steps into the limit can overshoot, so the next try is shorter and starts from the best rates so far.
-            size, rate = size / 4, best[1]
+            size /= 4
             if size < 1e-3:
                 break
-            rate = _moved(rate, size * step, p, limit)
+            steps = [*best[1], size * step]
             continue
         if np.abs(gap).max() <= tolerance * max(goal.sum(), 1):
             break
         # Scaling the gradient by the curvature among documents still in use makes few steps suffice.
-        curvature = np.array([x or 0.0 for x in sums[k + 1:]]).reshape(k, k)
         step, size = np.linalg.solve(curvature + np.eye(k) * (1e-9 * np.trace(curvature) + 1e-9), gap), 1.0
-        rate = _moved(rate, step, p, limit)
-    return best[1]
-
-
-def _moved(rate: Column, step: np.ndarray, p: list[Column], limit: float | None) -> Column:
-    """Rates after a step, held between 0 and the limit."""
-    rate = F.greatest(F.lit(0.0), rate + sum((F.lit(float(x)) * y for x, y in zip(step, p)), F.lit(0.0)))
-    return F.least(F.lit(float(limit)), rate) if limit else rate
+        steps = [*steps, step]
+    rate, p = F.lit(start), [F.get("posterior", F.lit(i)) for i in range(k)]
+    for step in best[1]:
+        rate = F.greatest(F.lit(0.0), rate + sum((F.lit(float(x)) * y for x, y in zip(step, p)), F.lit(0.0)))
+        rate = F.least(F.lit(float(limit)), rate) if limit else rate
+    return rate
+
+
+def _expected(scored: DataFrame, start: float, steps: list[np.ndarray], limit: float | None, k: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """All words, the words that each domain can expect after the steps, and how they respond to a further step."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + k + k * k)
+        for b in batches:
+            n, p = b.column(0).to_numpy().astype(float), b.column(1).flatten().to_numpy().reshape(-1, k)
+            rate = np.full(len(n), start)
+            for step in steps:
+                rate = np.clip(rate + p @ step, 0.0, limit)
+            free = np.where((rate > 0) & (rate < (limit or np.inf)), n, 0.0)
+            total += np.concatenate([[n.sum()], (n * rate) @ p, ((p * free[:, None]).T @ p).ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "value"])
+
+    parts = scored.select("n_words", "posterior").mapInArrow(add, "at long, value double")
+    sums = np.zeros(1 + k + k * k)
+    for at, value in parts.groupBy("at").agg(F.sum("value")).collect():
+        sums[at] = value
+    return sums[0], sums[1:k + 1], sums[k + 1:].reshape(k, k)
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: tuple[float, ...] = TARGETS, key: str = "doc_id",
