@@ -261,7 +261,8 @@ def _touching(close: DataFrame, groups: DataFrame, far: DataFrame, sets: DataFra
     a, b = (size.select(F.col("group").alias(x), F.struct("size", "group", "most").alias(f"of_{x}")) for x in "ab")
     pairs = (close.join(a, "a").join(b, "b").select(F.greatest("of_a", "of_b").alias("host"), F.least("of_a", "of_b").alias("guest"), "apart"))
     pairs = pairs.select(F.col("host.group").alias("host"), F.col("guest.group").alias("group"), (F.col("apart") - F.col("host.most")).alias("apart"))
-    guests = (pairs.join(placed, "group").where(F.col("apart") <= LIMIT + F.col("far")).select("host", "node", "n", "group").distinct())
+    guests = stored(pairs.join(placed, "group").where(F.col("apart") <= LIMIT + F.col("far"))
+                    .select("host", "node", "n", "group").distinct(), "guest-sets")
     hosts = placed.join(guests.select(F.col("host").alias("group")).distinct(), "group").select(F.col("group").alias("host"), "node", "n")
 
     def blocks(rows: DataFrame) -> DataFrame:
