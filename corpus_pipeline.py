@@ -23,36 +23,35 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
 
 
-def _numbered(docs: DataFrame, name: str) -> DataFrame:
-    """Written rows (row, doc) with a number for each document, as ids may be missing or repeated."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
-
-
-def _without(numbered: DataFrame, rows: DataFrame) -> DataFrame:
-    return numbered.join(rows.select("row"), "row", "left_anti").select("doc.*")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules accept.
-
-    All verdicts are written before any is used; a filter on them would repeat much of their computation.
-    """
+    """Documents that the quality rules accept."""
     judged = quality_rules(docs.select("doc_id", "text", F.struct("*").alias("doc")), _labels(spark, data_dir))
-    return stored(judged.drop("doc_id", "text"), "verdicts").where("kept").select("doc.*")
+    # Spark repeats a column's computation in a filter on it, unless the column counts as non-deterministic.
+    once = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judged.select("doc", once.alias("kept")).where("kept").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, repeated rows included. Documents without words all stay."""
-    numbered = _numbered(docs, "numbered-documents")
-    groups = similar_documents(numbered.select("row", "doc.text"), key="row")
-    return _without(numbered, groups.where("row <> component_id"))
+    """One document of each group of near duplicates, repeated rows included. Documents without words all stay.
+
+    Ids may be missing or repeated, so a document is known by a hash of its id and text. Only repeated rows share it.
+    """
+    rows = docs.select(F.xxhash64("doc_id", F.col("doc_id").isNull(), "text").alias("row"), F.struct("*").alias("doc"))
+    groups = similar_documents(rows.select("row", "doc.text"), key="row").where("n_shingles > 0")
+    # This table has only narrow rows. Spark knows its size once it is written, and moves the documents only if it is large.
+    found = stored(groups.groupBy("row").agg(F.max(F.expr("row <> component_id")).alias("copy"), F.count("*").alias("times"))
+                   .where("copy or times > 1"), "copies")
+    once = rows.join(found, "row", "left_anti")
+    repeated = rows.join(found.where("not copy"), "row", "left_semi").dropDuplicates(["row"])
+    return once.union(repeated).select("doc.*")
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage that resembles a benchmark item."""
+    """Documents without a passage that resembles a benchmark item; equal texts are judged alike."""
     items = spark.read.parquet(os.path.join(data_dir, "benchmark.parquet"))
-    numbered = _numbered(docs, "numbered-documents")
-    return _without(numbered, benchmark_matches(numbered.select("row", "doc.text"), items, key="row"))
+    rows = docs.select(F.md5(F.col("text").cast("binary")).alias("row"), F.struct("*").alias("doc"))
+    leaks = stored(benchmark_matches(rows.select("row", "doc.text"), items, key="row").select("row").distinct(), "leaks")
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
