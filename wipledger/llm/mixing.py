@@ -79,6 +79,8 @@ def fit_rates(scored: DataFrame, targets: tuple[float, ...], total: float | None
         words_, now, curvature = _expected(scored, start, steps, limit, k)
         if goal is None:
             goal = np.array(targets) / sum(targets) * (words_ if total is None else total)
+            if limit:  # a domain can't have more words than all of its documents at the limit
+                goal = np.minimum(goal, now / start * limit)
         gap = goal - now
         if best is None or gap @ gap < best[0]:
             best = (gap @ gap, steps)

@@ -91,8 +91,8 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array(code[often].view(np.int64)), pa.array(n[often])], names=["code", "n"])
 
     rows = (docs.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where("n >= 32")
-            .orderBy(F.desc("n"), "code").limit(FREQUENT).toPandas())
-    code, n = rows["code"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+            .orderBy(F.desc("n"), "code").limit(FREQUENT).toArrow())
+    code, n = rows["code"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(code)
     return code[order], n[order]
 
