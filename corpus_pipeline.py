@@ -19,6 +19,9 @@ from wipledger.llm.shingles import similar_documents
 from wipledger.llm.words import documents, stored
 
 
+MOST_COPIES = 4.0
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, "labels.parquet"))
 
@@ -55,8 +58,12 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the target weights of the domains ask for."""
-    mixed = mix_documents(docs.select("doc_id", "text", F.struct("*").alias("doc")), _labels(spark, data_dir)).where("copies > 0")
+    """Documents as often as the target weights of the domains ask for, four times at most.
+
+    The stages before may leave next to nothing of a domain, whose few documents would otherwise be repeated thousands of times.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    mixed = mix_documents(rows, _labels(spark, data_dir), limit=MOST_COPIES).where("copies > 0")
     return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
