@@ -34,11 +34,11 @@ def legacy_kind(requests: DataFrame) -> Column:
             .when(F.col("adj_amt").isNotNull(), F.lit("reduction")))
 
 
-def _requests(requests: DataFrame, kind) -> DataFrame:
+def _requests(requests: DataFrame, kind, keep: tuple[str, ...] = ()) -> DataFrame:
     r = requests.select(
         "request_id", "session_id", F.col("project_number").alias("req_project"), "item_list", "adj_pct",
         "adj_amt", "sel_amt", F.col("billable_flag").alias("req_billable"), "justification",
-        F.col("bill_hold_flag").alias("req_hold"))
+        F.col("bill_hold_flag").alias("req_hold"), *keep)
     return r.withColumn("kind", kind(r))
 
 
@@ -110,7 +110,7 @@ def _plan(costs: DataFrame, requests: DataFrame, kind, divides: tuple[str, ...],
     return matched, accepted
 
 
-def reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
+def reprice(costs: DataFrame, requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply percent, target-amount and non-billable requests; hold unselected items for 'BO'.
 
     Percent: realized rate = project rate × (1 − pct/100), realized amount =
@@ -124,11 +124,11 @@ def reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
     puts a one-time hold ('O') on the session's other items of the request's
     project. Requests that :func:`validate_requests` rejects change nothing.
     Nothing is rounded. Returns every costs row, with the applied
-    ``request_id`` (NULL when none).
+    ``request_id`` and the request's columns named in ``keep`` (NULL when none).
     """
-    accepted = request_verdicts(costs, requests).filter("status = 'ok'").select(
+    accepted = request_verdicts(costs, requests, keep).filter("status = 'ok'").select(
         "request_id", "session_id", "item_list", "kind", "adj_pct", "adj_amt", _effective_sel_amt().alias("_sel"),
-        "req_billable", "justification", "req_hold", "req_project")
+        "req_billable", "justification", "req_hold", "req_project", *keep)
     # An accepted request shares no item with another one, so a costs row meets one of them at most.
     tokens = explode_selections(accepted, [c for c in accepted.columns if c not in ("request_id", "session_id", "item_list")])
     rows = _match(costs, tokens.drop("form"), "left")
@@ -201,7 +201,7 @@ def legacy_reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
     }).drop("kind", "adj_pct", "adj_amt", "_sel", "selection_amt")
 
 
-def request_verdicts(costs: DataFrame, requests: DataFrame) -> DataFrame:
+def request_verdicts(costs: DataFrame, requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each repricing request with its kind, the totals of its selection and a ``status``.
 
     The status is the first that applies: 'no selection', 'unknown item' (a
@@ -212,7 +212,7 @@ def request_verdicts(costs: DataFrame, requests: DataFrame) -> DataFrame:
     else 'ok'.
     """
     toks = selection_tokens()
-    reqs = _requests(requests, repricing_kind).withColumn(
+    reqs = _requests(requests, repricing_kind, keep).withColumn(
         "selected_items", F.when(toks.isNull(), F.lit(0)).otherwise(F.size(toks)))
     tokens = explode_selections(reqs, ["req_project"])
     matched = _match(costs.select("session_id", "expenditure_item_id", "project_number", "quantity",
@@ -299,17 +299,14 @@ def tag_to_event(costs: DataFrame, events: DataFrame, tag_requests: DataFrame) -
                    F.max(F.struct("contract_number", "contract_line_number", "bill_trns_amount")).alias("_e"))
               .filter("_n = 1").drop("_n"))
     matched = tag_requests.join(unique, ["session_id", "event_num"], "inner")
-    as_repricing = matched.select(
+    tag = F.concat_ws("-", F.col("_e.contract_number"), F.col("_e.contract_line_number"), F.col("event_num").cast("string"))
+    as_repricing = checkpoint(matched.select(
         "request_id", "session_id", "project_number", "item_list", F.lit(None).cast(MONEY).alias("adj_pct"),
         F.col("_e.bill_trns_amount").cast(MONEY).alias("adj_amt"), F.col("sel_amt").cast(MONEY).alias("sel_amt"),
         F.lit("Y").alias("billable_flag"), F.lit(None).cast("string").alias("justification"),
-        F.lit(None).cast("string").alias("bill_hold_flag"))
-    repriced = reprice(costs, as_repricing)
-    tags = matched.select("request_id", F.concat_ws("-", F.col("_e.contract_number"),
-                                                     F.col("_e.contract_line_number"),
-                                                     F.col("event_num").cast("string")).alias("_tag"))
-    tagged = repriced.join(tags, "request_id", "left")
-    return tagged.withColumn("event_attr", F.coalesce(F.col("_tag"), F.col("event_attr"))).drop("_tag")
+        F.lit(None).cast("string").alias("bill_hold_flag"), tag.alias("_tag")))
+    repriced = reprice(costs, as_repricing, ("_tag",))
+    return repriced.withColumn("event_attr", F.coalesce(F.col("_tag"), F.col("event_attr"))).drop("_tag")
 
 
 def accepted_backfill(costs: DataFrame, rates: DataFrame, outbox: DataFrame, responses: DataFrame) -> DataFrame:
