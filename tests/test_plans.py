@@ -52,7 +52,8 @@ def test_report_kind_filter_reaches_the_scan(spark, small_dir, capsys):
 # latest approval document, and the per-partition offset table that numbers transactions and calls.
 GATHERS_ONE_ROW_PER_PARTITION = {"transfer_split_costs", "purge_sessions", "fetch_approval_queue",
                                  "refresh_working_set", "posting_status", "event_attribute_requests",
-                                 "apply_event_responses", "retag_posted_costs", "link_invoice_runs", "answered_event_calls"}
+                                 "apply_event_responses", "retag_posted_costs", "link_invoice_runs", "answered_event_calls",
+                                 "invoice_run_reconciliation"}
 
 
 @pytest.mark.parametrize("job", list(_jobs()))

@@ -200,6 +200,7 @@ def test_rate_schedule_rules(spark):
         (1, 12, 7, 70, 502, 902, day, "Labor Fees"),   # no person period: job schedule
         (1, 13, 7, 70, 503, 903, day, "Hard Costs"),   # other category: third schedule of the person
         (1, 14, 7, 70, 504, 904, day, "Hard Costs"),   # two third-schedule rows: ambiguous
+        (1, 11, 7, 70, 501, 901, day.replace(year=2025), "Labor Fees"),   # a copy of item 11 outside the period
     ], "session_id bigint, expenditure_item_id bigint, project_id bigint, task_id bigint, "
        "incurred_by_person_id bigint, job_id bigint, expenditure_item_date date, wip_category string")
     cols = ("session_id bigint, project_id string, task_id bigint, incurred_by_person_id bigint, "
@@ -215,6 +216,33 @@ def test_rate_schedule_rules(spark):
         (1, "7", 70, 504, None, None, None, None, None, None, 400, 400, D(10), None, None),
         (1, "7", 70, 504, None, None, None, None, None, None, 400, 400, D(11), None, None),
     ], cols)
-    got = {r["expenditure_item_id"]: (r["schedule_rule"], r["bill_rate"])
-           for r in resolve_rate_schedule(costs, rates).collect()}
-    assert got == {11: ("person", D(250)), 12: ("job", D(120)), 13: ("other", D(75)), 14: ("other", None)}
+    got = {(r["expenditure_item_id"], r["schedule_rule"], r["bill_rate"]) for r in resolve_rate_schedule(costs, rates).collect()}
+    assert got == {(11, "person", D(250)), (11, None, None), (12, "job", D(120)), (13, "other", D(75)), (14, "other", None)}
+
+
+def test_proforma_bills_open_costs_once_and_always_totals(spark):
+    import datetime
+    from wipledger.operators.invoices import proforma_lines
+    from wipledger.schema import EVENTS_DDL
+    day = datetime.date(2024, 3, 1)
+    item = dict(session_id=1, project_number="P1", contract_number="C1", task_number="T1", expenditure_item_date=day,
+                quantity=D(2), project_bill_rate_amt=D(50), expenditure_item_id=1)
+    costs = costs_df(spark, [item, item, dict(item, expenditure_item_id=2), dict(item, bill_hold_flag="O"),
+                             dict(item, billable_flag="N"), dict(item, invoiced_flag="Y"), dict(item, session_id=2)])
+    requests = spark.createDataFrame([(7, 1, None, "C1", None, day), (8, 3, None, None, None, day)],
+                                     "request_id bigint, session_id bigint, project_number string, contract_number string, "
+                                     "bill_from date, bill_thru date")
+    lines = proforma_lines(requests, costs, spark.createDataFrame([], EVENTS_DDL))
+    assert {(r.request_id, r.line, r.task_number, r.quantity, r.amount) for r in lines.collect()} == {
+        (7, "cost", "T1", D(4), D(100)), (7, "total", None, None, D(100)), (8, "total", None, None, D(0))}
+
+
+def test_requests_conflict_only_within_their_session(spark):
+    from wipledger.operators.selection import request_conflicts
+    costs = costs_df(spark, [dict(session_id=s, expenditure_item_id=i, project_number="P1") for s in (1, 1, 2) for i in (1, 2, 3)])
+    lists = spark.createDataFrame([(10, 1, "P1", "-1-1-2-9-"), (9, 1, None, "-1-"), (11, 2, None, "-2-3-"), (12, 1, "P2", "-3-")],
+                                  "request_id bigint, session_id bigint, project_number string, item_list string")
+    hours = spark.createDataFrame([(5, 1, 2), (5, 1, 2), (6, 1, 3), (6, 1, 3)],
+                                  "request_id bigint, session_id bigint, expenditure_item_id bigint")
+    got = {tuple(r[:3]): r.requests for r in request_conflicts(costs, {"tagging": lists, "hours": hours}).collect()}
+    assert got == {(1, 1, 1): ["tagging 9", "tagging 10"], (1, 2, 2): ["hours 5", "tagging 10"]}

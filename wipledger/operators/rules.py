@@ -57,13 +57,15 @@ def resolve_rate_schedule(costs: DataFrame, rates: DataFrame, labor_category: st
     ``attribute_number3``. The value is the schedule row's rate, else
     markup × raw cost rate. No match or an ambiguous one (several rows) gives
     NULL. Each rate side is first reduced to one row per join key with its
-    row count, so no item is paired with more than one row per lookup.
+    row count, so no item is paired with more than one row per lookup. Copies of
+    an item that differ, say in their date, are looked up apart.
     """
     r = rates.withColumn("project_id", F.col("project_id").try_cast("bigint"))
     c = costs.select("session_id", "expenditure_item_id", "project_id", "task_id", "incurred_by_person_id",
                      "job_id", "expenditure_item_date", "wip_category").distinct()
+    c = c.withColumn("_copy", F.sha2(F.to_json(F.struct(*c.columns)), 256))
     key = ["session_id", "project_id", "task_id"]
-    item = ["session_id", "expenditure_item_id"]
+    item = ["session_id", "_copy"]
     value = F.coalesce(F.col("rate"), F.col("markup_percentage") * F.col("raw_cost_rate"))
     no_person = F.lit(-999).cast("bigint")
 
@@ -96,7 +98,7 @@ def resolve_rate_schedule(costs: DataFrame, rates: DataFrame, labor_category: st
                .unionByName(by_other.select(*item, "_n", "_v")))
     resolved = matches.filter(F.col("_n") == 1).select(*item, F.col("_v").alias("bill_rate"))
     return (c2.join(resolved, item, "left")
-            .select(*item, "wip_category", "schedule_rule", F.col("bill_rate").cast(MONEY).alias("bill_rate")))
+            .select("session_id", "expenditure_item_id", "wip_category", "schedule_rule", F.col("bill_rate").cast(MONEY).alias("bill_rate")))
 
 
 def net_event_deltas(deltas: DataFrame, events: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from wipledger.functions.selection import selection_form, selection_tokens
@@ -56,3 +58,26 @@ def select_items(costs: DataFrame, selections: DataFrame) -> DataFrame:
     cond = ((costs.session_id == s._s) & (costs.expenditure_item_id == s._i)
             & (s.req_project.isNull() | (costs.project_number == s.req_project)))
     return costs.join(s, cond, "inner").drop("_s", "_i")
+
+
+def request_conflicts(costs: DataFrame, requests: dict[str, DataFrame]) -> DataFrame:
+    """Items that two or more pending requests of their session would change.
+
+    ``requests`` maps a kind to its requests. These name items by ``item_list`` or, one each, by ``expenditure_item_id``, and
+    may be limited to a ``project_number``. Items that the session's costs lack are ignored, repeated requests count once.
+    """
+    named = []
+    for kind, df in requests.items():
+        project = F.col("project_number") if "project_number" in df.columns else F.lit(None).cast("string")
+        items = F.explode(selection_tokens()) if "item_list" in df.columns else F.col("expenditure_item_id")
+        named.append(df.select("session_id", items.alias("expenditure_item_id"), project.alias("req_project"),
+                               F.lit(kind).alias("kind"), "request_id"))
+    n = reduce(DataFrame.unionByName, named)
+    c = costs.select(F.col("session_id").alias("_s"), F.col("expenditure_item_id").alias("_i"), "project_number")
+    found = n.join(c, (n.session_id == c._s) & (n.expenditure_item_id == c._i)
+                   & (n.req_project.isNull() | (n.req_project == c.project_number)), "left_semi")
+    touching = found.groupBy("session_id", "expenditure_item_id").agg(
+        F.array_sort(F.collect_set(F.struct("kind", "request_id"))).alias("_r"))
+    return touching.filter(F.size("_r") > 1).select(
+        "session_id", "expenditure_item_id", F.size(F.array_distinct("_r.kind")).alias("kinds"),
+        F.transform("_r", lambda r: F.concat_ws(" ", r["kind"], r["request_id"].cast("string"))).alias("requests"))

@@ -456,6 +456,34 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+def pending_request_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that several pending requests would change, to settle before one batch applies them all."""
+    return S.request_conflicts(
+        read_table(spark, data_dir, "costs", ["session_id", "expenditure_item_id", "project_number"]),
+        {"repricing": read_table(spark, data_dir, "adjustment_requests"), "hours": read_table(spark, data_dir, "hours_requests"),
+         "tagging": read_table(spark, data_dir, "event_tag_requests"), "action": read_table(spark, data_dir, "cost_action_requests")})
+
+
+PENDING_REQUEST_CONFLICTS_SQL = f"""
+WITH named AS (
+  SELECT 'repricing' AS kind, t.*, r.project_number FROM ({SELECTION_TOKENS_SQL}) t JOIN adjustment_requests r USING (request_id)
+  UNION ALL
+  SELECT 'tagging', t.*, r.project_number
+  FROM ({SELECTION_TOKENS_SQL.replace("adjustment_requests", "event_tag_requests")}) t JOIN event_tag_requests r USING (request_id)
+  UNION ALL
+  SELECT 'action', t.*, NULL FROM ({SELECTION_TOKENS_SQL.replace("adjustment_requests", "cost_action_requests")}) t
+  UNION ALL
+  SELECT 'hours', request_id, session_id, expenditure_item_id, NULL FROM hours_requests),
+touching AS (
+  SELECT DISTINCT n.session_id, n.item, n.kind, n.request_id FROM named n JOIN costs c
+    ON c.session_id = n.session_id AND c.expenditure_item_id = n.item
+   AND (n.project_number IS NULL OR c.project_number = n.project_number))
+SELECT session_id, item AS expenditure_item_id, CAST(COUNT(DISTINCT kind) AS INTEGER) AS kinds,
+       list(kind || ' ' || request_id ORDER BY kind, request_id) AS requests
+FROM touching GROUP BY session_id, item HAVING COUNT(*) > 1
+"""
+
+
 def open_events(spark: SparkSession, data_dir: str, unposted_only: bool = False) -> DataFrame:
     """Billing events still open for invoicing."""
     ev = read_table(spark, data_dir, "billing_events", ["session_id", "project_number", "contract_number",

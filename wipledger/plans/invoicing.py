@@ -230,16 +230,8 @@ def apply_event_responses(spark: SparkSession, data_dir: str, out_dir: str | Non
                          "task_number", "event_id", "event_num", "fusion_flag", "bill_trns_amount")
 
 
-def retag_posted_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Costs with the contract and number of the posted event they belong to; with ``out_dir`` writes the snapshot."""
-    columns = ["session_id", "expenditure_item_id", "event_attr", *BILLING_GROUP]
-    costs = RC.retag_costs(read_table(spark, data_dir, "costs", None if out_dir else columns), answered_event_calls(spark, data_dir))
-    if out_dir:
-        write_snapshot(costs.drop("retagged"), out_dir, "costs")
-    return costs.select("session_id", "expenditure_item_id", "project_number", "contract_number", "event_attr", "retagged")
-
-
-RETAG_POSTED_COSTS_SQL = """
+# Event calls of the invoice requests (e), accepted replies (ok) and the calls whose events are posted.
+_POSTED_EVENTS_SQL = """
 WITH e AS (
   SELECT r.request_id, e.*, ROW_NUMBER() OVER (PARTITION BY r.request_id ORDER BY
            COALESCE(e.fusion_flag, '') <> 'N', e.event_id NULLS FIRST, e.project_number NULLS FIRST, e.contract_number NULLS FIRST,
@@ -257,7 +249,20 @@ posted AS (
   FROM e JOIN ok o ON o.request_id = e.request_id AND o.call_no = e.call_no AND o.step = 'event'
   WHERE COALESCE(e.fusion_flag, '') <> 'N' OR EXISTS (
     SELECT 1 FROM ok a WHERE a.request_id = e.request_id AND a.call_no = e.call_no AND a.step = 'attributes')),
-tags AS (
+"""
+
+
+def retag_posted_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Costs with the contract and number of the posted event they belong to; with ``out_dir`` writes the snapshot."""
+    columns = ["session_id", "expenditure_item_id", "event_attr", *BILLING_GROUP]
+    costs = RC.retag_costs(read_table(spark, data_dir, "costs", None if out_dir else columns), answered_event_calls(spark, data_dir))
+    if out_dir:
+        write_snapshot(costs.drop("retagged"), out_dir, "costs")
+    return costs.select("session_id", "expenditure_item_id", "project_number", "contract_number", "event_attr", "retagged")
+
+
+RETAG_POSTED_COSTS_SQL = f"""
+{_POSTED_EVENTS_SQL}tags AS (
   SELECT session_id, project_number, contract_number, contract_line_number, wip_category, task_number, exp_bu_id, exp_org_id,
          dept_name, MAX(struct_pack(r := request_id, c := call_no, n := n)).n AS n
   FROM posted WHERE n IS NOT NULL GROUP BY ALL)
@@ -287,6 +292,69 @@ def link_invoice_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.link_invoice_runs(runs.filter("accepted"), read_table(spark, data_dir, "invoices"))
 
 
+def proforma_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each invoice request would bill if it ran now: costs, open events and the total."""
+    return I.proforma_lines(*[read_table(spark, data_dir, t) for t in ("invoice_requests", "costs", "billing_events")])
+
+
+PROFORMA_INVOICE_SQL = """
+WITH l AS (
+  SELECT r.request_id, r.session_id, 'cost' AS line, c.project_number, c.task_number, c.wip_category, c.incurred_by_person_id,
+         COALESCE(SUM(c.quantity), 0) AS quantity, COALESCE(SUM(c.project_bill_rate_amt), 0) AS amount
+  FROM invoice_requests r JOIN (SELECT DISTINCT * FROM costs) c ON c.session_id = r.session_id
+   AND c.project_number IS NOT NULL AND c.contract_number IS NOT NULL
+   AND (r.project_number IS NULL OR c.project_number = r.project_number)
+   AND (r.contract_number IS NULL OR c.contract_number = r.contract_number)
+   AND c.expenditure_item_date BETWEEN COALESCE(r.bill_from, DATE '1997-01-01') AND r.bill_thru
+  WHERE c.invoiced_flag IS DISTINCT FROM 'Y' AND c.billable_flag IS DISTINCT FROM 'N'
+   AND COALESCE(c.bill_hold_flag, 'N') NOT IN ('Y', 'O')
+  GROUP BY ALL
+  UNION ALL
+  SELECT r.request_id, r.session_id, 'event', e.project_number, e.task_number, e.wip_category, NULL, NULL, SUM(e.bill_trns_amount)
+  FROM invoice_requests r JOIN billing_events e ON e.session_id = r.session_id
+   AND e.project_number IS NOT NULL AND e.contract_number IS NOT NULL
+   AND (r.project_number IS NULL OR e.project_number = r.project_number)
+   AND (r.contract_number IS NULL OR e.contract_number = r.contract_number)
+  WHERE e.bill_trns_amount <> 0 AND COALESCE(e.invoicedstatus, 'Uninvoiced') <> 'Fully Invoiced'
+  GROUP BY ALL)
+SELECT * FROM l
+UNION ALL
+SELECT r.request_id, r.session_id, 'total', NULL, NULL, NULL, NULL, NULL, COALESCE(SUM(l.amount), 0)
+FROM invoice_requests r LEFT JOIN l ON l.request_id = r.request_id GROUP BY r.request_id, r.session_id
+"""
+
+
+def invoice_run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted invoice run, the billed amount of its draft invoices against the request's proforma total."""
+    requests = read_table(spark, data_dir, "invoice_requests")
+    clean, replies = _clean_runs(requests, answered_event_calls(spark, data_dir), read_table(spark, data_dir, "billing_replies"))
+    sent = C.invoice_run_contracts(clean, read_table(spark, data_dir, "contracts")).select("request_id")
+    runs = replies.filter("accepted").join(sent, "request_id", "left_semi")
+    return I.reconcile_runs(runs, read_table(spark, data_dir, "invoices"), proforma_invoice(spark, data_dir).filter("line = 'total'"))
+
+
+INVOICE_RUN_RECONCILIATION_SQL = f"""
+{_POSTED_EVENTS_SQL}runs AS (
+  SELECT r.request_id, r.session_id,
+         TRY_CAST(regexp_extract(o.body, '<(?:\\w+:)?result>\\s*(\\d+)\\s*</(?:\\w+:)?result>', 1) AS BIGINT) AS job_id
+  FROM invoice_requests r JOIN ok o ON o.request_id = r.request_id AND o.step = 'run'
+  WHERE (SELECT COUNT(*) FROM e WHERE e.request_id = r.request_id) = (SELECT COUNT(*) FROM posted p WHERE p.request_id = r.request_id)
+   AND EXISTS (SELECT 1 FROM contracts c WHERE c.session_id = r.session_id AND c.contract_number = r.contract_number
+               AND (r.project_number IS NULL OR c.project_number = r.project_number))),
+billed AS (
+  SELECT u.request_id, COUNT(*) FILTER (WHERE i.session_id IS NOT NULL) AS lines, COUNT(DISTINCT i.invoice_id) AS invoices,
+         COALESCE(SUM(i.invoice_curr_billed_amt), 0) AS amount
+  FROM runs u LEFT JOIN (SELECT DISTINCT * FROM invoices) i ON i.session_id = u.session_id AND i.request_id = u.job_id
+  GROUP BY u.request_id),
+expected AS (SELECT request_id, amount FROM ({PROFORMA_INVOICE_SQL}) WHERE line = 'total')
+SELECT u.request_id, u.session_id, u.job_id, b.invoices, x.amount AS expected_amount, b.amount AS billed_amount,
+       b.amount - x.amount AS difference,
+       CASE WHEN b.lines = 0 THEN 'no invoice' WHEN ABS(b.amount - x.amount) <= 0.01 THEN 'match'
+            WHEN b.amount < x.amount THEN 'under' ELSE 'over' END AS status
+FROM runs u JOIN billed b USING (request_id) JOIN expected x USING (request_id)
+"""
+
+
 def draft_invoice(spark: SparkSession, data_dir: str, post_only: bool = False) -> DataFrame:
     """Every call of the draft invoice runs that is due by now, in rounds, with the status of its reply.
 
