@@ -10,10 +10,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from wipledger.llm import shingles as S
+from wipledger.llm import decontamination, shingles as S
 from wipledger.llm import windows as W
 from wipledger.llm.chat import compile_template, escape, format_conversations, parse, read_back, unescape
-from wipledger.llm.decontamination import benchmark_matches
+from wipledger.llm.decontamination import ItemIndex, benchmark_matches, item_blocks, text_runs
 from wipledger.llm.licences import scan_licences
 from wipledger.llm.mixing import domain_shares, fit_rates, mix_documents
 from wipledger.llm.passages import remove_known_passages
@@ -179,6 +179,30 @@ def test_benchmark_passages(spark, docs, empty):
     assert benchmark_matches(docs, items.where("false")).count() == benchmark_matches(empty, items).count() == 0
 
 
+@pytest.mark.parametrize("length", [30, 200, 1000])
+def test_benchmark_passages_with_many_edits(length):
+    """Items of any length are found when as many words are changed, left out or added as the similarity allows."""
+    draw = random.Random(length)
+    items = [(i, [f"w{draw.randrange(3000)}" for _ in range(length)]) for i in range(30)]
+    index = ItemIndex(items, 0.75, 0.95)
+    found = 0
+    for key, words in items:
+        words = list(words)
+        for place in sorted(draw.sample(range(length), length // 4), reverse=True):
+            words[place:place + 1] = draw.choice([[], ["changed"], [words[place], "added"]])
+        found += key in {match[1] for match in index.matches([" ".join(["before"] * 20 + words + ["after"] * 20)])}
+    assert found >= 27
+
+
+def test_benchmark_items_and_texts_come_in_bounded_runs(monkeypatch):
+    monkeypatch.setattr(decontamination, "PARTS_AT_ONCE", 2)
+    monkeypatch.setattr(decontamination, "LETTERS_AT_ONCE", 10)
+    blocks = list(item_blocks([(1, "a b"), (2, ""), (3, "c " * 200), (4, "d"), (5, "e"), (6, "f")]))
+    assert [[key for key, _ in block] for block in blocks] == [[1], [3], [4, 5], [6]]
+    assert list(text_runs(["x" * 4, "x" * 6, "", "x" * 30, "x", ""])) == [(0, 3), (3, 4), (4, 6)]
+    assert list(text_runs([])) == []
+
+
 def test_licence_notices_are_found_in_their_lines(spark, docs, empty):
     plain = [(i, f"{OWN[i % 4]}\nthe software is under review, version {i}") for i in range(40)]
     named = [(50, "first line\nLICENSED under the Apache License, Version 2.0.\nlast"), (51, "Released under the MIT License. All of it."),

@@ -12,7 +12,7 @@ import math
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -27,8 +27,11 @@ SIMILARITY = 0.75
 SAMPLED = 4
 # Share of steps in which two lists at the largest distance still agree, at least.
 AGREEMENT = 0.5
-ITEMS_AT_ONCE = 20_000
-TEXTS_AT_ONCE = 1_000
+# Words of an item that are embedded together, at most.
+PART = 60
+# The index of a block of items travels with the tasks; this bounds it to some 20 MB beside the items' words.
+PARTS_AT_ONCE = 20_000
+LETTERS_AT_ONCE = 4_000_000
 
 
 def edit_distance(item: list[int], window: list[int]) -> tuple[int, int, int]:
@@ -47,57 +50,58 @@ def edit_distance(item: list[int], window: list[int]) -> tuple[int, int, int]:
 
 
 class ItemIndex:
-    """Sampled embeddings of a bounded block of benchmark items."""
+    """Sampled embeddings of a bounded block of benchmark items.
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float, recall: float) -> None:
+    After an edit, two walks need a while to meet again, so long lists at a fixed share of edits hardly agree. Long items are
+    therefore embedded in parts of up to ``PART`` words. At least one part has no larger share of edits than the item as a whole.
+    """
+
+    def __init__(self, items: list[tuple[int, list[str]]], similarity: float, recall: float) -> None:
         self.similarity = similarity
         self.ids: dict[str, int] = {}
-        self.items: dict[int, list[int]] = {}
+        self.keys = [key for key, _ in items]
+        self.items = [[self.ids.setdefault(w, len(self.ids) + 1) for w in words] for _, words in items]
+        rng = np.random.default_rng(7)
+        # Every word has a random number, and every step of a walk a random factor; the top bit of their product is the move.
+        self.numbers = rng.integers(1, 2**32, len(self.ids) + 1, dtype=np.uint32)
         by_length = defaultdict(list)
-        for key, text in items:
-            tokens = [self.ids.setdefault(w, len(self.ids) + 1) for w in _WORD.findall((text or "").lower())]
-            if tokens:
-                self.items[key] = tokens
-                # Windows come in lengths a tenth apart; an item is embedded up to the next smaller one.
-                by_length[min(len(tokens), math.ceil(1.1 ** math.floor(math.log(len(tokens), 1.1))))].append(key)
-        self.pairs = np.unique([a * (len(self.ids) + 1) + b for t in self.items.values() for a, b in zip(t, t[1:])] or [-1])
-        self.allowed = {n: max(self.edits(key) for key in keys) for n, keys in by_length.items()}
+        for item, tokens in enumerate(self.items):
+            for first, end in item_parts(len(tokens)):
+                # Windows come in lengths a tenth apart; a part is embedded up to the next smaller one.
+                by_length[min(end - first, math.ceil(1.1 ** math.floor(math.log(end - first, 1.1))))].append((item, first, end))
+        self.pairs = np.unique([a * (len(self.ids) + 1) + b for t in self.items for a, b in zip(t, t[1:])] or [-1])
+        self.allowed = {n: max(self.edits(end - first) for _, first, end in parts) for n, parts in by_length.items()}
         self.repetitions = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT ** SAMPLED))
-        rng = np.random.default_rng(7)
-        longest = max(by_length, default=1)
-        self.moves = rng.integers(0, 2, (self.repetitions, 3 * longest, len(self.ids) + 1), dtype=np.int8)
-        self.steps, self.tables = {}, {}
-        for length, keys in by_length.items():
+        self.factors = rng.integers(0, 2**32, (self.repetitions, 2 * PART), dtype=np.uint32) | np.uint32(1)
+        self.parts, self.steps, self.tables = dict(by_length), {}, {}
+        for length, parts in by_length.items():
             # Early steps compare words near the start, late ones words near the end; the sample covers both.
             self.steps[length] = np.sort(rng.integers(0, 2 * length, (self.repetitions, SAMPLED)), axis=1)
-            tokens = np.zeros((len(keys), length), dtype=np.int64)
-            for i, key in enumerate(keys):
-                tokens[i] = self.items[key][:length]
-            flat = np.concatenate([tokens.ravel(), np.zeros(2 * length, dtype=np.int64)])
-            starts = np.arange(len(keys)) * length
+            tokens = np.array([self.items[item][first:first + length] for item, first, _ in parts], dtype=np.int64)
+            flat = self.numbers[np.concatenate([tokens.ravel(), np.zeros(2 * length, dtype=np.int64)])]
+            starts = np.arange(len(parts)) * length
             for r in range(self.repetitions):
-                table = defaultdict(list)
-                for key, code in zip(keys, self.codes(flat, starts, length, r).tolist()):
-                    table[code].append(key)
-                self.tables[length, r] = (np.array(sorted(table), dtype=np.int64), table)
+                codes = self.codes(flat, starts, length, r)
+                order = np.argsort(codes, kind="stable")
+                self.tables[length, r] = codes[order], order
 
-    def edits(self, key: int) -> int:
-        return math.floor((1 - self.similarity) * len(self.items[key]))
+    def edits(self, length: int) -> int:
+        return math.floor((1 - self.similarity) * length)
 
-    def codes(self, tokens: np.ndarray, starts: np.ndarray, length: int, repetition: int) -> np.ndarray:
+    def codes(self, numbers: np.ndarray, starts: np.ndarray, length: int, repetition: int) -> np.ndarray:
         """A number for each window that stands for the words met in the sampled steps of its walk.
 
-        ``tokens`` goes on for twice ``length`` behind the last window, as a walk may leave its window; it then never comes back.
+        ``numbers`` goes on for twice ``length`` behind the last window, as a walk may leave its window; it then never comes back.
         """
-        at, end, code = starts.copy(), starts + length, np.zeros(len(starts), dtype=np.int64)
+        at, end, code = starts.copy(), starts + length, np.zeros(len(starts), dtype=np.uint64)
         wanted = self.steps[length][repetition].tolist()
         for step in range(wanted[-1] + 1):
-            word = tokens.take(at)
+            word = numbers.take(at)
             if step in wanted:
-                met = np.where(at < end, word, -1)
+                met = np.where(at < end, word, np.uint32(0))
                 for _ in range(wanted.count(step)):
-                    code = code * 1_000_003 + met
-            at += self.moves[repetition, step].take(word)
+                    code = code * np.uint64(1_000_003) + met
+            at += word * self.factors[repetition, step] >> np.uint32(31)
         return code
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -110,41 +114,77 @@ class ItemIndex:
         pair = tokens[:-1] * (len(self.ids) + 1) + tokens[1:]
         known = np.concatenate([[0], np.cumsum(np.isin(pair, self.pairs)), [0]])
         known[-1] = known[-2]
+        numbers = self.numbers[np.concatenate([tokens, np.zeros(2 * PART, dtype=np.int64)])]
         near = defaultdict(set)
-        for length in self.steps:
-            padded = np.concatenate([tokens, np.zeros(2 * length, dtype=np.int64)])
+        for length, parts in self.parts.items():
             starts = np.arange(len(tokens))
-            # An edit changes two pairs of neighbours at most, so a window near an item holds at least this many of its pairs.
+            # An edit changes two pairs of neighbours at most, so a window near a part holds at least this many of its pairs.
             held = known[np.minimum(starts + length - 1, len(tokens) - 1)] - known[starts]
             starts = starts[held >= length - 1 - 2 * self.allowed[length]]
             for r in range(self.repetitions) if len(starts) else ():
-                codes, table = self.tables[length, r]
-                found = self.codes(padded, starts, length, r)
-                at = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
-                for i in np.flatnonzero(codes[at] == found).tolist():
+                codes, order = self.tables[length, r]
+                found = self.codes(numbers, starts, length, r)
+                low = np.searchsorted(codes, found)
+                for i in np.flatnonzero(codes[np.minimum(low, len(codes) - 1)] == found).tolist():
                     text = int(np.searchsorted(begins, starts[i], side="right")) - 1
-                    for key in table[int(found[i])]:
-                        near[text, key].add(int(starts[i] - begins[text]))
-        for (text, key), places in near.items():
-            item, allowed, best, seen = self.items[key], self.edits(key), None, -1
+                    for part in order[low[i]:np.searchsorted(codes, found[i], side="right")].tolist():
+                        item, first, _ = parts[part]
+                        near[text, item].add(int(starts[i] - begins[text]) - first)
+        for (text, number), places in near.items():
+            item, best, seen = self.items[number], None, -math.inf
+            allowed = self.edits(len(item))
             for place in sorted(places):
                 if place <= seen:
                     continue
-                # Candidates close behind this one fall into the part of the text that this comparison covers.
+                # The item starts at most ``allowed`` words from its candidate. Candidates close behind this one are covered too.
                 first, seen = max(0, place - allowed), place + allowed
-                edits, start, end = edit_distance(item, lists[text][first:seen + len(item) + allowed])
+                edits, start, end = edit_distance(item, lists[text][first:max(0, seen + len(item) + 2 * allowed)])
                 if edits <= allowed and (best is None or edits < best[4]):
-                    best = (text, key, first + start, first + end, edits)
+                    best = (text, self.keys[number], first + start, first + end, edits)
             if best:
                 yield best
 
 
+def item_parts(length: int) -> list[tuple[int, int]]:
+    """Where the parts of an item start and end: as few as possible, of nearly equal length."""
+    n = math.ceil(length / PART)
+    return [(length * i // n, length * (i + 1) // n) for i in range(n)]
+
+
+def item_blocks(rows: Iterable[tuple[int, str]]) -> Iterator[list[tuple[int, list[str]]]]:
+    """Items with their words, in blocks of at most ``PARTS_AT_ONCE`` parts; only a longer item has a larger block, its own."""
+    block, size = [], 0
+    for key, text in rows:
+        words = _WORD.findall(text.lower())
+        parts = len(item_parts(len(words)))
+        if block and size + parts > PARTS_AT_ONCE:
+            yield block
+            block, size = [], 0
+        if words:
+            block.append((key, words))
+            size += parts
+    if block:
+        yield block
+
+
+def text_runs(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Where runs of texts start and end that hold at most ``LETTERS_AT_ONCE`` characters, or one longer text."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and size + len(text) > LETTERS_AT_ONCE:
+            yield first, i
+            first, size = i, 0
+        size += len(text)
+    if texts:
+        yield first, len(texts)
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                       similarity: float = SIMILARITY, recall: float = 0.95) -> DataFrame:
     """Rows (key, item_id, first_word, end_word, edits): a passage of the document that resembles a benchmark item.
 
     Case is ignored. A passage counts if it takes at most a quarter as many word edits as the item has words. Items are read in
-    blocks of a fixed size, and each block passes over all documents. Documents and items that are NULL or have no
+    blocks of a bounded size, and each block passes over all documents. Different texts under one item_id are sought apart. Documents and items that are NULL or have no
     words match nothing; repeated rows give repeated results; other columns are ignored.
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -153,23 +193,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, key: str = "doc_id", te
     def search(index: ItemIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                for at in range(0, b.num_rows, TEXTS_AT_ONCE):
-                    part = b.slice(at, TEXTS_AT_ONCE)
-                    found = list(zip(*index.matches([x or "" for x in part.column(1).to_pylist()])))
+                texts = [x or "" for x in b.column(1).to_pylist()]
+                for at, end in text_runs(texts):
+                    found = list(zip(*index.matches(texts[at:end])))
                     if found:
                         yield pa.RecordBatch.from_arrays(
-                            [part.column(0).take(pa.array(found[0])), *[pa.array(c, pa.int64()) for c in found[1:]]],
+                            [b.column(0).slice(at).take(pa.array(found[0])), *[pa.array(c, pa.int64()) for c in found[1:]]],
                             names=[key, "item_id", "first_word", "end_word", "edits"])
         return run
 
-    narrow = docs.select(key, text)
-    result, block = docs.sparkSession.createDataFrame([], schema), []
+    narrow, result = docs.select(key, text), docs.sparkSession.createDataFrame([], schema)
     rows = items.select("item_id", "text").where("item_id is not null and text is not null").distinct().toLocalIterator()
-    for row in rows:
-        block.append((row[0], row[1]))
-        if len(block) == ITEMS_AT_ONCE:
-            result, block = result.unionByName(narrow.mapInArrow(search(ItemIndex(block, similarity, recall)), schema)), []
-    if block:
+    for block in item_blocks(rows):
         result = result.unionByName(narrow.mapInArrow(search(ItemIndex(block, similarity, recall)), schema))
     return result
 
