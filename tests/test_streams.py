@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import pytest
 
 from comparing import rows_of
 from wipledger.plans import approvals as JA, billing as JB, maintenance as JM, reports as JR
-from wipledger.streaming import approvals, catalogue, deltas, narratives, reports
+from wipledger.streaming import approvals, catalogue, common, deltas, narratives, reports
 
 
 def split_table(src_dir: str, name: str, parts: int) -> tuple[str, list[str]]:
@@ -132,3 +133,25 @@ def test_compacted_cost_stream_keeps_its_result(spark, odd_dir):
     assert rows_of(final) == rows_of(JR.load_cost_report(spark, odd_dir).join(
         reports.current_costs(spark, work).select("session_id", "response_id").distinct(),
         "session_id").select(*cols))
+
+
+@pytest.mark.parametrize("job,table", [(deltas.stream_wip_deltas, "costs"), (approvals.stream_approval_decisions, "approval_decisions"),
+                                       (reports.stream_cost_reports, "report_responses")])
+def test_streams_fold_their_history(spark, odd_dir, monkeypatch, capsys, job, table):
+    """A stream that folds after every batch ends like one that never does, and reads no batch that a base covers."""
+    plain = rows_of(job(spark, odd_dir))
+    monkeypatch.setattr(common, "FOLD_EVERY", 1)
+    data_dir, later, table_dir = staged(odd_dir, table)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    job(spark, data_dir, work).count()
+    out = os.path.join(work, "marks" if table == "report_responses" else "updates")
+    # An interrupted base: its rows exist, but not the entry that makes it count.
+    first = common.newest_base(spark, out)
+    spark.read.parquet(common.batch_path(f"{out}-base", *first)).limit(1).write.parquet(common.batch_path(f"{out}-base", 99, "a0"))
+    assert common.newest_base(spark, out) == first
+    release(later, table_dir)
+    final = job(spark, data_dir, work)
+    assert rows_of(final) == plain
+    assert common.newest_base(spark, out)[0] > first[0]
+    common.read_attempts(spark, out, common.newest_base(spark, out)).explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch_id#\d+ > \d+", capsys.readouterr().out)

@@ -18,18 +18,21 @@ def decision_state(decisions: DataFrame) -> DataFrame:
             .agg(last.alias("_l"), F.count(F.lit(1)).alias("decisions")))
 
 
+def latest_states(updates: DataFrame) -> DataFrame:
+    """The state of each task after its latest update."""
+    latest = updates.groupBy("tasknumber").agg(F.max_by(F.struct("_l", "decisions"), "batch_id").alias("_v"))
+    return latest.select("tasknumber", "_v.*")
+
+
 def stream_approval_decisions(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream decisions into per-task state and return the current decision per task."""
     work = work or run_dir(spark, "stream_approval_decisions")
     out = os.path.join(work, "updates")
     state = decision_state(read_stream(spark, data_dir, "approval_decisions"))
-    run_to_end(state.writeStream.outputMode("update").foreachBatch(batch_writer(out)),
+    run_to_end(state.writeStream.outputMode("update").foreachBatch(batch_writer(out, fold=latest_states)),
                os.path.join(work, "checkpoint"))
     updates = read_batches(spark, out)
     if updates is None:
         return spark.createDataFrame([], "tasknumber string, request_id bigint, approve boolean, decisions bigint")
-    latest = (updates.groupBy("tasknumber")
-              .agg(F.max_by(F.struct("_l", "decisions"), "batch_id").alias("_v")))
-    return (latest.filter(F.col("_v._l.request_id").isNotNull())
-            .select("tasknumber", F.col("_v._l.request_id").alias("request_id"),
-                    F.col("_v._l.approve").alias("approve"), F.col("_v.decisions").alias("decisions")))
+    return (latest_states(updates).filter(F.col("_l.request_id").isNotNull())
+            .select("tasknumber", "_l.request_id", "_l.approve", "decisions"))

@@ -22,11 +22,16 @@ def delta_aggregate(costs: DataFrame) -> DataFrame:
                                   F.sum("realized_bill_rate_amt").alias("realized"))
 
 
+def latest_sums(updates: DataFrame) -> DataFrame:
+    """The sums of each group after its latest update."""
+    latest = updates.groupBy(*KEY).agg(F.max_by(F.struct("agreed", "realized"), "batch_id").alias("_v"))
+    return latest.select(*KEY, "_v.*")
+
+
 def current_deltas(updates: DataFrame) -> DataFrame:
     """Latest value of each group over all update batches; zero and NULL deltas are left out."""
-    latest = updates.groupBy(*KEY).agg(F.max_by(F.struct("agreed", "realized"), "batch_id").alias("_v"))
-    delta = (F.col("_v.agreed") - F.col("_v.realized")).cast(MONEY)
-    return latest.select(*KEY, delta.alias("delta")).filter(F.col("delta") != 0)
+    delta = (F.col("agreed") - F.col("realized")).cast(MONEY)
+    return latest_sums(updates).select(*KEY, delta.alias("delta")).filter(F.col("delta") != 0)
 
 
 def stream_wip_deltas(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -37,7 +42,7 @@ def stream_wip_deltas(spark: SparkSession, data_dir: str, work: str | None = Non
     work = work or run_dir(spark, "stream_wip_deltas")
     out = os.path.join(work, "updates")
     agg = delta_aggregate(read_stream(spark, data_dir, "costs"))
-    run_to_end(agg.writeStream.outputMode("update").foreachBatch(batch_writer(out)),
+    run_to_end(agg.writeStream.outputMode("update").foreachBatch(batch_writer(out, fold=latest_sums)),
                os.path.join(work, "checkpoint"))
     updates = read_batches(spark, out)
     if updates is None:

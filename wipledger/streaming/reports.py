@@ -9,29 +9,22 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wipledger.config import run_dir
 from wipledger.sources import loaders as L
 from wipledger.sources import reports as R
-from wipledger.streaming.common import batch_path, new_attempt, read_batches, read_stream, run_to_end
+from wipledger.streaming.common import (batch_path, fold_due, new_attempt, newest_base, read_attempts, read_stream,
+                                        run_to_end, with_base, write_base)
 
 MARK = ["session_id", "received_ts", "response_id"]
 
 
 def _dirs(work: str) -> dict[str, str]:
-    return {k: os.path.join(work, k) for k in ("rows", "marks", "base_rows", "base_marks")}
+    return {k: os.path.join(work, k) for k in ("rows", "marks")}
 
 
 def stream_state(spark: SparkSession, work: str) -> tuple[DataFrame | None, DataFrame | None]:
     """(marks, rows) of a cost stream: the latest compacted base plus every batch written after it."""
     d = _dirs(work)
-    marks, rows = read_batches(spark, d["marks"]), read_batches(spark, d["rows"])
-    base_marks = read_batches(spark, d["base_marks"])
-    if base_marks is None:
-        return marks, rows
-    version = base_marks.agg(F.max("batch_id")).first()[0]
-    base_rows = read_batches(spark, d["base_rows"]).filter(F.col("batch_id") == version)
-    marks_now = base_marks.filter(F.col("batch_id") == version)
-    if marks is not None:
-        marks_now = marks_now.unionByName(marks.filter(F.col("batch_id") > version))
-    rows_now = base_rows if rows is None else base_rows.unionByName(rows.filter(F.col("batch_id") > version))
-    return marks_now, rows_now
+    base = newest_base(spark, d["marks"])
+    marks, rows = read_attempts(spark, d["marks"], base), read_attempts(spark, d["rows"], base)
+    return (None, None) if marks is None else (with_base(marks, d["marks"], base), with_base(rows, d["rows"], base))
 
 
 def _latest_marks(marks: DataFrame | None) -> DataFrame | None:
@@ -67,6 +60,8 @@ def stream_cost_reports(spark: SparkSession, data_dir: str, work: str | None = N
         rows.write.mode("error").parquet(batch_path(d["rows"], batch_id, attempt))
         best.select(*MARK).write.mode("error").parquet(batch_path(d["marks"], batch_id, attempt))
         best.unpersist()
+        if fold_due(batch_id):
+            compact_cost_stream(df.sparkSession, work)
 
     run_to_end(stream.writeStream.foreachBatch(write), os.path.join(work, "checkpoint"))
     return current_costs(spark, work)
@@ -85,11 +80,10 @@ def current_costs(spark: SparkSession, work: str) -> DataFrame:
 def compact_cost_stream(spark: SparkSession, work: str) -> int | None:
     """Fold everything written so far into a new base: the current rows and each session's latest mark.
 
-    Later reads combine that base with only the batches after it, so the
-    cost of reading the working set stops growing with the stream's history.
-    The base is written under the latest batch id, rows before marks; a base
-    whose marks are missing (an interrupted compaction) is never used. Files
-    are only added, never removed. Returns the base's batch id.
+    The stream does so itself every so many batches. Later reads combine the
+    base with only the batches after it, so the cost of reading the working
+    set stops growing with the stream's history. Files are only added, never
+    removed. Returns the base's batch id.
     """
     d = _dirs(work)
     marks, rows = stream_state(spark, work)
@@ -100,9 +94,6 @@ def compact_cost_stream(spark: SparkSession, work: str) -> int | None:
     latest = _latest_marks(marks)
     winners = latest.select("session_id", F.col("_m.response_id").alias("response_id"))
     current = rows.join(winners, ["session_id", "response_id"], "left_semi").drop("batch_id")
-    attempt = new_attempt()
-    current.write.mode("error").parquet(batch_path(d["base_rows"], version, attempt))
-    latest.select("session_id", F.col("_m.received_ts").alias("received_ts"),
-                  F.col("_m.response_id").alias("response_id")) \
-        .write.mode("error").parquet(batch_path(d["base_marks"], version, attempt))
+    marks = latest.select("session_id", F.col("_m.received_ts").alias("received_ts"), F.col("_m.response_id").alias("response_id"))
+    write_base(marks, d["marks"], version, (d["rows"], current))
     return version
