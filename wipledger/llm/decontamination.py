@@ -31,7 +31,7 @@ AGREEMENT = 0.5
 PART = 60
 # The index of a block of items travels with the tasks; this bounds it to some 20 MB beside the items' words.
 PARTS_AT_ONCE = 20_000
-LETTERS_AT_ONCE = 4_000_000
+LETTERS_AT_ONCE = 8_000_000
 
 
 def edit_distance(item: list[int], window: list[int]) -> tuple[int, int, int]:
