@@ -86,6 +86,16 @@ def test_legacy_reduction(spark):
         1: (D(250), D(25)), 2: (D(250), D(50))}
 
 
+def test_legacy_repricing_spreads_rows_without_a_request(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    costs = costs_df(session, [dict(session_id=1, expenditure_item_id=i, quantity=D(1), project_bill_rate_amt=D(9)) for i in range(400)])
+    out = P.legacy_reprice(costs, req(session, (1, 1, None, "-1-2-", D(10), None, None, None, None, None)))
+    rows = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows) == 400 and max(rows) < 200
+
+
 def test_non_billable_zeroes_rates_keeps_amounts(spark):
     out = P.reprice(two_items(spark), req(spark, (1, 1, None, "-1-", None, None, None, "N", "why", "Y")))
     got = by_item(out, "standard_bill_rate_attr", "project_bill_rate_attr", "realized_bill_rate_attr",

@@ -71,7 +71,8 @@ def _match(costs: DataFrame, tokens: DataFrame, how: str) -> DataFrame:
                       *[c for c in tokens.columns if c not in ("session_id", "expenditure_item_id")])
     cond = ((costs.session_id == t._s) & (costs.expenditure_item_id == t._i)
             & (t.req_project.isNull() | (costs.project_number == t.req_project)))
-    return costs.join(t, cond, how).drop("_s", "_i")
+    # An inner join could broadcast the costs, whose few columns here seem small to Spark.
+    return costs.join(t if how == "left" else t.hint("merge"), cond, how).drop("_s", "_i")
 
 
 def _request_totals(matched: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def _effective_sel_amt() -> Column:
 
 
 def _plan(costs: DataFrame, requests: DataFrame, kind, divides: tuple[str, ...], prorated: tuple[str, ...]):
-    """Accepted requests and, per costs row, the request that applies to it (at most one).
+    """Accepted requests, and the selected items that no other request of the session names.
 
     A request is rejected when one of its items is named by another request of
     the session, when a request of a kind in ``divides`` matches a row with zero
@@ -97,17 +98,16 @@ def _plan(costs: DataFrame, requests: DataFrame, kind, divides: tuple[str, ...],
     """
     reqs = _requests(requests, kind)
     tokens = _flag_conflicts(explode_selections(reqs, ["req_project"]))
-    clean_tokens = tokens.filter(~F.col("conflict"))
-    matched = _match(costs, clean_tokens.select("session_id", "expenditure_item_id", "request_id", "req_project"),
-                     "left").drop("req_project")
-    totals = _request_totals(matched)
+    clean_tokens = tokens.filter(~F.col("conflict")).select("session_id", "expenditure_item_id", "request_id", "req_project")
+    totals = _request_totals(_match(costs.select("session_id", "expenditure_item_id", "project_number", "quantity",
+                                                 "project_bill_rate_amt"), clean_tokens, "inner"))
     conflicts = tokens.filter("conflict").select("request_id", "conflict").distinct()
     verdict = reqs.join(conflicts, "request_id", "left").join(totals, "request_id", "left")
     rejected = (F.coalesce(F.col("conflict"), F.lit(False))
                 | (F.col("kind").isin(*divides) & (F.coalesce(F.col("zero_qty_rows"), F.lit(0)) > 0))
                 | (F.col("kind").isin(*prorated) & F.coalesce(_effective_sel_amt() == 0, F.lit(True))))
     accepted = verdict.filter(~rejected & F.col("kind").isNotNull())
-    return matched, accepted
+    return clean_tokens, accepted
 
 
 def reprice(costs: DataFrame, requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -183,10 +183,11 @@ def legacy_reprice(costs: DataFrame, requests: DataFrame) -> DataFrame:
     (1 − adj_amt / sel_amt) and realized rate = realized amount / quantity.
     Only realized rate and amount change. Nothing is rounded.
     """
-    matched, accepted = _plan(costs, requests, legacy_kind, ("percent", "reduction"), ("reduction",))
+    tokens, accepted = _plan(costs, requests, legacy_kind, ("percent", "reduction"), ("reduction",))
     acc = accepted.select("request_id", "kind", "adj_pct", "adj_amt", F.col("sel_amt").alias("_sel"),
                           "selection_amt")
-    rows = matched.join(acc, "request_id", "left")
+    # Most costs rows have no request. Joined by request, they would all meet in one task.
+    rows = _match(costs, tokens.join(acc, "request_id"), "left").drop("req_project")
     k = F.col("kind")
     q, prate, pamt = F.col("quantity"), F.col("project_bill_rate_attr"), F.col("project_bill_rate_amt")
     sel = F.coalesce(F.col("_sel"), F.col("selection_amt"))

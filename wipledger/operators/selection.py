@@ -57,7 +57,8 @@ def select_items(costs: DataFrame, selections: DataFrame) -> DataFrame:
     s = selections.withColumnRenamed("session_id", "_s").withColumnRenamed("expenditure_item_id", "_i")
     cond = ((costs.session_id == s._s) & (costs.expenditure_item_id == s._i)
             & (s.req_project.isNull() | (costs.project_number == s.req_project)))
-    return costs.join(s, cond, "inner").drop("_s", "_i")
+    # Spark could otherwise broadcast the costs, if only few of their columns are read.
+    return costs.join(s.hint("merge"), cond, "inner").drop("_s", "_i")
 
 
 def request_conflicts(costs: DataFrame, requests: dict[str, DataFrame]) -> DataFrame:
@@ -74,7 +75,7 @@ def request_conflicts(costs: DataFrame, requests: dict[str, DataFrame]) -> DataF
                                F.lit(kind).alias("kind"), "request_id"))
     n = reduce(DataFrame.unionByName, named)
     c = costs.select(F.col("session_id").alias("_s"), F.col("expenditure_item_id").alias("_i"), "project_number")
-    found = n.join(c, (n.session_id == c._s) & (n.expenditure_item_id == c._i)
+    found = n.join(c.hint("merge"), (n.session_id == c._s) & (n.expenditure_item_id == c._i)
                    & (n.req_project.isNull() | (n.req_project == c.project_number)), "left_semi")
     touching = found.groupBy("session_id", "expenditure_item_id").agg(
         F.array_sort(F.collect_set(F.struct("kind", "request_id"))).alias("_r"))
