@@ -212,6 +212,14 @@ def test_licence_notices_are_found_in_their_lines(spark, docs, empty):
     assert scan_licences(docs).count() == scan_licences(empty).count() == 0
 
 
+def test_licence_scan_learns_from_all_paragraphs_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr("wipledger.llm.licences.ORDINARY", 4)
+    rows = [(i, f"the terms of this version {i}" if i < 20 else f"apache and mit released software {i}") for i in range(40)]
+    notice = [(50, "Released under the MIT License.")]
+    first, second = (scan_licences(spark.createDataFrame(r + notice, "doc_id long, text string")).first() for r in (rows, rows[::-1]))
+    assert first.family == "mit" and abs(first.probability - second.probability) < 2e-6
+
+
 def test_quality_and_mixing_learn_from_labels(spark, docs, empty):
     good = [(i, " ".join(f"plain{(i * 7 + j) % 60} text{j % 9}" for j in range(40))) for i in range(40)]
     bad = [(i, " ".join(f"junk{(i * 5 + j) % 60}### |{j % 9}" for j in range(40))) for i in range(40, 80)]
